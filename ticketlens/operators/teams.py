@@ -17,25 +17,25 @@ from ticketlens.functions.classify import division, division_category, team_role
 from ticketlens.functions.text import is_blank
 from ticketlens.rules import DEFAULT_RULES, Rules
 
-SEAT_GROUP = ["region_schema", "transaction_id", "division", "day", "role"]
-TEAM_KEY = ["region_schema", "transaction_id", "division", "day"]
 
 
-def athlete_rows(enriched: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Athlete tickets with summary name and category, division, day, role and answers."""
+def athlete_types(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Athlete ticket types with division, division category, day and team role.
+
+    Classified once per type (a catalogue-sized table), not once per ticket.
+    """
     types = summary.where(F.col("ticket_category").isin(*rules.athlete_categories)).select(
-        "region_schema", "event_id", "ticket_type_id", F.col("ticket_name").alias("type_name"),
-        "ticket_category", "ticket_event_day")
-    j = enriched.drop("ticket_name").join(types, ["region_schema", "event_id", "ticket_type_id"], "inner")
-    div = division("type_name", rules)
-    return j.select(
-        "*",
-        F.col("type_name").alias("ticket_name"),
-        div.alias("division"),
-        division_category(div).alias("division_category"),
+        "region_schema", "event_id", "ticket_type_id", "ticket_name", "ticket_category",
+        division("ticket_name", rules).alias("division"),
         F.upper("ticket_event_day").alias("day"),
-        team_role("type_name", rules).alias("role"),
-    ).drop("type_name")
+        team_role("ticket_name", rules).alias("role"))
+    return types.withColumn("division_category", division_category(F.col("division")))
+
+
+def athlete_rows(enriched: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Athlete tickets with summary name and category, division, day, role and answers."""
+    types = athlete_types(summary, rules)
+    return enriched.drop("ticket_name").join(types, ["region_schema", "event_id", "ticket_type_id"], "inner")
 
 
 def athlete_divisions(athletes: DataFrame) -> DataFrame:
@@ -43,94 +43,99 @@ def athlete_divisions(athletes: DataFrame) -> DataFrame:
                            "division_category", "day", "role", "age")
 
 
-def _seats(athletes: DataFrame, categories: tuple[str, ...]) -> DataFrame:
-    """Athletes of the categories with a division; ``seat`` numbers them within order and role.
+def team_entries(athletes: DataFrame) -> DataFrame:
+    """Every race entry in one pass: singles, doubles pairs and relay teams.
 
-    Tickets with a null or blank order id get no seat.
+    Team tickets with an order id are numbered by (ticket_name, id) within
+    (order, division, day, role); main n forms a team with member n (doubles)
+    or members 3n-2..3n (relays).  One window and one aggregation replace the
+    self-joins: teams are groups of at most four rows.  Singles and tickets
+    without an order id are their own group (keyed by ticket id), so a blank
+    order id never becomes one large group; such members have no team.
     """
-    rows = athletes.where(F.col("division_category").isin(*categories)).select(
+    rows = athletes.where(F.col("division").isNotNull()).select(
         "region_schema", "id", "transaction_id", "ticket_name", "division", "division_category", "day",
         "role", "age")
-    w = Window.partitionBy(*SEAT_GROUP).orderBy("ticket_name", "id")
     has_order = ~is_blank("transaction_id")
-    numbered = rows.where(has_order).withColumn("seat", F.row_number().over(w))
-    orphans = rows.where(~has_order).withColumn("seat", F.lit(None).cast("int"))
-    return numbered.unionByName(orphans)
+    team_ticket = F.col("division_category") != "single"
+    numbered = team_ticket & has_order
+    rows = rows.where(~(team_ticket & ~has_order & (F.col("role") == "MEMBER")))
+    w = Window.partitionBy("region_schema", "division", "day", "role", F.when(numbered, F.col("transaction_id")),
+                           F.when(~numbered, F.col("id"))).orderBy("ticket_name", "id")
+    seat = F.when(numbered, F.row_number().over(w))
+    rows = rows.select("*", seat.alias("seat"), numbered.alias("_numbered"))
+    is_head = (F.col("role") == "MAIN") | ~team_ticket
+    team_no = (F.when(is_head | (F.col("division_category") == "double"), F.col("seat"))
+               .otherwise(F.floor((F.col("seat") - 1) / 3).cast("int") + 1))
+    g = rows.groupBy(
+        "region_schema", "division", "division_category", "day",
+        F.when(F.col("_numbered"), F.col("transaction_id")).alias("_order"),
+        team_no.alias("_team"),
+        F.when(~F.col("_numbered"), F.col("id")).alias("_solo"),
+    ).agg(
+        F.max(F.when(is_head, F.struct("id", "age", "transaction_id"))).alias("head"),
+        F.sort_array(F.collect_list(F.when(~is_head, F.struct(
+            F.col("seat").alias("s"), F.col("id").alias("m_id"), F.col("age").alias("m_age"))))).alias("ms"),
+    ).where(F.col("head").isNotNull())
+    ms = F.col("ms")
+    head_ok = _usable(F.col("head.age")) & ~is_blank(F.col("head.transaction_id"))
+    members_ok = F.forall(ms, lambda m: F.coalesce(m["m_age"] > 0, F.lit(False)))
+    cat = F.col("division_category")
+    size = F.when(cat == "single", 1).when(cat == "double", 2).otherwise(4)
+    complete = head_ok & members_ok & (F.size(ms) == F.when(cat == "single", 0).when(cat == "double", 1)
+                                       .otherwise(3))
+    total = F.aggregate(ms, F.col("head.age").cast("long"), lambda acc, m: acc + m["m_age"])
+    age = (F.when(~complete, F.lit(None)).when(cat == "single", F.col("head.age"))
+           .otherwise(F.floor(total / size)))
+    return g.select(
+        "region_schema", F.col("head.transaction_id").alias("transaction_id"), "division", "division_category",
+        "day", F.col("head.id").alias("main_id"), F.transform(ms, lambda m: m["m_id"]).alias("member_ids"),
+        size.alias("size"), age.cast("int").alias("age"), (~complete).alias("is_incomplete"))
 
 
 def _usable(age: Column) -> Column:
     return F.coalesce(age > 0, F.lit(False))
 
 
-def doubles_pairs(athletes: DataFrame) -> DataFrame:
+def doubles_pairs(entries: DataFrame) -> DataFrame:
     """One row per doubles main with its same-numbered member, average age and completeness."""
-    seats = _seats(athletes, ("double",))
-    mains = seats.where(F.col("role") == "MAIN")
-    members = seats.where((F.col("role") == "MEMBER") & F.col("seat").isNotNull()).select(
-        *TEAM_KEY, "seat", F.col("id").alias("member_id"), F.col("age").alias("member_age"))
-    j = mains.join(members, [*TEAM_KEY, "seat"], "left")
-    complete = (F.col("member_id").isNotNull() & _usable(F.col("age")) & _usable(F.col("member_age"))
-                & ~is_blank("transaction_id"))
-    return j.select(
-        "region_schema", "transaction_id", "division", "day", F.col("id").alias("main_id"), "member_id",
-        F.when(complete, F.floor((F.col("age") + F.col("member_age")) / 2)).cast("int").alias("avg_age"),
-        (~complete).alias("is_incomplete"), "division_category")
-
-
-def relay_teams(athletes: DataFrame) -> DataFrame:
+    return entries.where(F.col("division_category") == "double").select(
+        "region_schema", "transaction_id", "division", "day", "main_id",
+        F.get(F.col("member_ids"), 0).alias("member_id"), F.col("age").alias("avg_age"), "is_incomplete")
+
+
+def relay_teams(entries: DataFrame) -> DataFrame:
     """One row per relay main with members 3n-2..3n of its order, average age and completeness."""
-    seats = _seats(athletes, ("relay", "corporate_relay"))
-    mains = seats.where(F.col("role") == "MAIN")
-    members_sorted = (seats.where((F.col("role") == "MEMBER") & F.col("seat").isNotNull())
-                      .select(*TEAM_KEY, (F.floor((F.col("seat") - 1) / 3).cast("int") + 1).alias("seat"),
-                              F.struct(F.col("seat").alias("s"), F.col("id").alias("m_id"),
-                                       F.col("age").alias("m_age")).alias("m"))
-                      .groupBy(*TEAM_KEY, "seat").agg(F.sort_array(F.collect_list("m")).alias("ms")))
-    j = mains.join(members_sorted, [*TEAM_KEY, "seat"], "left")
-    ms = F.coalesce(F.col("ms"), F.array().cast("array<struct<s:int,m_id:string,m_age:int>>"))
-    ages_ok = F.forall(ms, lambda m: F.coalesce(m["m_age"] > 0, F.lit(False)))
-    complete = (F.size(ms) == 3) & ages_ok & _usable(F.col("age")) & ~is_blank("transaction_id")
-    total = F.aggregate(ms, F.col("age").cast("long"), lambda acc, m: acc + m["m_age"])
-    return j.select(
-        "region_schema", "transaction_id", "division", "day", F.col("id").alias("main_id"),
-        F.transform(ms, lambda m: m["m_id"]).alias("member_ids"),
-        F.when(complete, F.floor(total / 4)).cast("int").alias("avg_age"),
-        (~complete).alias("is_incomplete"), "division_category")
-
-
-def race_entries(athletes: DataFrame) -> DataFrame:
+    return entries.where(F.col("division_category").isin("relay", "corporate_relay")).select(
+        "region_schema", "transaction_id", "division", "day", "main_id", "member_ids",
+        F.col("age").alias("avg_age"), "is_incomplete")
+
+
+def race_entries(entries: DataFrame) -> DataFrame:
     """One row per race entry (single, pair or team) with size, age and completeness."""
-    singles = athletes.where((F.col("division_category") == "single") & F.col("division").isNotNull())
-    inc = ~(_usable(F.col("age")) & ~is_blank("transaction_id"))
-    singles = singles.select(
-        "region_schema", F.col("id").alias("entry_id"), "transaction_id", "division", "division_category", "day",
-        F.lit(1).alias("size"), F.when(~inc, F.col("age")).cast("int").alias("age"), inc.alias("is_incomplete"))
-    pairs = doubles_pairs(athletes).select(
-        "region_schema", F.col("main_id").alias("entry_id"), "transaction_id", "division", "division_category",
-        "day", F.lit(2).alias("size"), F.col("avg_age").alias("age"), "is_incomplete")
-    teams = relay_teams(athletes).select(
-        "region_schema", F.col("main_id").alias("entry_id"), "transaction_id", "division", "division_category",
-        "day", F.lit(4).alias("size"), F.col("avg_age").alias("age"), "is_incomplete")
-    return singles.unionByName(pairs).unionByName(teams)
+    return entries.select("region_schema", F.col("main_id").alias("entry_id"), "transaction_id", "division",
+                          "division_category", "day", "size", "age", "is_incomplete")
 
 
 def band_table(spark, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """(ticket_category, age_range, band_rank, low, high) for every division category."""
+    """(ticket_category, age_range, band_rank) for every division category, Incomplete and Total last."""
     rows = []
-    for cat in ("single", "double", "relay", "corporate_relay"):
+    for cat in DIVISION_CATEGORIES:
         bands = rules.bands(cat)
-        for i, (label, lo, hi) in enumerate(bands, start=1):
-            rows.append((cat, label, i, lo, hi))
-        rows.append((cat, "Incomplete", len(bands) + 1, None, None))
-        rows.append((cat, "Total", len(bands) + 2, None, None))
-    return spark.createDataFrame(
-        rows, "ticket_category string, age_range string, band_rank int, low int, high int")
+        for i, (label, _, _) in enumerate(bands, start=1):
+            rows.append((cat, label, i))
+        rows.append((cat, "Incomplete", len(bands) + 1))
+        rows.append((cat, "Total", len(bands) + 2))
+    return spark.createDataFrame(rows, "ticket_category string, age_range string, band_rank int")
+
+
+DIVISION_CATEGORIES = ("single", "double", "relay", "corporate_relay")
 
 
 def age_band(category: Column, age: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Band label of a complete entry; the first band is open below and the last above."""
     expr = None
-    for cat in ("single", "double", "relay", "corporate_relay"):
+    for cat in DIVISION_CATEGORIES:
         bands = rules.bands(cat)
         for i, (label, lo, hi) in enumerate(bands):
             cond = (category == cat) & (age <= hi if i < len(bands) - 1 else F.lit(True))
@@ -141,29 +146,45 @@ def age_band(category: Column, age: Column, rules: Rules = DEFAULT_RULES) -> Col
 def age_group_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """People per age band per division and day, with Incomplete, Total and order counts.
 
-    Each entry weighs its size.  Empty bands show 0; bands plus Incomplete
-    equal Total.
+    Each entry weighs its size.  One grouped aggregation computes every band
+    as a conditional sum; the bands of the division's category are then
+    unpacked into rows, so empty bands show 0 and bands plus Incomplete equal
+    Total by construction.
     """
-    key = ["region_schema", "division", "day"]
-    e = entries.withColumn("age_range", F.when(~F.col("is_incomplete"),
-                                               age_band(F.col("division_category"), F.col("age"), rules)))
+    labels: list[str] = []
+    for cat in DIVISION_CATEGORIES:
+        for label, _, _ in rules.bands(cat):
+            if label not in labels:
+                labels.append(label)
+    inc = F.col("is_incomplete")
+    band = F.when(~inc, age_band(F.col("division_category"), F.col("age"), rules))
     has_order = ~is_blank("transaction_id")
-    stats = (e.groupBy(*key, F.col("division_category").alias("ticket_category"))
-             .agg(F.sum(F.when(F.col("is_incomplete"), F.col("size")).otherwise(0)).cast("long").alias("inc"),
-                  F.sum("size").cast("long").alias("tot"),
-                  F.count_distinct(F.when(~F.col("is_incomplete") & has_order, F.col("transaction_id")))
-                  .alias("complete_orders"),
-                  F.count_distinct(F.when(F.col("is_incomplete") & has_order, F.col("transaction_id")))
-                  .alias("incomplete_orders")))
-    banded = (e.where(F.col("age_range").isNotNull()).groupBy(*key, "age_range")
-              .agg(F.sum("size").cast("long").alias("n")))
-    bands = band_table(entries.sparkSession, rules).select("ticket_category", "age_range")
-    grid = stats.join(bands, "ticket_category", "inner").join(banded, [*key, "age_range"], "left")
-    count = (F.when(F.col("age_range") == "Incomplete", F.col("inc"))
-             .when(F.col("age_range") == "Total", F.col("tot"))
-             .otherwise(F.coalesce(F.col("n"), F.lit(0))))
-    return grid.select(*key, "age_range", count.cast("long").alias("count"), "ticket_category",
-                       "complete_orders", "incomplete_orders")
+    e = entries.select("region_schema", "division", "day", "division_category", "transaction_id", "size",
+                       inc.alias("inc"), band.alias("band"), has_order.alias("has_order"))
+    sums = [F.sum(F.when(F.col("band") == lab, F.col("size")).otherwise(0)).cast("long").alias(f"b{i}")
+            for i, lab in enumerate(labels)]
+    agg = e.groupBy("region_schema", "division", "day", F.col("division_category").alias("ticket_category")).agg(
+        F.sum(F.when(F.col("inc"), F.col("size")).otherwise(0)).cast("long").alias("inc_n"),
+        F.sum("size").cast("long").alias("tot_n"),
+        F.count_distinct(F.when(~F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("complete_orders"),
+        F.count_distinct(F.when(F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("incomplete_orders"),
+        *sums)
+
+    def cells(cat: str) -> Column:
+        items = [F.struct(F.lit(lab).alias("age_range"), F.col(f"b{labels.index(lab)}").alias("count"))
+                 for lab, _, _ in rules.bands(cat)]
+        items += [F.struct(F.lit("Incomplete").alias("age_range"), F.col("inc_n").alias("count")),
+                  F.struct(F.lit("Total").alias("age_range"), F.col("tot_n").alias("count"))]
+        return F.array(*items)
+
+    per_cat = None
+    for cat in DIVISION_CATEGORIES:
+        c = F.col("ticket_category") == cat
+        per_cat = F.when(c, cells(cat)) if per_cat is None else per_cat.when(c, cells(cat))
+    return agg.select("region_schema", "division", "day", F.explode(per_cat).alias("c"), "ticket_category",
+                      "complete_orders", "incomplete_orders").select(
+        "region_schema", "division", "day", "c.age_range", "c.count", "ticket_category",
+        "complete_orders", "incomplete_orders")
 
 
 def age_groups_combined(age_groups: DataFrame) -> DataFrame:

@@ -87,13 +87,17 @@ class Inputs:
     def countries(self) -> DataFrame:
         return dimensions.country_dimension(self.raw("country_codes"), self.raw("country_tree"))
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return ingest.enriched_tickets(self.admitted, self.as_of, self.rules)
+
     @cached_property
     def athletes(self) -> DataFrame:
-        return teams.athlete_divisions(self.tickets, self.summary, self.profile, self.rules)
+        return teams.athlete_rows(self.enriched, self.summary, self.rules)
 
     @cached_property
     def entries(self) -> DataFrame:
-        return teams.race_entries(self.athletes)
+        return teams.team_entries(self.athletes)
 
     @cached_property
     def age_groups(self) -> DataFrame:

@@ -8,6 +8,7 @@ returns a lazy DataFrame; parameters keep the defaults an organiser uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.operators import (
     audits, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
@@ -202,20 +203,24 @@ def athlete_divisions(spark: SparkSession, folder: str) -> DataFrame:
     return teams.athlete_divisions(_athletes(_in(spark, folder)))
 
 
+def _entries(i: Inputs) -> DataFrame:
+    return teams.team_entries(_athletes(i))
+
+
 def doubles_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.doubles_pairs(_athletes(_in(spark, folder))).drop("division_category")
+    return teams.doubles_pairs(_entries(_in(spark, folder)))
 
 
 def relay_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.relay_teams(_athletes(_in(spark, folder))).drop("division_category")
+    return teams.relay_teams(_entries(_in(spark, folder)))
 
 
 def race_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.race_entries(_athletes(_in(spark, folder)))
+    return teams.race_entries(_entries(_in(spark, folder)))
 
 
 def _age_groups(i: Inputs) -> DataFrame:
-    return teams.age_group_counts(teams.race_entries(_athletes(i)), i.rules)
+    return teams.age_group_counts(_entries(i), i.rules)
 
 
 def age_group_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,3 +396,125 @@ def recent_repair_failures(spark: SparkSession, folder: str, k: int = 10) -> Dat
 def repair_writeback(spark: SparkSession, folder: str, attempted_at: str = "2024-05-01 00:00:00") -> DataFrame:
     """Dry-run write-back of every payload: one outcome row per ticket, nothing sent."""
     return repair.repair_writeback(repair_payloads(spark, folder), attempted_at, dry_run=True)
+
+
+# incremental refresh
+def feed_files(folder: str) -> str:
+    """Glob of the raw feed files of ``folder``: the feed table and any landed feed pages."""
+    return f"{folder.rstrip('/')}/ticket_feed*.parquet"
+
+
+def ticket_incremental_refresh(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Ticket table maintained by the refresh stream over the whole feed, then read back."""
+    from ticketlens.sources.store import scratch_dir
+    from ticketlens.streaming.refresh import current_tickets, start_ticket_refresh
+
+    i = _in(spark, folder)
+    root = scratch_dir(spark, "ticket-refresh")
+    q = start_ticket_refresh(spark, feed_files(folder), i.settings, f"{root}/state",
+                             f"{root}/checkpoint", buckets=buckets)
+    q.awaitTermination()
+    return current_tickets(spark, f"{root}/state", i.settings, i.rules).select(
+        "region_schema", "id", "status", "ticket_type_id", "ticket_name", "updated_at")
+
+
+def snapshot_stream(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Category totals recorded by the refresh stream after each batch."""
+    from ticketlens.sources.store import read_snapshots, scratch_dir
+    from ticketlens.streaming.refresh import start_ticket_refresh
+
+    i = _in(spark, folder)
+    root = scratch_dir(spark, "snapshot-stream")
+    q = start_ticket_refresh(spark, feed_files(folder), i.settings, f"{root}/state",
+                             f"{root}/checkpoint", buckets=buckets, event_feed=i.event_feed,
+                             snapshot_root=f"{root}/snapshots")
+    q.awaitTermination()
+    return read_snapshots(spark, f"{root}/snapshots")
+
+
+# files and tables
+def payload_roundtrip(spark: SparkSession, folder: str, day: str = "Saturday") -> DataFrame:
+    """Repair payloads written as JSON files for review and read back with the declared schema."""
+    from ticketlens.sources.store import scratch_dir
+
+    path = scratch_dir(spark, "payloads")
+    repair.write_payloads(repair_payloads(spark, folder, day), path)
+    return repair.read_payloads(spark, path).select(
+        "region_schema", "ticket_id", "determined_gender", "updated_extra_fields")
+
+
+def payload_validation(spark: SparkSession, folder: str, day: str = "Saturday") -> DataFrame:
+    """Reviewed payload files split into valid and invalid ones, with the reason."""
+    from ticketlens.sources.store import scratch_dir
+
+    path = scratch_dir(spark, "payloads")
+    repair.write_payloads(repair_payloads(spark, folder, day), path)
+    return repair.payload_validation(repair.read_payloads(spark, path))
+
+
+REPORT_SETS = {
+    "sales": ("capacity_fill", "capacity_fill_by_day", "adaptive_summary", "addon_summary", "current_summary",
+              "shop_breakdown", "shop_breakdown_by_day", "sales_growth", "sales_projection"),
+    "spectators": ("spectator_breakdown", "spectator_total", "nationality_top_k", "locality_share"),
+    "registration": ("ordered_age_report", "age_group_matrix", "average_age", "gym_details",
+                     "gym_membership_totals", "residence_distribution", "returning_athletes",
+                     "team_headcount_audit", "gender_mismatch_audit", "mixed_team_audit", "underage_athletes"),
+    "coupons": ("coupon_usage", "coupon_kpis", "distributed_code_status", "untracked_used_codes"),
+}
+
+
+def report_export(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write every report of the named sets as its own dataset; returns what was written."""
+    from ticketlens.sources.store import export_report, scratch_dir
+
+    out = out or scratch_dir(spark, "reports")
+    written = []
+    for set_name, names in REPORT_SETS.items():
+        for name in names:
+            path = export_report(globals()[name](spark, folder), f"{out}/{set_name}/{name}", fmt)
+            written.append((set_name, name, path, fmt))
+    rows = []
+    for set_name, name, path, f in written:
+        df = spark.read.option("header", True).csv(path) if f == "csv" else spark.read.format(f).load(path)
+        rows.append((set_name, name, path, f, df.count()))
+    return spark.createDataFrame(rows, "report_set string, report string, path string, format string, rows long")
+
+
+def tenant_sql(spark: SparkSession, folder: str, tenant: str = "hk",
+               text: str = ("SELECT status, count(*) AS tickets FROM {tickets} "
+                            "WHERE created_at >= :since GROUP BY status"),
+               params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters over one tenant's clean tables ({tickets}, {summary}, {events})."""
+    from ticketlens.sources.tenant_sql import run_tenant_sql
+
+    i = _in(spark, folder)
+    tables = {"tickets": i.tickets, "summary": i.summary, "events": i.events}
+    return run_tenant_sql(spark, tables, tenant, text, params or {"since": "2024-01-01"})
+
+
+def config_upsert_history(spark: SparkSession, folder: str, first: str = "2024-04-01 00:00:00",
+                          second: str = "2024-05-01 00:00:00") -> DataFrame:
+    """Country and capacity configuration loaded twice: updated_at moves, created_at stays."""
+    from ticketlens.sources.store import keyed_upsert
+
+    i = _in(spark, folder)
+    countries = keyed_upsert(None, i.countries, ["code"], as_of=first)
+    countries = keyed_upsert(countries, i.countries, ["code"], as_of=second)
+    caps = keyed_upsert(None, i.capacity, ["region_schema", "ticket_group", "event_day"], as_of=first)
+    caps = keyed_upsert(caps, i.capacity, ["region_schema", "ticket_group", "event_day"], as_of=second)
+    return (countries.select(F.lit("country_configs").alias("config"), F.col("code").alias("key"),
+                             "created_at", "updated_at")
+            .unionByName(caps.select(F.lit("ticket_capacity_configs").alias("config"),
+                                     F.concat_ws("|", "region_schema", "ticket_group", "event_day").alias("key"),
+                                     "created_at", "updated_at")))
+
+
+def tenant_partition_refresh(spark: SparkSession, folder: str, tenant: str = "hk") -> DataFrame:
+    """Ticket table stored per tenant, then one tenant reloaded; every other tenant is untouched."""
+    from ticketlens.sources.store import TenantTable, scratch_dir
+
+    i = _in(spark, folder)
+    table = TenantTable(spark, scratch_dir(spark, "tickets"))
+    table.replace_tenants(i.tickets)
+    table.replace_tenants(i.tickets.where(F.col("region_schema") == tenant), [tenant])
+    return table.read()
