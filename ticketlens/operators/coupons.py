@@ -74,7 +74,7 @@ def coupon_series_summary(series: DataFrame, coupons: DataFrame) -> DataFrame:
         return F.coalesce(F.col(n), F.lit(0)).cast("long")
 
     return j.select(
-        "region_schema", F.concat_ws("_", "region_schema", "series_id").alias("id"), "series_id", "series_name",
+        "region_schema", F.concat("region_schema", F.lit("_"), "series_id").alias("id"), "series_id", "series_name",
         z("total_codes").alias("total_codes"), z("used_codes").alias("used_codes"),
         (z("total_codes") - z("used_codes")).alias("unused_codes"),
         z("tracked_codes").alias("tracked_codes"), z("tracked_used_codes").alias("tracked_used_codes"),

@@ -28,7 +28,7 @@ def ticket_summary(tickets: DataFrame, catalog: DataFrame, events: DataFrame,
     name = F.coalesce(F.col("catalog_name"), F.lit(""))
     return j.select(
         "region_schema",
-        F.concat_ws("_", "event_id", "ticket_type_id").alias("id"),
+        F.concat("event_id", F.lit("_"), "ticket_type_id").alias("id"),
         "event_id", "event_name", "ticket_type_id",
         name.alias("ticket_name"),
         ticket_category(name, rules).alias("ticket_category"),
@@ -49,7 +49,8 @@ def category_rollup(summary: DataFrame, tenants: DataFrame, as_of: str,
                  .where(F.col("ticket_group").isNotNull())
                  .groupBy("region_schema", "ticket_group")
                  .agg(F.sum("total_count").alias("total_count"),
-                      F.sort_array(F.collect_list(F.struct("ticket_type_id", "ticket_name"))).alias("types")))
+                      F.sort_array(F.collect_list(F.struct(F.col("ticket_type_id").isNull().alias("_null_id"),
+                                                           "ticket_type_id", "ticket_name"))).alias("types")))
     per_group = per_group.select(
         "region_schema", "ticket_group", "total_count",
         F.transform("types", lambda t: t["ticket_type_id"]).alias("ticket_type_ids"),
@@ -113,8 +114,9 @@ def capacity_fill_by_day(summary: DataFrame, capacity: DataFrame, flags: DataFra
     spectator = F.col("ticket_category") == "spectator"
     multi = (F.when(lname.contains("2 days"), F.lit("SPECTATOR | 2 DAYS"))
              .when(lname.contains("3 days"), F.lit("SPECTATOR | 3 DAYS")))
-    group = F.when(spectator, F.lit("SPECTATOR")).otherwise(
-        _sunday_relabel(F.col("capacity_group"), day, F.coalesce("exclude_adaptive_sunday", F.lit(False)), rules))
+    group = (F.when(spectator & multi.isNotNull(), multi).when(spectator, F.lit("SPECTATOR"))
+             .otherwise(_sunday_relabel(F.col("capacity_group"), day,
+                                        F.coalesce("exclude_adaptive_sunday", F.lit(False)), rules)))
     lookup_day = F.when(spectator & multi.isNotNull(), F.lit("MULTI_DAY")).otherwise(day)
     label = F.when(spectator & multi.isNotNull(), multi).otherwise(F.concat_ws(" | ", group, day))
     rows = (g.select("region_schema", group.alias("grp"), lookup_day.alias("event_day"),

@@ -29,7 +29,7 @@ def shop_summary(tickets: DataFrame, shops: DataFrame, allocations: DataFrame, c
          .join(alloc, ["region_schema", "event_id", "under_shop_id", "ticket_type_id"], "left"))
     name = F.coalesce("_cat_name", "_min_name")
     return j.select(
-        "region_schema", F.concat_ws("_", "event_id", "ticket_type_id", "under_shop_id").alias("id"),
+        "region_schema", F.concat("event_id", F.lit("_"), "ticket_type_id", F.lit("_"), "under_shop_id").alias("id"),
         "event_id", "ticket_type_id", "under_shop_id", name.alias("ticket_name"),
         ticket_category(name, rules).alias("ticket_category"), event_day(name).alias("ticket_event_day"),
         "shop_category", "ticket_count", F.coalesce("volume", F.lit(0)).cast("int").alias("ticket_volume"))

@@ -109,4 +109,33 @@ countries AS (
     FROM (SELECT Code AS code, first(Country) AS country FROM country_codes GROUP BY Code) c
     LEFT JOIN (SELECT code, arg_min(region, position) AS region, arg_min(sub_region, position) AS sub_region
                FROM country_tree GROUP BY code) t ON c.code = t.code
+),
+grouped AS (
+    SELECT s.*,
+           CASE
+               WHEN ticket_category = 'extra' THEN NULL
+               WHEN n LIKE '%race womens corporate relay%' THEN 'RACE WOMENS CORPORATE RELAY'
+               WHEN n LIKE '%race mens corporate relay%' THEN 'RACE MENS CORPORATE RELAY'
+               WHEN n LIKE '%race mixed corporate relay%' THEN 'RACE MIXED CORPORATE RELAY'
+               WHEN n LIKE '%race womens relay%' THEN 'RACE WOMENS RELAY'
+               WHEN n LIKE '%race mens relay%' THEN 'RACE MENS RELAY'
+               WHEN n LIKE '%race mixed relay%' THEN 'RACE MIXED RELAY'
+               WHEN starts_with(n, 'race') AND (n LIKE '%race pro women%' OR n LIKE '%race women pro%')
+                   THEN 'RACE PRO WOMEN'
+               WHEN starts_with(n, 'race') AND (n LIKE '%race pro men%' OR n LIKE '%race men pro%')
+                   THEN 'RACE PRO MEN'
+               WHEN starts_with(n, 'race') AND (n LIKE '%race pro doubles women%' OR n LIKE '%race doubles women pro%')
+                   THEN 'RACE PRO DOUBLES WOMEN'
+               WHEN starts_with(n, 'race') AND (n LIKE '%race pro doubles men%' OR n LIKE '%race doubles men pro%')
+                   THEN 'RACE PRO DOUBLES MEN'
+               WHEN starts_with(n, 'race') AND ((starts_with(n, 'race men') AND NOT contains(substr(n, 9), 'relay'))
+                                                OR n LIKE '%race adaptive men%') THEN 'RACE MEN with Adaptive'
+               WHEN starts_with(n, 'race') AND ((starts_with(n, 'race women') AND NOT contains(substr(n, 11), 'relay'))
+                                                OR n LIKE '%race adaptive women%') THEN 'RACE WOMEN with Adaptive'
+               WHEN starts_with(n, 'race') AND n LIKE '%race doubles women%' THEN 'RACE DOUBLES WOMEN'
+               WHEN starts_with(n, 'race') AND n LIKE '%race doubles men%' THEN 'RACE DOUBLES MEN'
+               WHEN starts_with(n, 'race') AND n LIKE '%race doubles mixed%' THEN 'RACE DOUBLES MIXED'
+               WHEN ticket_category = 'spectator' THEN 'SPECTATOR'
+           END AS capacity_group
+    FROM (SELECT *, lower(ticket_name) AS n FROM summary) s
 )
