@@ -138,4 +138,74 @@ grouped AS (
                WHEN ticket_category = 'spectator' THEN 'SPECTATOR'
            END AS capacity_group
     FROM (SELECT *, lower(ticket_name) AS n FROM summary) s
+),
+series AS (SELECT region_schema, _id AS id, name, coalesce(active, true) AS active FROM coupon_series_feed),
+tracked AS (
+    SELECT region_schema, code,
+           regexp_replace(regexp_replace(regexp_replace(cat, '[/\s]', '-', 'g'), '-+', '-', 'g'), '^-+|-+$', '', 'g')
+               AS category
+    FROM (SELECT region_schema, trim(Code) AS code, arg_max(Category, line_no) AS cat
+          FROM distributed_codes WHERE trim(Code) <> '' GROUP BY ALL)
+),
+coupon_cand AS (
+    SELECT c.*,
+           CASE WHEN c.name IS NULL THEN 'null_name'
+                WHEN NOT EXISTS (SELECT 1 FROM series s WHERE s.region_schema = c.region_schema
+                                                          AND s.id = c.couponSeriesId) THEN 'unknown_series'
+                WHEN c.code IS NOT NULL AND c._id > (SELECT min(d._id) FROM coupon_feed d
+                                                     WHERE d.active AND d.region_schema = c.region_schema
+                                                       AND d.code = c.code) THEN 'duplicate_code'
+           END AS reason
+    FROM coupon_feed c WHERE c.active
+),
+coupons AS (
+    SELECT c.region_schema, c._id AS id, c.code, c.name, c.active, c.used, coalesce(c.used > 0, false) AS is_used,
+           t.code IS NOT NULL AS is_tracked, t.category, c.couponSeriesId AS coupon_series_id
+    FROM coupon_cand c LEFT JOIN tracked t ON t.region_schema = c.region_schema AND t.code = c.code
+    WHERE c.reason IS NULL
+),
+series_summary AS (
+    SELECT s.region_schema, s.region_schema || '_' || s.id AS id, s.id AS series_id, s.name AS series_name,
+           count(c.id)::BIGINT AS total_codes, count_if(c.is_used)::BIGINT AS used_codes,
+           (count(c.id) - count_if(c.is_used))::BIGINT AS unused_codes,
+           count_if(c.is_tracked)::BIGINT AS tracked_codes,
+           count_if(c.is_tracked AND c.is_used)::BIGINT AS tracked_used_codes,
+           (count_if(c.is_tracked) - count_if(c.is_tracked AND c.is_used))::BIGINT AS tracked_unused_codes
+    FROM series s LEFT JOIN coupons c ON c.region_schema = s.region_schema AND c.coupon_series_id = s.id
+    GROUP BY ALL
+),
+untracked AS (
+    SELECT c.region_schema, c.code, c.name, c.used, 'UNTRACKED_USED' AS status
+    FROM coupons c WHERE c.is_used
+      AND NOT EXISTS (SELECT 1 FROM tracked t WHERE t.region_schema = c.region_schema AND t.code = c.code)
+),
+ledger AS (
+    SELECT ticket_id,
+           arg_max_null(ticket_name, (attempted_at, attempt_id)) AS ticket_name,
+           arg_max_null(CASE WHEN dry_run THEN 'dry_run' WHEN response_status = 200 THEN 'success' ELSE 'failed' END,
+                   (attempted_at, attempt_id)) AS update_status,
+           arg_max_null(error_message, (attempted_at, attempt_id)) AS error_message,
+           arg_max_null(response_status, (attempted_at, attempt_id)) AS response_status,
+           arg_max_null(response_body, (attempted_at, attempt_id)) AS response_body,
+           count(*)::INT AS attempts,
+           max(attempted_at) AS last_attempt_at,
+           max(CASE WHEN NOT dry_run AND response_status = 200 THEN attempted_at END) AS last_success_at
+    FROM (SELECT DISTINCT ON (attempt_id) * FROM repair_attempts)
+    GROUP BY ticket_id
+),
+profile AS (
+    SELECT region_schema, id,
+           CASE WHEN lower(regexp_extract(form['gender'], '^\s*(\S+)', 1)) IN ('male', 'men') THEN 'Male'
+                WHEN lower(regexp_extract(form['gender'], '^\s*(\S+)', 1)) IN ('female', 'woman', 'women') THEN 'Female'
+           END AS gender,
+           form['birth_date'] AS birthday,
+           form['nationality'] AS nationality,
+           form['region_of_residence'] AS region_of_residence,
+           CASE lower(regexp_extract(form['returning_athlete'], '^\s*(\S+)', 1)) WHEN 'yes' THEN true
+                WHEN 'no' THEN false END AS is_returning_athlete,
+           CASE lower(regexp_extract(form['returning_athlete_city'], '^\s*(\S+)', 1)) WHEN 'yes' THEN true
+                WHEN 'no' THEN false END AS is_returning_athlete_to_city,
+           form['race_training_clubs'] AS is_gym_affiliate,
+           country
+    FROM tickets
 )
