@@ -166,11 +166,11 @@ coupons AS (
 ),
 series_summary AS (
     SELECT s.region_schema, s.region_schema || '_' || s.id AS id, s.id AS series_id, s.name AS series_name,
-           count(c.id)::BIGINT AS total_codes, count_if(c.is_used)::BIGINT AS used_codes,
-           (count(c.id) - count_if(c.is_used))::BIGINT AS unused_codes,
-           count_if(c.is_tracked)::BIGINT AS tracked_codes,
-           count_if(c.is_tracked AND c.is_used)::BIGINT AS tracked_used_codes,
-           (count_if(c.is_tracked) - count_if(c.is_tracked AND c.is_used))::BIGINT AS tracked_unused_codes
+           count(c.id)::BIGINT AS total_codes, coalesce(count_if(c.is_used), 0)::BIGINT AS used_codes,
+           (count(c.id) - coalesce(count_if(c.is_used), 0))::BIGINT AS unused_codes,
+           coalesce(count_if(c.is_tracked), 0)::BIGINT AS tracked_codes,
+           coalesce(count_if(c.is_tracked AND c.is_used), 0)::BIGINT AS tracked_used_codes,
+           (coalesce(count_if(c.is_tracked), 0) - coalesce(count_if(c.is_tracked AND c.is_used), 0))::BIGINT AS tracked_unused_codes
     FROM series s LEFT JOIN coupons c ON c.region_schema = s.region_schema AND c.coupon_series_id = s.id
     GROUP BY ALL
 ),
