@@ -13,7 +13,7 @@ PIVOT_GROUPS = ("All_singles", "All_doubles", "All_relays", "spectators", "Total
 def current_summary(snapshots: DataFrame, settings_pivot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Latest count per ticket group; total athletes shown against the price trigger."""
     latest = (snapshots.groupBy("region_schema", "ticket_group")
-              .agg(F.max_by(F.struct("total_count", "created_at"), F.col("created_at")).alias("v"))
+              .agg(F.max_by(F.struct("total_count", "created_at"), F.struct("created_at", "total_count")).alias("v"))
               .select("region_schema", "ticket_group", "v.total_count", "v.created_at"))
     trig = settings_pivot.select("region_schema", "price_trigger")
     j = latest.join(trig, "region_schema", "left")

@@ -30,17 +30,24 @@ TICKET_COLUMNS = (
 def version_order(feed: DataFrame) -> Column:
     """Ordering of versions: updatedAt as an instant (unparseable is oldest), then received_at.
 
-    Page number and a content hash only make the choice deterministic between
-    different rows that agree on both times.
+    Page number and then the row's own fields only make the choice
+    deterministic between different rows that agree on both times.
     """
     return F.struct(
         F.coalesce(instant_micros(feed["updatedAt"]), F.lit(LONG_MIN)).alias("u"),
         feed["received_at"].alias("r"),
         feed["page_no"].alias("p"),
-        F.xxhash64("status", "ticketName", "eventId", "transactionId", "ticketTypeId", "underShopId").alias("h"),
+        *[feed[c] for c in TIE_FIELDS],
+        F.coalesce(F.size(feed["addOns"]), F.lit(-1)).alias("n_addons"),
+        F.coalesce(F.size(feed["extraFields"]), F.lit(-1)).alias("n_form"),
     )
 
 
+# Fields that order two versions with equal times, in this order.
+TIE_FIELDS = ("status", "ticketName", "eventId", "transactionId", "ticketTypeId", "barcode", "underShopId",
+              "createdAt", "customerId", "country", "city", "currency")
+
+
 def latest_versions(feed: DataFrame) -> DataFrame:
     """One row per (region_schema, _id): the newest version; exact repeats count once.
 

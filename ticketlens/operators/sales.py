@@ -264,4 +264,4 @@ def summary_with_event(summary: DataFrame, events: DataFrame) -> DataFrame:
         "region_schema", "event_id", F.col("ev_name").alias("event_name"), "ticket_type_id", "ticket_name",
         "total_count")
     return rank_within(j, [], [F.asc_nulls_last("event_name"), F.asc_nulls_last("ticket_name"),
-                               F.asc("ticket_type_id"), F.asc("region_schema"), F.asc("event_id")])
+                               F.asc_nulls_last("ticket_type_id"), F.asc("region_schema"), F.asc("event_id")])

@@ -23,7 +23,15 @@ feed_keyed AS (
 latest AS (
     SELECT * EXCLUDE (rn, u_key) FROM (
         SELECT *, row_number() OVER (PARTITION BY region_schema, _id
-                                     ORDER BY u_key DESC, received_at DESC, page_no DESC) AS rn
+                                     ORDER BY u_key DESC, received_at DESC, page_no DESC,
+                                              status DESC NULLS LAST, ticketName DESC NULLS LAST,
+                                              eventId DESC NULLS LAST, transactionId DESC NULLS LAST,
+                                              ticketTypeId DESC NULLS LAST, barcode DESC NULLS LAST,
+                                              underShopId DESC NULLS LAST, createdAt DESC NULLS LAST,
+                                              customerId DESC NULLS LAST, country DESC NULLS LAST,
+                                              city DESC NULLS LAST, currency DESC NULLS LAST,
+                                              coalesce(len(addOns), -1) DESC,
+                                              coalesce(cardinality(extraFields), -1) DESC) AS rn
         FROM feed_keyed WHERE _id IS NOT NULL)
     WHERE rn = 1
 ),
@@ -199,6 +207,9 @@ profile AS (
                 WHEN lower(regexp_extract(form['gender'], '^\s*(\S+)', 1)) IN ('female', 'woman', 'women') THEN 'Female'
            END AS gender,
            form['birth_date'] AS birthday,
+           CASE WHEN regexp_matches(form['birth_date'], '^\d{4}-\d{1,2}-\d{1,2}$') THEN
+                year(DATE '2024-05-01') - year(bd)
+                - CASE WHEN 5 * 100 + 1 < month(bd) * 100 + day(bd) THEN 1 ELSE 0 END END::INT AS age,
            form['nationality'] AS nationality,
            form['region_of_residence'] AS region_of_residence,
            CASE lower(regexp_extract(form['returning_athlete'], '^\s*(\S+)', 1)) WHEN 'yes' THEN true
@@ -206,6 +217,157 @@ profile AS (
            CASE lower(regexp_extract(form['returning_athlete_city'], '^\s*(\S+)', 1)) WHEN 'yes' THEN true
                 WHEN 'no' THEN false END AS is_returning_athlete_to_city,
            form['race_training_clubs'] AS is_gym_affiliate,
-           country
-    FROM tickets
+           CASE WHEN lower(form['race_training_clubs']) LIKE '%i''m a member of another%' THEN 'MEMBER_OTHER'
+                WHEN lower(form['race_training_clubs']) LIKE '%i''m a member%' THEN 'MEMBER'
+                WHEN lower(form['race_training_clubs']) LIKE '%i''m not a member%' THEN 'NOT_MEMBER' END AS gym_status,
+           CASE WHEN lower(form['race_training_clubs']) LIKE '%i''m a member of another%'
+                    THEN form['race_training_club_other_territory_name']
+                WHEN lower(form['race_training_clubs']) LIKE '%i''m a member%'
+                    THEN form['local_territory_training_club']
+                WHEN lower(form['race_training_clubs']) LIKE '%i''m not a member%'
+                    THEN form['gym_club_community'] END AS gym_raw,
+           CASE WHEN lower(form['race_training_clubs']) LIKE '%i''m a member of another%' THEN form['region_training']
+                WHEN lower(form['race_training_clubs']) LIKE '%i''m a member%' THEN form['local_territory_training']
+           END AS gym_affiliate_location,
+           country, barcode, transaction_id, event_id, ticket_type_id, form
+    FROM (SELECT *, try_cast(printf('%04d-%02d-%02d',
+                                    try_cast(regexp_extract(form['birth_date'], '^(\d{4})-', 1) AS INT),
+                                    try_cast(regexp_extract(form['birth_date'], '^\d{4}-(\d{1,2})-', 1) AS INT),
+                                    try_cast(regexp_extract(form['birth_date'], '-(\d{1,2})$', 1) AS INT)) AS DATE) AS bd
+          FROM tickets)
+),
+profile_clean AS (
+    SELECT p.*,
+           CASE WHEN length(g) <= 1 OR lower(g) IN ('na', 'none', 'no', 'nil', 'other') THEN NULL ELSE g END
+               AS gym_affiliate
+    FROM (SELECT *, trim(regexp_replace(regexp_replace(gym_raw, '[^A-Za-z0-9\s]', '', 'g'), '\s+', ' ', 'g')) AS g
+          FROM profile) p
+),
+athlete_types AS (
+    SELECT region_schema, event_id, ticket_type_id, ticket_name, ticket_category, upper(ticket_event_day) AS day,
+           CASE WHEN ticket_name LIKE '%ATHLETE 2%' OR ticket_name LIKE '%TEAM MEMBER%' THEN 'MEMBER' ELSE 'MAIN' END
+               AS role,
+           CASE WHEN b LIKE '%race womens corporate relay%' THEN 'RACE WOMENS CORPORATE RELAY'
+                WHEN b LIKE '%race mens corporate relay%' THEN 'RACE MENS CORPORATE RELAY'
+                WHEN b LIKE '%race mixed corporate relay%' THEN 'RACE MIXED CORPORATE RELAY'
+                WHEN b LIKE '%race womens relay%' THEN 'RACE WOMENS RELAY'
+                WHEN b LIKE '%race mens relay%' THEN 'RACE MENS RELAY'
+                WHEN b LIKE '%race mixed relay%' THEN 'RACE MIXED RELAY'
+                WHEN b LIKE '%race pro women%' OR b LIKE '%race women pro%' THEN 'RACE PRO WOMEN'
+                WHEN b LIKE '%race pro men%' OR b LIKE '%race men pro%' THEN 'RACE PRO MEN'
+                WHEN b LIKE '%race pro doubles women%' OR b LIKE '%race doubles women pro%' THEN 'RACE PRO DOUBLES WOMEN'
+                WHEN b LIKE '%race pro doubles men%' OR b LIKE '%race doubles men pro%' THEN 'RACE PRO DOUBLES MEN'
+                WHEN b = 'race men' THEN 'RACE MEN'
+                WHEN b = 'race women' THEN 'RACE WOMEN'
+                WHEN b LIKE '%race adaptive men%' OR b LIKE '%race men with adaptive%' THEN 'RACE ADAPTIVE MEN'
+                WHEN b LIKE '%race adaptive women%' OR b LIKE '%race women with adaptive%' THEN 'RACE ADAPTIVE WOMEN'
+                WHEN b LIKE '%race doubles women%' THEN 'RACE DOUBLES WOMEN'
+                WHEN b LIKE '%race doubles men%' THEN 'RACE DOUBLES MEN'
+                WHEN b LIKE '%race doubles mixed%' THEN 'RACE DOUBLES MIXED'
+           END AS division
+    FROM (SELECT *, lower(split_part(ticket_name, ' | ', 1)) AS b FROM summary)
+    WHERE ticket_category IN ('single', 'double', 'relay')
+),
+athletes AS (
+    SELECT t.region_schema, t.id, t.transaction_id, a.ticket_name, a.division,
+           CASE WHEN a.division LIKE '%CORPORATE RELAY%' THEN 'corporate_relay'
+                WHEN a.division LIKE '%RELAY%' THEN 'relay'
+                WHEN a.division LIKE '%DOUBLES%' THEN 'double'
+                WHEN a.division IS NOT NULL THEN 'single' END AS division_category,
+           a.day, a.role, p.age, p.gender, t.barcode, a.ticket_category
+    FROM tickets t
+    JOIN athlete_types a ON a.region_schema = t.region_schema AND a.event_id = t.event_id
+                         AND a.ticket_type_id = t.ticket_type_id
+    JOIN profile p ON p.region_schema = t.region_schema AND p.id = t.id
+),
+seats AS (
+    SELECT *, row_number() OVER (PARTITION BY region_schema, transaction_id, division, day, role
+                                 ORDER BY ticket_name, id) AS seat
+    FROM athletes
+    WHERE division IS NOT NULL AND division_category <> 'single'
+      AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$')
+),
+team_mains AS (
+    SELECT a.region_schema, a.id, a.transaction_id, a.division, a.division_category, a.day, a.age, s.seat
+    FROM athletes a LEFT JOIN seats s ON s.region_schema = a.region_schema AND s.id = a.id
+    WHERE a.division IS NOT NULL AND a.division_category <> 'single' AND a.role = 'MAIN'
+),
+pairs AS (
+    SELECT m.region_schema, m.transaction_id, m.division, m.day, m.id AS main_id, x.id AS member_id,
+           CASE WHEN x.id IS NOT NULL AND m.age > 0 AND x.age > 0 AND m.seat IS NOT NULL
+                THEN floor((m.age + x.age) / 2)::INT END AS avg_age,
+           NOT (x.id IS NOT NULL AND coalesce(m.age > 0, false) AND coalesce(x.age > 0, false)
+                AND m.seat IS NOT NULL) AS is_incomplete
+    FROM team_mains m
+    LEFT JOIN seats x ON x.role = 'MEMBER' AND x.region_schema = m.region_schema
+                     AND x.transaction_id = m.transaction_id AND x.division = m.division AND x.day = m.day
+                     AND x.seat = m.seat
+    WHERE m.division_category = 'double'
+),
+teams AS (
+    SELECT m.region_schema, m.transaction_id, m.division, m.division_category, m.day, m.id AS main_id,
+           list(x.id ORDER BY x.seat) FILTER (WHERE x.id IS NOT NULL) AS member_ids,
+           count(x.id) AS n, bool_and(coalesce(x.age > 0, false)) AS ages_ok, sum(x.age) AS ages, m.age, m.seat
+    FROM team_mains m
+    LEFT JOIN seats x ON x.role = 'MEMBER' AND x.region_schema = m.region_schema
+                     AND x.transaction_id = m.transaction_id AND x.division = m.division AND x.day = m.day
+                     AND (x.seat - 1) // 3 + 1 = m.seat
+    WHERE m.division_category IN ('relay', 'corporate_relay')
+    GROUP BY m.region_schema, m.transaction_id, m.division, m.division_category, m.day, m.id, m.age, m.seat
+),
+relays AS (
+    SELECT region_schema, transaction_id, division, division_category, day, main_id,
+           coalesce(member_ids, []) AS member_ids,
+           CASE WHEN n = 3 AND ages_ok AND age > 0 AND seat IS NOT NULL THEN floor((age + ages) / 4)::INT END
+               AS avg_age,
+           NOT (n = 3 AND coalesce(ages_ok, false) AND coalesce(age > 0, false) AND seat IS NOT NULL)
+               AS is_incomplete
+    FROM teams
+),
+entries AS (
+    SELECT region_schema, id AS entry_id, transaction_id, division, division_category, day, 1 AS size,
+           CASE WHEN age > 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$')
+                THEN age END AS age,
+           NOT coalesce(age > 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$'), false)
+               AS is_incomplete
+    FROM athletes WHERE division_category = 'single'
+    UNION ALL
+    SELECT region_schema, main_id, transaction_id, division, 'double', day, 2, avg_age, is_incomplete FROM pairs
+    UNION ALL
+    SELECT region_schema, main_id, transaction_id, division, division_category, day, 4, avg_age, is_incomplete
+    FROM relays
+),
+bands(category, age_range, band_rank, lo, hi) AS (
+    VALUES ('single', 'U24', 1, -1000, 24), ('single', '25-29', 2, 25, 29), ('single', '30-34', 3, 30, 34),
+           ('single', '35-39', 4, 35, 39), ('single', '40-44', 5, 40, 44), ('single', '45-49', 6, 45, 49),
+           ('single', '50-54', 7, 50, 54), ('single', '55-59', 8, 55, 59), ('single', '60-64', 9, 60, 64),
+           ('single', '65-69', 10, 65, 69), ('single', '70+', 11, 70, 100000),
+           ('double', 'U29', 1, -1000, 29), ('double', '30-39', 2, 30, 39), ('double', '40-49', 3, 40, 49),
+           ('double', '50-59', 4, 50, 59), ('double', '60-69', 5, 60, 69), ('double', '70+', 6, 70, 100000),
+           ('relay', 'U40', 1, -1000, 39), ('relay', '40+', 2, 40, 100000),
+           ('corporate_relay', 'U40', 1, -1000, 39), ('corporate_relay', '40+', 2, 40, 100000)
+),
+groups_dd AS (
+    SELECT region_schema, division, day, division_category AS ticket_category,
+           sum(size) FILTER (WHERE is_incomplete) AS inc, sum(size) AS tot,
+           count(DISTINCT transaction_id) FILTER (WHERE NOT is_incomplete AND transaction_id IS NOT NULL
+                                                 AND NOT regexp_matches(transaction_id, '^\s*$')) AS complete_orders,
+           count(DISTINCT transaction_id) FILTER (WHERE is_incomplete AND transaction_id IS NOT NULL
+                                                 AND NOT regexp_matches(transaction_id, '^\s*$')) AS incomplete_orders
+    FROM entries GROUP BY ALL
+),
+age_groups AS (
+    SELECT g.region_schema, g.division, g.day, b.age_range,
+           (SELECT coalesce(sum(e.size), 0) FROM entries e
+            WHERE e.region_schema = g.region_schema AND e.division = g.division AND e.day = g.day
+              AND NOT e.is_incomplete AND e.age BETWEEN b.lo AND b.hi)::BIGINT AS count,
+           g.ticket_category, g.complete_orders::BIGINT AS complete_orders,
+           g.incomplete_orders::BIGINT AS incomplete_orders
+    FROM groups_dd g JOIN bands b ON b.category = g.ticket_category
+    UNION ALL
+    SELECT region_schema, division, day, 'Incomplete', coalesce(inc, 0)::BIGINT, ticket_category,
+           complete_orders::BIGINT, incomplete_orders::BIGINT FROM groups_dd
+    UNION ALL
+    SELECT region_schema, division, day, 'Total', tot::BIGINT, ticket_category,
+           complete_orders::BIGINT, incomplete_orders::BIGINT FROM groups_dd
 )

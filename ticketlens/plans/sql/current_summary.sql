@@ -1,5 +1,5 @@
 WITH latest AS (
-    SELECT region_schema, ticket_group, arg_max(total_count, created_at) AS total_count, max(created_at) AS created_at
+    SELECT region_schema, ticket_group, arg_max_null(total_count, created_at) AS total_count, max(created_at) AS created_at
     FROM group_snapshots GROUP BY ALL
 ),
 trig AS (
