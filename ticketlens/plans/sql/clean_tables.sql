@@ -370,4 +370,85 @@ age_groups AS (
     UNION ALL
     SELECT region_schema, division, day, 'Total', tot::BIGINT, ticket_category,
            complete_orders::BIGINT, incomplete_orders::BIGINT FROM groups_dd
+),
+shop_items AS (
+    SELECT region_schema, _id AS event_id, unnest(underShops) AS s, generate_subscripts(underShops, 1) AS pos FROM ev
+),
+shops AS (
+    SELECT region_schema, event_id, s._id AS shop_id,
+           arg_min(trim(regexp_replace(s.name, '\s+', ' ', 'g')), pos) AS shop_name,
+           arg_min(s.tickets, pos) AS tickets
+    FROM shop_items
+    WHERE coalesce(s.active, false) AND s._id IS NOT NULL AND NOT regexp_matches(s._id, '^\s*$')
+      AND regexp_matches(upper(regexp_replace(s.name, '\s+', ' ', 'g')), 'PARTNERSHIP[-_\s]*ACCESS')
+      AND NOT contains(upper(regexp_replace(s.name, '\s+', ' ', 'g')), 'DEPRECATED')
+    GROUP BY ALL
+),
+alloc_items AS (
+    SELECT region_schema, event_id, shop_id, unnest(tickets) AS t, generate_subscripts(tickets, 1) AS pos FROM shops
+),
+allocations AS (
+    SELECT region_schema, event_id, shop_id, t.baseTicket AS ticket_type_id,
+           arg_max(coalesce(t.amount, 0), pos) AS volume
+    FROM alloc_items
+    WHERE coalesce(t.active, false) AND t.baseTicket IS NOT NULL AND NOT regexp_matches(t.baseTicket, '^\s*$')
+    GROUP BY ALL
+),
+shop_sold AS (
+    SELECT t.region_schema, t.event_id, t.ticket_type_id, t.raw_shop_id AS under_shop_id, count(*) AS ticket_count,
+           min(t.ticket_name) AS min_name
+    FROM tickets t JOIN shops s ON s.region_schema = t.region_schema AND s.event_id = t.event_id
+                               AND s.shop_id = t.raw_shop_id
+    WHERE t.is_under_shop
+    GROUP BY ALL
+),
+shop_summary AS (
+    SELECT x.region_schema, x.event_id || '_' || x.ticket_type_id || '_' || x.under_shop_id AS id, x.event_id,
+           x.ticket_type_id, x.under_shop_id, coalesce(k.ticket_name, x.min_name) AS ticket_name,
+           'partneraccess' AS shop_category, x.ticket_count::BIGINT AS ticket_count,
+           coalesce(a.volume, 0)::INT AS ticket_volume
+    FROM shop_sold x
+    LEFT JOIN catalog k ON k.region_schema = x.region_schema AND k.event_id = x.event_id
+                        AND k.ticket_type_id = x.ticket_type_id
+    LEFT JOIN allocations a ON a.region_schema = x.region_schema AND a.event_id = x.event_id
+                            AND a.shop_id = x.under_shop_id AND a.ticket_type_id = x.ticket_type_id
+),
+shop_summary_named AS (
+    SELECT *,
+           CASE WHEN lower(ticket_name) LIKE '%friend%' OR lower(ticket_name) LIKE '%sportograf%'
+                     OR lower(ticket_name) LIKE '%transfer%' OR lower(ticket_name) LIKE '%complimentary%' THEN 'extra'
+                WHEN lower(ticket_name) LIKE '%double%' THEN 'double'
+                WHEN lower(ticket_name) LIKE '%relay%' THEN 'relay'
+                WHEN lower(ticket_name) LIKE '%spectator%' THEN 'spectator'
+                ELSE 'single' END AS ticket_category,
+           CASE WHEN lower(ticket_name) LIKE '%sunday%' THEN 'sunday'
+                WHEN lower(ticket_name) LIKE '%saturday%' THEN 'saturday'
+                WHEN lower(ticket_name) LIKE '%friday%' THEN 'friday'
+                WHEN lower(ticket_name) LIKE '%thursday%' THEN 'thursday'
+                ELSE 'saturday' END AS ticket_event_day,
+           lower(ticket_name) AS n
+    FROM shop_summary
+),
+shop_grouped AS (
+    SELECT *,
+           CASE
+               WHEN ticket_category = 'extra' THEN NULL
+               WHEN n LIKE '%race womens corporate relay%' THEN 'RACE WOMENS CORPORATE RELAY'
+               WHEN n LIKE '%race mens corporate relay%' THEN 'RACE MENS CORPORATE RELAY'
+               WHEN n LIKE '%race mixed corporate relay%' THEN 'RACE MIXED CORPORATE RELAY'
+               WHEN n LIKE '%race womens relay%' THEN 'RACE WOMENS RELAY'
+               WHEN n LIKE '%race mens relay%' THEN 'RACE MENS RELAY'
+               WHEN n LIKE '%race mixed relay%' THEN 'RACE MIXED RELAY'
+               WHEN n LIKE '%relay%' OR NOT starts_with(n, 'race') THEN NULL
+               WHEN n LIKE '%race pro women%' OR n LIKE '%race women pro%' THEN 'RACE PRO WOMEN'
+               WHEN n LIKE '%race pro men%' OR n LIKE '%race men pro%' THEN 'RACE PRO MEN'
+               WHEN n LIKE '%race pro doubles women%' OR n LIKE '%race doubles women pro%' THEN 'RACE PRO DOUBLES WOMEN'
+               WHEN n LIKE '%race pro doubles men%' OR n LIKE '%race doubles men pro%' THEN 'RACE PRO DOUBLES MEN'
+               WHEN starts_with(n, 'race men') OR n LIKE '%race adaptive men%' THEN 'RACE MEN with Adaptive'
+               WHEN starts_with(n, 'race women') OR n LIKE '%race adaptive women%' THEN 'RACE WOMEN with Adaptive'
+               WHEN n LIKE '%race doubles women%' THEN 'RACE DOUBLES WOMEN'
+               WHEN n LIKE '%race doubles men%' THEN 'RACE DOUBLES MEN'
+               WHEN n LIKE '%race doubles mixed%' THEN 'RACE DOUBLES MIXED'
+           END AS grp
+    FROM shop_summary_named WHERE ticket_category <> 'spectator'
 )
