@@ -1,5 +1,5 @@
 WITH g AS (
-    SELECT region_schema, name, count(*)::BIGINT AS total, count_if(is_used)::BIGINT AS used
+    SELECT region_schema, name, count(*)::BIGINT AS total, (count(*) FILTER (WHERE is_used))::BIGINT AS used
     FROM coupons WHERE is_tracked GROUP BY ALL
 ),
 p AS (

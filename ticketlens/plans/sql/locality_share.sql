@@ -10,7 +10,7 @@ WITH aud AS (
     WHERE s.ticket_category IN ('single', 'double', 'relay', 'spectator')
       AND p.nationality IS NOT NULL AND NOT regexp_matches(p.nationality, '^\s*$')
 ),
-g AS (SELECT region_schema, audience, count_if(is_local)::BIGINT AS local, count(*)::BIGINT AS total FROM aud GROUP BY ALL)
+g AS (SELECT region_schema, audience, (count(*) FILTER (WHERE is_local))::BIGINT AS local, count(*)::BIGINT AS total FROM aud GROUP BY ALL)
 SELECT region_schema, audience, local, total - local AS international,
        round_even(local::DECIMAL(20, 0) * 100 / total, 0)::INT AS local_pct,
        round_even((total - local)::DECIMAL(20, 0) * 100 / total, 0)::INT AS international_pct

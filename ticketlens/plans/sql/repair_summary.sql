@@ -10,8 +10,9 @@ WITH c AS (
            OR lower(ticket_name) NOT LIKE '%spectator%')
 ),
 n AS (SELECT *, cur IS NULL OR cur IS DISTINCT FROM det AS fix FROM c)
-SELECT region_schema, count(*)::BIGINT AS analysed, count_if(fix)::BIGINT AS to_fix,
-       count_if(fix AND det = 'Female')::BIGINT AS female, count_if(fix AND det = 'Male')::BIGINT AS male,
-       count_if(fix AND det IS NULL)::BIGINT AS unknown,
+SELECT region_schema, count(*)::BIGINT AS analysed, (count(*) FILTER (WHERE fix))::BIGINT AS to_fix,
+       (count(*) FILTER (WHERE fix AND det = 'Female'))::BIGINT AS female,
+       (count(*) FILTER (WHERE fix AND det = 'Male'))::BIGINT AS male,
+       (count(*) FILTER (WHERE fix AND det IS NULL))::BIGINT AS unknown,
        coalesce(list_slice(list(id ORDER BY id) FILTER (WHERE fix), 1, 10), []) AS samples
 FROM n GROUP BY ALL

@@ -1,3 +1,3 @@
-SELECT region_schema, count_if(is_returning_athlete)::BIGINT AS returning,
-       count_if(is_returning_athlete_to_city)::BIGINT AS returning_to_city
+SELECT region_schema, (count(*) FILTER (WHERE is_returning_athlete))::BIGINT AS returning,
+       (count(*) FILTER (WHERE is_returning_athlete_to_city))::BIGINT AS returning_to_city
 FROM profile GROUP BY ALL
