@@ -75,3 +75,12 @@ def test_team_role(spark):
     assert one(spark, classify.team_role("v"), ["RACE DOUBLES MEN ATHLETE 2", "RACE DOUBLES MIXED ATHLETE2",
                                                 "RACE MENS RELAY TEAM MEMBER", "RACE MEN", "team member"]) == \
         ["MEMBER", "MAIN", "MEMBER", "MAIN", "MAIN"]
+
+
+def test_rule_columns_are_built_once_and_stay_correct(spark):
+    a = classify.ticket_category("v")
+    assert classify.ticket_category("v") is a
+    assert classify.ticket_category(F.col("v")) is not classify.ticket_category(F.col("v"))
+    names = ["RACE MEN | SATURDAY", "Spectator Pass", "RACE Doubles Mixed", "Photo transfer", None]
+    assert one(spark, a, names) == one(spark, classify.ticket_category(F.col("v")), names) == \
+        ["single", "spectator", "double", "extra", "single"]

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketlens.rules import DEFAULT_RULES, Rules
+from ticketlens.functions.reuse import reusable
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +35,7 @@ def _chain(cases: list[tuple[Column, Column | str]], otherwise: Column | None =
     return expr
 
 
+@reusable
 def ticket_category(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """extra, double, relay, spectator or single, from the lower-cased name."""
     n = F.coalesce(F.lower(_col(name)), F.lit(""))
@@ -51,12 +53,14 @@ STORED_DAY_ORDER = ("sunday", "saturday", "friday", "thursday")
 AUDIT_DAY_ORDER = ("thursday", "friday", "saturday", "sunday")
 
 
+@reusable
 def event_day(name: Column | str) -> Column:
     """Stored race day (lower case): sunday, saturday, friday, thursday; default saturday."""
     n = F.coalesce(F.lower(_col(name)), F.lit(""))
     return _chain([(n.contains(d), d) for d in STORED_DAY_ORDER], F.lit("saturday"))
 
 
+@reusable
 def audit_day(name: Column | str) -> Column:
     """Audit race day (upper case): THURSDAY..SUNDAY in that precedence; default NONE."""
     n = F.coalesce(F.lower(_col(name)), F.lit(""))
@@ -84,6 +88,7 @@ def _doubles_cases(n: Column, b: str, guard: Column) -> list[tuple[Column, str]]
             for p in (f"{b} doubles women", f"{b} doubles men", f"{b} doubles mixed")]
 
 
+@reusable
 def division(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Demographic division of an athlete product, or null.
 
@@ -104,6 +109,7 @@ def division(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     return _chain(cases)
 
 
+@reusable
 def division_category(label: Column | str) -> Column:
     """corporate_relay, relay, double or single, read from a division label."""
     d = _col(label)
@@ -114,6 +120,7 @@ def division_category(label: Column | str) -> Column:
             .otherwise("single"))
 
 
+@reusable
 def capacity_group(name: Column | str, category: Column | str, rules: Rules = DEFAULT_RULES,
                    for_shops: bool = False) -> Column:
     """Sales capacity group of a product name; adaptive athletes join the open group.
@@ -149,6 +156,7 @@ def capacity_group(name: Column | str, category: Column | str, rules: Rules = DE
     return expr
 
 
+@reusable
 def team_role(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """MEMBER when the name carries a teammate marker (case-sensitive), else MAIN."""
     n = _col(name)

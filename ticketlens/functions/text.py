@@ -11,27 +11,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketlens.rules import DEFAULT_RULES, Rules
+from ticketlens.functions.reuse import reusable
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reusable
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+@reusable
 def is_blank(c: Column | str) -> Column:
     """True when null or only whitespace."""
     return F.coalesce(strip(c) == F.lit(""), F.lit(True))
 
 
+@reusable
 def first_word(c: Column | str) -> Column:
     """Lower-cased first whitespace-separated word; '' when there is none."""
     return F.lower(F.regexp_extract(_col(c), r"(?U)^\s*(\S+)", 1))
 
 
+@reusable
 def standard_gender(c: Column | str) -> Column:
     """male/men -> Male; female/woman/women -> Female; otherwise null."""
     w = first_word(c)
@@ -39,17 +44,20 @@ def standard_gender(c: Column | str) -> Column:
             .when(w.isin("female", "woman", "women"), F.lit("Female")))
 
 
+@reusable
 def yes_no(c: Column | str) -> Column:
     """First word yes -> true, no -> false, anything else null."""
     w = first_word(c)
     return F.when(w == "yes", F.lit(True)).when(w == "no", F.lit(False))
 
 
+@reusable
 def instant_micros(c: Column | str) -> Column:
     """ISO-8601 text with Z or an offset as microseconds since the epoch; null if unparseable."""
     return F.unix_micros(F.try_to_timestamp(_col(c)))
 
 
+@reusable
 def iso_utc(c: Column | str) -> Column:
     """ISO-8601 text with Z or an offset as a UTC wall-clock TIMESTAMP_NTZ; null if unparseable.
 
@@ -73,6 +81,7 @@ def age_at(birth: Column | str, as_of: Column) -> Column:
     return (F.year(as_of) - F.year(d) - F.when(before, 1).otherwise(0)).cast("int")
 
 
+@reusable
 def clean_free_text(c: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Keep ASCII letters, digits and single spaces; null for junk or length <= 1."""
     kept = F.regexp_replace(_col(c), r"(?U)[^A-Za-z0-9\s]", "")
@@ -81,6 +90,7 @@ def clean_free_text(c: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(~junk, collapsed)
 
 
+@reusable
 def category_slug(c: Column | str) -> Column:
     """Slashes and whitespace become hyphens, runs collapse, edge hyphens go."""
     s = F.regexp_replace(_col(c), r"(?U)[/\s]", "-")
@@ -88,6 +98,7 @@ def category_slug(c: Column | str) -> Column:
     return F.regexp_replace(s, "^-+|-+$", "")
 
 
+@reusable
 def first_addon(addons: Column | str) -> Column:
     """First add-on name that is non-blank after trimming, trimmed; null when none."""
     named = F.filter(_col(addons), lambda a: strip(a["name"]) != "")

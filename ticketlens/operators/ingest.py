@@ -17,6 +17,7 @@ from ticketlens.functions.text import (
 )
 from ticketlens.rules import DEFAULT_RULES, Rules
 from ticketlens.sources.settings import configured_events
+from ticketlens.functions.reuse import reusable
 
 LONG_MIN = -(2 ** 63)
 
@@ -27,19 +28,20 @@ TICKET_COLUMNS = (
 )
 
 
-def version_order(feed: DataFrame) -> Column:
-    """Ordering of versions: updatedAt as an instant (unparseable is oldest), then received_at.
+@reusable
+def version_order() -> Column:
+    """Ordering of feed versions: updatedAt as an instant (unparseable is oldest), then received_at.
 
     Page number and then the row's own fields only make the choice
     deterministic between different rows that agree on both times.
     """
     return F.struct(
-        F.coalesce(instant_micros(feed["updatedAt"]), F.lit(LONG_MIN)).alias("u"),
-        feed["received_at"].alias("r"),
-        feed["page_no"].alias("p"),
-        *[feed[c] for c in TIE_FIELDS],
-        F.coalesce(F.size(feed["addOns"]), F.lit(-1)).alias("n_addons"),
-        F.coalesce(F.size(feed["extraFields"]), F.lit(-1)).alias("n_form"),
+        F.coalesce(instant_micros("updatedAt"), F.lit(LONG_MIN)).alias("u"),
+        F.col("received_at").alias("r"),
+        F.col("page_no").alias("p"),
+        *[F.col(c) for c in TIE_FIELDS],
+        F.coalesce(F.size("addOns"), F.lit(-1)).alias("n_addons"),
+        F.coalesce(F.size("extraFields"), F.lit(-1)).alias("n_form"),
     )
 
 
@@ -57,7 +59,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     cols = feed.columns
     raw_key = F.when(F.col("_id").isNull(), F.to_json(F.struct(*cols)))
     picked = (feed.groupBy("region_schema", "_id", raw_key.alias("_raw"))
-              .agg(F.max_by(F.struct(*cols), version_order(feed)).alias("v")))
+              .agg(F.max_by(F.struct(*cols), version_order()).alias("v")))
     return picked.select("v.*")
 
 
@@ -80,6 +82,7 @@ def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAU
     return with_admission(latest_versions(feed), settings, rules).where(F.col("reason").isNull()).drop("reason")
 
 
+@reusable
 def ticket_columns(rules: Rules = DEFAULT_RULES) -> list[Column]:
     """Columns of the clean ticket row, read from an admitted raw version."""
     category = ticket_category("ticketName", rules)
@@ -137,6 +140,7 @@ def _form(key: str) -> Column:
     return F.try_element_at(F.col("extraFields"), F.lit(key))
 
 
+@reusable
 def gym_affiliation_columns(rules: Rules = DEFAULT_RULES) -> tuple[Column, Column, Column]:
     """(status, gym, location) read from the membership answer of the form."""
     answer = F.lower(_form(rules.gym_answer_key))
@@ -158,6 +162,7 @@ def gym_affiliation(admitted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
                            gym.alias("gym"), loc.alias("location"))
 
 
+@reusable
 def profile_columns(as_of: str = "2024-05-01", rules: Rules = DEFAULT_RULES) -> list[Column]:
     """Standardised registration answers, read from an admitted raw version."""
     _, gym, loc = gym_affiliation_columns(rules)

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.classify import division, division_category, team_role
+from ticketlens.functions.reuse import reusable
 from ticketlens.functions.text import is_blank
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 
-
 def athlete_types(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Athlete ticket types with division, division category, day and team role.
 
@@ -132,8 +132,10 @@ def band_table(spark, rules: Rules = DEFAULT_RULES) -> DataFrame:
 DIVISION_CATEGORIES = ("single", "double", "relay", "corporate_relay")
 
 
-def age_band(category: Column, age: Column, rules: Rules = DEFAULT_RULES) -> Column:
+@reusable
+def age_band(category: str, age: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Band label of a complete entry; the first band is open below and the last above."""
+    category, age = F.col(category), F.col(age)
     expr = None
     for cat in DIVISION_CATEGORIES:
         bands = rules.bands(cat)
@@ -143,6 +145,35 @@ def age_band(category: Column, age: Column, rules: Rules = DEFAULT_RULES) -> Col
     return expr
 
 
+def band_labels(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Distinct band labels of all division categories, in first-seen order."""
+    labels: list[str] = []
+    for cat in DIVISION_CATEGORIES:
+        for label, _, _ in rules.bands(cat):
+            if label not in labels:
+                labels.append(label)
+    return labels
+
+
+@reusable
+def band_cells(rules: Rules = DEFAULT_RULES) -> Column:
+    """Per row of band sums (b0.., inc_n, tot_n): the (age_range, count) cells of its category's bands."""
+    labels = band_labels(rules)
+
+    def cells(cat: str) -> Column:
+        items = [F.struct(F.lit(lab).alias("age_range"), F.col(f"b{labels.index(lab)}").alias("count"))
+                 for lab, _, _ in rules.bands(cat)]
+        items += [F.struct(F.lit("Incomplete").alias("age_range"), F.col("inc_n").alias("count")),
+                  F.struct(F.lit("Total").alias("age_range"), F.col("tot_n").alias("count"))]
+        return F.array(*items)
+
+    per_cat = None
+    for cat in DIVISION_CATEGORIES:
+        c = F.col("ticket_category") == cat
+        per_cat = F.when(c, cells(cat)) if per_cat is None else per_cat.when(c, cells(cat))
+    return per_cat
+
+
 def age_group_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """People per age band per division and day, with Incomplete, Total and order counts.
 
@@ -151,13 +182,9 @@ def age_group_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     unpacked into rows, so empty bands show 0 and bands plus Incomplete equal
     Total by construction.
     """
-    labels: list[str] = []
-    for cat in DIVISION_CATEGORIES:
-        for label, _, _ in rules.bands(cat):
-            if label not in labels:
-                labels.append(label)
+    labels = band_labels(rules)
     inc = F.col("is_incomplete")
-    band = F.when(~inc, age_band(F.col("division_category"), F.col("age"), rules))
+    band = F.when(~inc, age_band("division_category", "age", rules))
     has_order = ~is_blank("transaction_id")
     e = entries.select("region_schema", "division", "day", "division_category", "transaction_id", "size",
                        inc.alias("inc"), band.alias("band"), has_order.alias("has_order"))
@@ -169,19 +196,7 @@ def age_group_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         F.count_distinct(F.when(~F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("complete_orders"),
         F.count_distinct(F.when(F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("incomplete_orders"),
         *sums)
-
-    def cells(cat: str) -> Column:
-        items = [F.struct(F.lit(lab).alias("age_range"), F.col(f"b{labels.index(lab)}").alias("count"))
-                 for lab, _, _ in rules.bands(cat)]
-        items += [F.struct(F.lit("Incomplete").alias("age_range"), F.col("inc_n").alias("count")),
-                  F.struct(F.lit("Total").alias("age_range"), F.col("tot_n").alias("count"))]
-        return F.array(*items)
-
-    per_cat = None
-    for cat in DIVISION_CATEGORIES:
-        c = F.col("ticket_category") == cat
-        per_cat = F.when(c, cells(cat)) if per_cat is None else per_cat.when(c, cells(cat))
-    return agg.select("region_schema", "division", "day", F.explode(per_cat).alias("c"), "ticket_category",
+    return agg.select("region_schema", "division", "day", F.explode(band_cells(rules)).alias("c"), "ticket_category",
                       "complete_orders", "incomplete_orders").select(
         "region_schema", "division", "day", "c.age_range", "c.count", "ticket_category",
         "complete_orders", "incomplete_orders")
