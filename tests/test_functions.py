@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,18 @@ def test_rule_columns_are_built_once_and_stay_correct(spark):
     names = ["RACE MEN | SATURDAY", "Spectator Pass", "RACE Doubles Mixed", "Photo transfer", None]
     assert one(spark, a, names) == one(spark, classify.ticket_category(F.col("v")), names) == \
         ["single", "spectator", "double", "extra", "single"]
+
+
+def test_keys_and_display_labels(spark):
+    from ticketlens.functions import labels
+    df = spark.createDataFrame([("e1", "t1", None, "Total_athletes"), ("e2", "t2", "s9", "RACE MEN with Adaptive"),
+                                ("e3", "t3", "", "all__singles")], "e string, t string, s string, g string")
+    rows = df.select(labels.surrogate_key("e", "t", "s"), labels.hashed_key("e", "t"),
+                     labels.group_title("g")).collect()
+    assert [r[0] for r in rows] == ["e1_t1", "e2_t2_s9", "e3_t3_"]
+    assert rows[0][1] == hashlib.md5(b"e1_t1").hexdigest()
+    assert [r[2] for r in rows] == ["Total Athletes", "Race men with adaptive", "All  Singles"]
+    ts = spark.createDataFrame([(dt.datetime(2024, 2, 17, 13, 5, 9),)], "ts timestamp_ntz")
+    got = ts.select(labels.report_time("ts"), labels.report_time("ts", labels.LAST_UPDATED_FORMAT),
+                    labels.event_date(F.to_date(F.lit("2024-05-04")))).first()
+    assert tuple(got) == ("2024-02-17 21:05:09", "17 February 2024 09:05PM", "05/04/2024")

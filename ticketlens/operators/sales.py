@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.classify import capacity_group, event_day, ticket_category
+from ticketlens.functions.labels import hashed_key
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 KEY = ["region_schema", "event_id", "ticket_type_id"]
@@ -175,7 +176,7 @@ def addon_summary(tickets: DataFrame) -> DataFrame:
             .groupBy("region_schema", "event_id", F.col("addons").alias("addon_name"))
             .agg(F.count(F.lit(1)).alias("total_count")))
     w = Window.partitionBy("region_schema").orderBy(F.desc("total_count"), F.asc("addon_name"), F.asc("event_id"))
-    return rows.select("region_schema", F.md5(F.concat_ws("_", "event_id", "addon_name")).alias("id"),
+    return rows.select("region_schema", hashed_key("event_id", "addon_name").alias("id"),
                        "event_id", "addon_name", "total_count", F.row_number().over(w).alias("rank"))
 
 
