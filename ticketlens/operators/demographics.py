@@ -49,7 +49,7 @@ def nationality_top_k(enriched: DataFrame, summary: DataFrame, countries: DataFr
     tail_rows = (foreign.where(F.col("r") > k).select("region_schema", "audience", "count")
                  .unionByName(per.where(~is_local & F.col("country").isNull())
                               .select("region_schema", "audience", "count")))
-    pairs = a.select("region_schema", "audience").distinct()
+    pairs = per.select("region_schema", "audience").distinct()  # pairs with tickets, from the country counts
     tail = (pairs.join(tail_rows.groupBy("region_schema", "audience").agg(F.sum("count").alias("n")),
                        ["region_schema", "audience"], "left")
             .select("region_schema", "audience", F.lit(k + 1).alias("rank"), F.lit("Other Countries").alias("country"),
