@@ -1,7 +1,7 @@
 import json
 
-from ticketlens.sources.paged import PageRequest, read_coupon_pages, read_ticket_pages
-from ticketlens.sources.tables import COUPON_FEED, TICKET_FEED
+from ticketlens.sources.paged import PageRequest, read_coupon_pages, read_event_pages, read_ticket_pages
+from ticketlens.sources.tables import COUPON_FEED, EVENT_FEED, TICKET_FEED
 
 # Made-up ticket records for the test: seven in one tenant, one in another, one with a malformed form.
 TICKETS = {
@@ -11,11 +11,13 @@ TICKETS = {
     "sg": [json.dumps({"_id": "s1", "status": "DETAILSREQUIRED", "extraFields": "not a map"})],
 }
 COUPONS = {"hk": [json.dumps({"_id": "c1", "code": "ABC", "active": True, "used": 2})]}
+EVENTS = {"hk": [json.dumps({"_id": "e1", "name": "Race Day", "tickets": [{"_id": "tt1", "name": "RACE MEN"}]}),
+                json.dumps({"_id": "e2", "name": "Other"})]}
 REQUESTS = []
 
 
 def fake_transport(req: PageRequest):
-    rows = (TICKETS if req.resource == "tickets" else COUPONS).get(req.tenant, [])
+    rows = {"tickets": TICKETS, "coupons": COUPONS, "events": EVENTS}[req.resource].get(req.tenant, [])
     return len(rows), rows[req.offset:req.offset + req.limit]
 
 
@@ -37,3 +39,10 @@ def test_coupon_pages(spark):
     df = read_coupon_pages(spark, fake_transport, ["hk", "sg"], page_size=2)
     assert df.schema == COUPON_FEED
     assert [(r["_id"], r["code"], r["used"], r["region_schema"]) for r in df.collect()] == [("c1", "ABC", 2, "hk")]
+
+
+def test_event_pages(spark):
+    df = read_event_pages(spark, fake_transport, ["hk"])
+    assert df.schema == EVENT_FEED
+    got = sorted((r["_id"], r["region_schema"], [t["_id"] for t in r["tickets"] or []]) for r in df.collect())
+    assert got == [("e1", "hk", ["tt1"]), ("e2", "hk", [])]

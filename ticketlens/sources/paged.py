@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from ticketlens.sources.tables import COUPON_FEED, TICKET_FEED
+from ticketlens.sources.tables import COUPON_FEED, EVENT_FEED, TICKET_FEED
 
 # Ticket statuses the ticket listing asks for.
 LISTED_STATUSES = ("VALID", "DETAILSREQUIRED")
@@ -32,7 +32,7 @@ LISTED_STATUSES = ("VALID", "DETAILSREQUIRED")
 
 @dataclass(frozen=True)
 class PageRequest:
-    resource: str  # "tickets" or "coupons"
+    resource: str  # "tickets", "coupons" or "events"
     tenant: str
     offset: int
     limit: int
@@ -80,7 +80,7 @@ class _PageReader(DataSourceReader):
 def register_page_source(spark: SparkSession, transport: Transport, name: str = "ticketing_pages") -> str:
     """Register a data source ``name`` that reads pages through ``transport``; returns the name.
 
-    Options: ``resource`` (tickets or coupons), ``tenants`` (comma-separated),
+    Options: ``resource`` (tickets, coupons or events), ``tenants`` (comma-separated),
     ``page_size`` (default 1000) and ``statuses`` (comma-separated, tickets
     default to VALID and DETAILSREQUIRED).
     """
@@ -114,19 +114,32 @@ def _records(pages: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[F.col(n) if n in FETCH_COLUMNS else F.col(f"r.{n}") for n in schema.fieldNames()])
 
 
+def read_pages(spark: SparkSession, transport: Transport, resource: str, schema: T.StructType,
+               tenants: list[str], page_size: int = 1000) -> DataFrame:
+    """Records of ``resource`` for ``tenants``, read page by page and parsed into ``schema``.
+
+    ``schema`` may hold region_schema, received_at and page_no; they are
+    filled from the fetch, every other field from the record.
+    """
+    name = register_page_source(spark, transport)
+    pages = (spark.read.format(name).option("resource", resource).option("tenants", ",".join(tenants))
+             .option("page_size", str(page_size)).load())
+    return _records(pages, schema)
+
+
 def read_ticket_pages(spark: SparkSession, transport: Transport, tenants: list[str],
                       page_size: int = 1000) -> DataFrame:
     """The ticket feed of ``tenants`` read page by page, in the ticket feed's schema."""
-    name = register_page_source(spark, transport)
-    pages = (spark.read.format(name).option("resource", "tickets").option("tenants", ",".join(tenants))
-             .option("page_size", str(page_size)).load())
-    return _records(pages, TICKET_FEED)
+    return read_pages(spark, transport, "tickets", TICKET_FEED, tenants, page_size)
 
 
 def read_coupon_pages(spark: SparkSession, transport: Transport, tenants: list[str],
                       page_size: int = 1000) -> DataFrame:
     """Coupons of ``tenants`` as the listing returns them, page by page, in the coupon feed's schema."""
-    name = register_page_source(spark, transport)
-    pages = (spark.read.format(name).option("resource", "coupons").option("tenants", ",".join(tenants))
-             .option("page_size", str(page_size)).load())
-    return _records(pages, COUPON_FEED).select(*COUPON_FEED.fieldNames())
+    return read_pages(spark, transport, "coupons", COUPON_FEED, tenants, page_size)
+
+
+def read_event_pages(spark: SparkSession, transport: Transport, tenants: list[str],
+                     page_size: int = 1000) -> DataFrame:
+    """Events of ``tenants`` in the event feed's schema; ``events.event_load`` keeps the configured one."""
+    return read_pages(spark, transport, "events", EVENT_FEED, tenants, page_size)
