@@ -100,3 +100,11 @@ def test_keys_and_display_labels(spark):
     got = ts.select(labels.report_time("ts"), labels.report_time("ts", labels.LAST_UPDATED_FORMAT),
                     labels.event_date(F.to_date(F.lit("2024-05-04")))).first()
     assert tuple(got) == ("2024-02-17 21:05:09", "17 February 2024 09:05PM", "05/04/2024")
+
+
+def test_rule_columns_with_unhashable_rules_are_built_each_time(spark):
+    from dataclasses import replace
+
+    from ticketlens.rules import DEFAULT_RULES
+    rules = replace(DEFAULT_RULES, extra_words=["friend", "transfer"])
+    assert one(spark, classify.ticket_category("v", rules), ["Friend Pass", "Sportograf photos"]) == ["extra", "single"]

@@ -36,6 +36,10 @@ def reusable(fn):
             return fn(*args, **kwargs)
         sc = SparkContext._active_spark_context
         key = (id(sc._jvm) if sc is not None else None, args, tuple(sorted(kwargs.items())))
+        try:
+            hash(key)
+        except TypeError:  # e.g. rules holding a list
+            return fn(*args, **kwargs)
         if key not in cache:
             cache[key] = fn(*args, **kwargs)
         out = cache[key]
