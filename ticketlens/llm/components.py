@@ -1,0 +1,39 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketlens.llm.tables import written
+
+
+def _to_least(edges: DataFrame, keep: str) -> DataFrame:
+    """Link the neighbours of each vertex ``a`` that fulfil ``keep`` to the least of its neighbourhood."""
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return edges.join(least, "a").where(keep).select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+        least.where("m < a").select("a", F.col("m").alias("b"))).where("a <> b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Return ``id`` and ``component``, the smallest id reachable, for every id that has a link.
+
+    ``links`` has integer columns ``a`` and ``b``; order, repeats and loops
+    don't matter, and rows with a null are left out.  Each round links the
+    neighbours of a vertex to the least one among them, first the larger and
+    then the smaller neighbours, until every component is a star.  The number
+    of rounds grows with the logarithm of the longest path.  A vertex with many
+    neighbours is aggregated before the shuffle, and its join can be split.
+    """
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = written(ordered, "links"), None
+    while True:
+        count, total = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if (count, total) == before or not count:
+            break
+        before = count, total
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = written(_to_least(both, "b > a"), "links")
+        edges = written(_to_least(large, "b <> m"), "links")
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
