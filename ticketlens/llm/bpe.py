@@ -212,11 +212,11 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", decoded: s
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    added = ["tokens", "n_tokens"] + [decoded] * bool(decoded)
+    added = ["tokens", "n_tokens", *([decoded] if decoded else [])]
     rest = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c not in added or c == text])
     schema = T.StructType([f for f in rest.schema if f.name not in added] + [
         T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
-        + [T.StructField(decoded, T.StringType())] * bool(decoded))
+        + ([T.StructField(decoded, T.StringType())] if decoded else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ticketlens.llm.secret_scan import _vocabulary
 
 #: Characters after which a leaf ends at the next boundary.
-LEAF_CHARS = 2000
+LEAF_CHARS = 250
 
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 
