@@ -12,11 +12,11 @@ def test_nationality_top_k_tail(spark):
         [("hk", "ev1", "t", f"C{i:02d}", "X") for i in range(12)] + [("hk", "ev1", "t", None, "X")] * 5
         + [("hk", "ev1", "t", "HK", "HK")] * 3,
         "region_schema string, event_id string, ticket_type_id string, country string, nationality string")
-    summary = spark.createDataFrame([("hk", "ev1", "t", "single")],
+    catalog = spark.createDataFrame([("hk", "ev1", "t", "RACE MEN | Saturday")],
                                     "region_schema string, event_id string, ticket_type_id string, "
-                                    "ticket_category string")
+                                    "ticket_name string")
     countries = spark.createDataFrame([("HK", "Hong Kong")], "code string, country string")
-    got = demographics.nationality_top_k(enriched, summary, countries, tenant_flags(settings(spark)))
+    got = demographics.nationality_top_k(enriched, catalog, countries, tenant_flags(settings(spark)))
     rows = sorted((r["rank"], r["country"], r["count"]) for r in got.collect())
     assert rows[0] == (0, "Hong Kong", 3)
     assert [r[1] for r in rows[1:11]] == [f"C{i:02d}" for i in range(10)]

@@ -51,6 +51,9 @@ def yes_no(c: Column | str) -> Column:
     return F.when(w == "yes", F.lit(True)).when(w == "no", F.lit(False))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 @reusable
 def instant_micros(c: Column | str) -> Column:
     """ISO-8601 text with Z or an offset as microseconds since the epoch; null if unparseable."""
@@ -61,11 +64,14 @@ def instant_micros(c: Column | str) -> Column:
 def iso_utc(c: Column | str) -> Column:
     """ISO-8601 text with Z or an offset as a UTC wall-clock TIMESTAMP_NTZ; null if unparseable.
 
-    Independent of the session time zone: the instant is shifted from the
-    session zone to UTC after the local-time cast.
+    Independent of the session time zone, whose repeated or missing hours a
+    cast through local time would shift: the instant is counted from 1970.
     """
-    ts = F.try_to_timestamp(_col(c))
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    micros = instant_micros(c)
+    seconds = F.pmod(micros, F.lit(_DAY_MICROS)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(20,0)")
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
+        days, F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
 def age_at(birth: Column | str, as_of: Column) -> Column:

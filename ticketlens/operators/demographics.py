@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import is_blank
+from ticketlens.operators.events import with_type
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 
-def audience_tickets(enriched: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def audience_tickets(enriched: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tickets labelled 'athletes' or 'spectators' by their type's category; others drop out."""
     aud = (F.when(F.col("ticket_category").isin(*rules.athlete_categories), F.lit("athletes"))
            .when(F.col("ticket_category") == "spectator", F.lit("spectators")))
-    types = summary.select("region_schema", "event_id", "ticket_type_id", aud.alias("audience")) \
-        .where(F.col("audience").isNotNull())
-    return enriched.join(types, ["region_schema", "event_id", "ticket_type_id"], "inner")
+    return with_type(enriched.drop("ticket_name"), catalog, rules).withColumn("audience", aud).where(F.col("audience").isNotNull())
 
 
 def _locality(flags: DataFrame, rules: Rules) -> DataFrame:
@@ -28,10 +27,10 @@ def country_names_ci(countries: DataFrame) -> DataFrame:
             .agg(F.min_by("country", "code").alias("_cname")))
 
 
-def nationality_top_k(enriched: DataFrame, summary: DataFrame, countries: DataFrame, flags: DataFrame,
+def nationality_top_k(enriched: DataFrame, catalog: DataFrame, countries: DataFrame, flags: DataFrame,
                       k: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Local country (rank 0), top-k foreign countries (1..k) and Other Countries (k+1) per audience."""
-    a = (audience_tickets(enriched, summary, rules).where(~is_blank("nationality"))
+    a = (audience_tickets(enriched, catalog, rules).where(~is_blank("nationality"))
          .join(_locality(flags, rules), "region_schema", "left")
          .withColumn("locality", F.coalesce("locality", F.lit(rules.default_locality))))
     per = (a.groupBy("region_schema", "audience", "country", "locality").agg(F.count(F.lit(1)).alias("count")))
@@ -57,10 +56,10 @@ def nationality_top_k(enriched: DataFrame, summary: DataFrame, countries: DataFr
     return local.unionByName(top).unionByName(tail)
 
 
-def locality_share(enriched: DataFrame, summary: DataFrame, flags: DataFrame,
+def locality_share(enriched: DataFrame, catalog: DataFrame, flags: DataFrame,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Local and international totals with whole-number percentages (half to even)."""
-    a = (audience_tickets(enriched, summary, rules).where(~is_blank("nationality"))
+    a = (audience_tickets(enriched, catalog, rules).where(~is_blank("nationality"))
          .join(_locality(flags, rules), "region_schema", "left")
          .withColumn("locality", F.coalesce("locality", F.lit(rules.default_locality))))
     local = F.coalesce(F.col("country") == F.col("locality"), F.lit(False))
@@ -91,12 +90,13 @@ def gym_details(enriched: DataFrame, countries: DataFrame) -> DataFrame:
     rows = (enriched.where(F.col("is_gym_affiliate").isNotNull())
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("count")))
     c = countries.select(F.col("code").alias("_code"), F.col("country").alias("_cname"))
-    j = rows.join(c, rows["country"] == c["_code"], "left")
+    place = F.coalesce("gym_affiliate_location", rows["country"])
+    j = rows.join(c, place == c["_code"], "left")
     return j.select(
         *keys,
         F.col("is_gym_affiliate").alias("membership_type"),
         F.coalesce("gym_affiliate", F.lit("Not Specified")).alias("gym"),
-        F.coalesce("gym_affiliate_location", "_cname", "country", F.lit("Not Specified")).alias("location"),
+        F.coalesce("_cname", place, F.lit("Not Specified")).alias("location"),
         "count")
 
 

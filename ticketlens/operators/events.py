@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.classify import event_day, ticket_category
@@ -95,3 +97,20 @@ def shop_allocation_load(event_feed: DataFrame, settings: DataFrame, rules: Rule
             .select("region_schema", "event_id", "shop_id", "ticket_type_id", "volume",
                     F.lit(rules.partner_shop_category).alias("ticket_shop_category"),
                     F.lit(True).alias("active")))
+
+
+def with_type(tickets: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES,
+              **derived: Callable[[Column], Column]) -> DataFrame:
+    """Tickets with the catalogue's name, category and day of their type, and columns ``derived`` from that name.
+
+    The catalogue is small whatever the number of tickets, and names are
+    classified there once.  A type that it lacks, null included, has the empty
+    name, as in the ticket summary.
+    """
+    keys = ["region_schema", "event_id", "ticket_type_id"]
+    derived = {"ticket_category": lambda c: ticket_category(c, rules), "ticket_event_day": event_day, **derived}
+    name = F.coalesce("ticket_name", F.lit(""))
+    known = catalog.select(*keys, name.alias("ticket_name"), *[f(name).alias(c) for c, f in derived.items()])
+    absent = F.col("ticket_name").isNull()
+    filled = {c: F.when(absent, f(F.lit(""))).otherwise(F.col(c)) for c, f in derived.items()}
+    return tickets.join(known, keys, "left").withColumns({**filled, "ticket_name": name})

@@ -29,19 +29,24 @@ TICKET_COLUMNS = (
 
 
 @reusable
-def version_order() -> Column:
+def version_order(form: bool = True) -> Column:
     """Ordering of feed versions: updatedAt as an instant (unparseable is oldest), then received_at.
 
     Page number and then the row's own fields only make the choice
-    deterministic between different rows that agree on both times.
+    deterministic between different rows that agree on both times.  Everything
+    that a clean ticket shows comes before the form, so reports that need no
+    form get the same tickets without reading it.
     """
+    answers = [F.coalesce(F.size("extraFields"), F.lit(-1)).alias("n_form"),
+               F.xxhash64(F.array_sort(F.map_entries("extraFields"))).alias("form")]
     return F.struct(
         F.coalesce(instant_micros("updatedAt"), F.lit(LONG_MIN)).alias("u"),
         F.col("received_at").alias("r"),
         F.col("page_no").alias("p"),
         *[F.col(c) for c in TIE_FIELDS],
         F.coalesce(F.size("addOns"), F.lit(-1)).alias("n_addons"),
-        F.coalesce(F.size("extraFields"), F.lit(-1)).alias("n_form"),
+        F.xxhash64("addOns", "personalized", "expired").alias("rest"),
+        *answers * form,
     )
 
 
@@ -50,16 +55,16 @@ TIE_FIELDS = ("status", "ticketName", "eventId", "transactionId", "ticketTypeId"
               "createdAt", "customerId", "country", "city", "currency")
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
+def latest_versions(feed: DataFrame, form: bool = True) -> DataFrame:
     """One row per (region_schema, _id): the newest version; exact repeats count once.
 
     Rows without an id cannot be told apart, so each distinct raw row stands
-    for itself.
+    for itself.  Without ``form`` the registration form is neither read nor returned.
     """
-    cols = feed.columns
+    cols = [c for c in feed.columns if form or c != "extraFields"]
     raw_key = F.when(F.col("_id").isNull(), F.to_json(F.struct(*cols)))
     picked = (feed.groupBy("region_schema", "_id", raw_key.alias("_raw"))
-              .agg(F.max_by(F.struct(*cols), version_order()).alias("v")))
+              .agg(F.max_by(F.struct(*cols), version_order(form)).alias("v")))
     return picked.select("v.*")
 
 
@@ -77,9 +82,10 @@ def with_admission(latest: DataFrame, settings: DataFrame, rules: Rules = DEFAUL
     return j.withColumn("reason", reason).drop("configured_event_id")
 
 
-def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raw columns of the chosen version of every admitted ticket."""
-    return with_admission(latest_versions(feed), settings, rules).where(F.col("reason").isNull()).drop("reason")
+def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES,
+                      form: bool = True) -> DataFrame:
+    """Raw columns of the chosen version of every admitted ticket; rows without an id are never admitted."""
+    return with_admission(latest_versions(feed.where(F.col("_id").isNotNull()), form), settings, rules).where(F.col("reason").isNull()).drop("reason")
 
 
 @reusable
@@ -125,7 +131,7 @@ def enriched_tickets(admitted: DataFrame, as_of: str = "2024-05-01", rules: Rule
 
 def ticket_load(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean current ticket per admitted (region_schema, id)."""
-    return ticket_table(admitted_versions(feed, settings, rules), rules)
+    return ticket_table(admitted_versions(feed, settings, rules, form=False), rules)
 
 
 def ticket_rejects(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

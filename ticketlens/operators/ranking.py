@@ -6,6 +6,10 @@ the rows are range-partitioned on (group, order) keys instead, so a large
 group spreads over many tasks.  Each task numbers its rows locally, a small
 table of per-task counts gives each (task, group) its offset, and one join
 turns local numbers into group-wide ones.
+
+Spark draws the range limits from a sample, anew each time the rows are
+evaluated.  The dealt rows are therefore written once, and both the counts and
+the join read what was written.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.sources.store import written
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -33,6 +39,7 @@ def rank_within(df: DataFrame, partition_cols: list[str], order_cols: list[Colum
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .select(*cols, F.spark_partition_id().alias("_pid"), mid.alias("_mid"))
               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
+    tagged = written(tagged, "ranked")
     counts = (tagged.groupBy("_pid", *partition_cols)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")))
     w = Window.partitionBy(*partition_cols).orderBy("_pid") if partition_cols else Window.orderBy("_pid")

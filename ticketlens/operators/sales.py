@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.classify import capacity_group, event_day, ticket_category
 from ticketlens.functions.labels import hashed_key
+from ticketlens.operators.events import with_type
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 KEY = ["region_schema", "event_id", "ticket_type_id"]
@@ -184,10 +185,9 @@ def athlete_types(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return summary.where(F.col("ticket_category").isin(*rules.athlete_categories))
 
 
-def status_counts(tickets: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def status_counts(tickets: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Athlete tickets per status."""
-    types = athlete_types(summary, rules).select(*KEY)
-    return (tickets.join(types, KEY, "left_semi")
+    return (athlete_types(with_type(tickets.drop("ticket_name"), catalog, rules), rules)
             .groupBy("region_schema", "status").agg(F.count(F.lit(1)).alias("count")))
 
 

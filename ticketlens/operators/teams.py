@@ -16,26 +16,18 @@ from pyspark.sql import functions as F
 from ticketlens.functions.classify import division, division_category, team_role
 from ticketlens.functions.reuse import reusable
 from ticketlens.functions.text import is_blank
+from ticketlens.operators.events import with_type
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 
-def athlete_types(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Athlete ticket types with division, division category, day and team role.
-
-    Classified once per type (a catalogue-sized table), not once per ticket.
-    """
-    types = summary.where(F.col("ticket_category").isin(*rules.athlete_categories)).select(
-        "region_schema", "event_id", "ticket_type_id", "ticket_name", "ticket_category",
-        division("ticket_name", rules).alias("division"),
-        F.upper("ticket_event_day").alias("day"),
-        team_role("ticket_name", rules).alias("role"))
-    return types.withColumn("division_category", division_category(F.col("division")))
-
-
-def athlete_rows(enriched: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Athlete tickets with summary name and category, division, day, role and answers."""
-    types = athlete_types(summary, rules)
-    return enriched.drop("ticket_name").join(types, ["region_schema", "event_id", "ticket_type_id"], "inner")
+def athlete_rows(enriched: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Athlete tickets with catalogue name and category, division, day, role and answers."""
+    rows = with_type(enriched.drop("ticket_name"), catalog, rules,
+                     division=lambda name: division(name, rules),
+                     division_category=lambda name: division_category(division(name, rules)),
+                     role=lambda name: team_role(name, rules))
+    return (rows.where(F.col("ticket_category").isin(*rules.athlete_categories))
+            .withColumn("day", F.upper("ticket_event_day")).drop("ticket_event_day"))
 
 
 def athlete_divisions(athletes: DataFrame) -> DataFrame:

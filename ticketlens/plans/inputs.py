@@ -53,7 +53,7 @@ class Inputs:
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return ingest.ticket_table(self.admitted, self.rules)
+        return ingest.ticket_load(self.feed, self.settings, self.rules)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -93,7 +93,7 @@ class Inputs:
 
     @cached_property
     def athletes(self) -> DataFrame:
-        return teams.athlete_rows(self.enriched, self.summary, self.rules)
+        return teams.athlete_rows(self.enriched, self.catalog, self.rules)
 
     @cached_property
     def entries(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    audits, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
+    audits, contacts, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
 )
 from ticketlens.plans.inputs import Inputs
 from ticketlens.sources import settings as settings_mod
@@ -50,6 +50,11 @@ def gym_affiliation(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.gym_affiliation(i.admitted, i.rules)
 
 
+def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets grouped by shared buyers, e-mail addresses and phone numbers."""
+    return contacts.contact_groups(_in(spark, folder).admitted)
+
+
 # events, shops and dimensions
 def event_load(spark: SparkSession, folder: str) -> DataFrame:
     return _in(spark, folder).events
@@ -135,7 +140,7 @@ def addon_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     i = _in(spark, folder)
-    return sales.status_counts(i.tickets, i.summary, i.rules)
+    return sales.status_counts(i.tickets, i.catalog, i.rules)
 
 
 def category_distribution(spark: SparkSession, folder: str, event_id: str | None = None) -> DataFrame:
@@ -196,7 +201,7 @@ def _enriched(i: Inputs) -> DataFrame:
 
 
 def _athletes(i: Inputs) -> DataFrame:
-    return teams.athlete_rows(_enriched(i), i.summary, i.rules)
+    return teams.athlete_rows(_enriched(i), i.catalog, i.rules)
 
 
 def athlete_divisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,12 +276,12 @@ def underage_athletes(spark: SparkSession, folder: str) -> DataFrame:
 # demographics
 def nationality_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     i = _in(spark, folder)
-    return demographics.nationality_top_k(_enriched(i), i.summary, i.countries, i.flags, k, i.rules)
+    return demographics.nationality_top_k(_enriched(i), i.catalog, i.countries, i.flags, k, i.rules)
 
 
 def locality_share(spark: SparkSession, folder: str) -> DataFrame:
     i = _in(spark, folder)
-    return demographics.locality_share(_enriched(i), i.summary, i.flags, i.rules)
+    return demographics.locality_share(_enriched(i), i.catalog, i.flags, i.rules)
 
 
 def residence_distribution(spark: SparkSession, folder: str) -> DataFrame:

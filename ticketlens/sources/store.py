@@ -55,6 +55,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result to the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,12 +81,15 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears only when it is whole."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    part = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    fs.rename(part, p)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -134,10 +144,12 @@ def keyed_upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
 class VersionedTable:
     """A partitioned table whose partitions are replaced by new versions, never edited in place.
 
-    Each write creates a version folder holding only the partitions it
-    replaces, plus ``_partitions.json`` naming them (written last, so a
-    version without it is ignored).  Readers take every partition from its
-    newest version; a replaced partition with no rows reads as empty.
+    Each write makes a version folder of its own with only the partitions it
+    replaces.  ``_partitions.json`` is put there last and says for every
+    partition of the table which version holds it, so readers need the newest
+    one alone.  A write that died has no such file: it is ignored, and the next
+    attempt takes another folder.  A replaced partition with no rows reads as
+    empty.  Superseded versions stay until the owner of the folder removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_cols: list[str]):
@@ -153,11 +165,11 @@ class VersionedTable:
         return bool(self._versions())
 
     def _latest(self) -> dict[tuple, str]:
-        latest: dict[tuple, str] = {}
-        for v in self._versions():
-            for part in json.loads(_read_text(self.spark, f"{self.root}/{v}/_partitions.json")):
-                latest[tuple(part)] = v
-        return latest
+        versions = self._versions()
+        if not versions:
+            return {}
+        return {tuple(part): v for part, v in
+                json.loads(_read_text(self.spark, f"{self.root}/{versions[-1]}/_partitions.json"))}
 
     def _path(self, version: str, part: tuple) -> str:
         return "/".join([f"{self.root}/{version}"] + [f"{c}={v}" for c, v in zip(self.partition_cols, part)])
@@ -169,12 +181,14 @@ class VersionedTable:
             partitions = [tuple(r) for r in df.select(*cols).distinct().collect()]
         partitions = sorted({tuple(str(x) for x in p) for p in partitions})
         versions = self._versions()
-        n = int(versions[-1][1:]) + 1 if versions else 1
-        vdir = f"{self.root}/v{n:08d}"
+        n = int(versions[-1][1:9]) + 1 if versions else 1
+        version = f"v{n:08d}-{uuid.uuid4().hex[:12]}"
+        vdir = f"{self.root}/{version}"
         key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
         wanted = ["\u0001".join(p) for p in partitions]
         df.where(key.isin(wanted)).write.mode("errorifexists").partitionBy(*cols).parquet(vdir)
-        _write_text(self.spark, f"{vdir}/_partitions.json", json.dumps([list(p) for p in partitions]))
+        held = self._latest() | {p: version for p in partitions}
+        _write_text(self.spark, f"{vdir}/_partitions.json", json.dumps([[list(p), v] for p, v in sorted(held.items())]))
         return vdir
 
     def read(self, partitions: list[tuple] | None = None) -> DataFrame | None:
@@ -213,7 +227,7 @@ class TenantTable(VersionedTable):
         current = self.read([(tenant,)])
         new = df.where(F.col(self.tenant_col) == tenant)
         if current is not None:
-            keep = current.where(~predicate)
+            keep = current.where(~F.coalesce(predicate, F.lit(False)))
             new = keep.unionByName(new.select(*keep.columns))
         # cut the lineage to the version being replaced before writing the next one
         checkpoint_root(self.spark)
