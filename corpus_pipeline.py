@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import bpe, decontamination, jaccard_join, language_id, secret_scan
 from ticketlens.llm.queries import tokenizer_file
-from ticketlens.llm.tables import with_keys, written
+from ticketlens.llm.tables import with_keys
+from ticketlens.sources.store import written
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

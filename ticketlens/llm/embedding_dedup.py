@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.components import connected_components
-from ticketlens.llm.tables import sorted_groups, written
+from ticketlens.llm.tables import sorted_groups
+from ticketlens.operators.components import connected_components
+from ticketlens.sources.store import written
 
 MIN_COSINE = 0.95
 #: Chance that a pair just at the least cosine shares no bucket.

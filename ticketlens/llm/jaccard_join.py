@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.components import connected_components
-from ticketlens.llm.tables import row_slices, text_bytes, with_keys, written
+from ticketlens.llm.tables import row_slices, text_bytes, with_keys
 from ticketlens.llm.words import mixed, shingles, split
+from ticketlens.operators.components import connected_components
+from ticketlens.sources.store import written
 
 WORDS = 5
 PERCENT = 75

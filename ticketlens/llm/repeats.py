@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import sorted_groups, text_bytes, with_keys, written
+from ticketlens.llm.tables import sorted_groups, text_bytes, with_keys
 from ticketlens.llm.words import mixed
+from ticketlens.sources.store import written
 
 LENGTH = 100
 GRAM = 32

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: written tables, size-checked filters and Arrow text access."""
+"""Helpers shared by the operators: size-checked filters and Arrow text access."""
 
 from __future__ import annotations
 
@@ -10,19 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.sources.store import scratch_dir
-
 #: Keys (8 bytes each) that may be broadcast; larger key sets are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a step's result to the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the rows of ``df`` whose key is among ``keys``.
 

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import written
+from ticketlens.sources.store import written
 
 CHUNK_BYTES = 1 << 20
 #: Smaller payloads are written again rather than referred to.
@@ -103,7 +103,7 @@ def _headers(stream) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (x.decode().partition(":") for x in lines)}
 
 
-def read_records(stream, with_data: bool = False) -> Iterator[tuple]:
+def read_records(stream, with_data: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     """Chunk rows of an unpacked archive; every record has one at least, numbered from 0."""
     while first := stream.readline():
         if not first.strip():
@@ -119,7 +119,7 @@ def read_records(stream, with_data: bool = False) -> Iterator[tuple]:
             continue
         sha1, number, left = hashlib.sha1(), 0, size
         while left or not number:
-            data = stream.read(min(left, CHUNK_BYTES))
+            data = stream.read(min(left, chunk_bytes))
             if left and not data:
                 raise EOFError(f"{about[0]} ends early")
             sha1.update(data)
@@ -128,7 +128,8 @@ def read_records(stream, with_data: bool = False) -> Iterator[tuple]:
             number += 1
 
 
-def read_archives(archives: DataFrame, folder: str, with_data: bool = False) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, with_data: bool = False,
+                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of archives: a row for each ``record_id`` and ``chunk_no``.
 
     ``n_bytes`` is the chunk's own size; ``payload_bytes`` and ``sha1`` cover the
@@ -148,7 +149,7 @@ def read_archives(archives: DataFrame, folder: str, with_data: bool = False) ->
             rows: list[tuple] = []
             with store.open_input_stream(path, compression=None, buffer_size=CHUNK_BYTES) as packed, \
                     gzip.GzipFile(fileobj=packed) as stream:
-                for row in read_records(stream, with_data):
+                for row in read_records(stream, with_data, chunk_bytes):
                     rows.append(row)
                     if len(rows) >= (16 if with_data else 5000):
                         yield batch(rows)
