@@ -13,7 +13,7 @@ are then compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -73,7 +73,7 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def text_sets(docs: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
-    """Per row: ``key``, set size ``n``, an id shared by equal sets, and the shingles of small sets.
+    """Per row: ``key``, set size ``n``, an id shared by equal sets, their sketch, and the shingles of small sets.
 
     ``common`` names shingles that several sets of a batch have, on one of its rows.
     """
@@ -90,12 +90,13 @@ def text_sets(docs: DataFrame, key: str, text: str, words: int = WORDS) -> DataF
             small = [s.view(np.int64) if len(s) <= MAX_SMALL else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array([_sketch(s).tobytes() for s in sets], pa.binary()),
                  pa.array(small, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int64()))],
-                ["key", "n", "set", "small", "common"])
+                ["key", "n", "set", "sketch", "small", "common"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text)).mapInArrow(
-        run, f"key {kind}, n long, set long, small array<long>, common array<long>")
+        run, f"key {kind}, n long, set long, sketch binary, small array<long>, common array<long>")
 
 
 def _subset_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
@@ -157,27 +158,25 @@ def _list_entries(docs: DataFrame, key: str, text: str, words: int, limit: int,
 
     entries = docs.select(key, text).mapInArrow(run, "token long, set long, n int, often boolean")
     # Lists of frequent shingles are known to be shared: they are spread over many tasks.
-    part = F.when(F.col("often"), F.pmod("set", F.lit(1024))).otherwise(0)
-    same = Window.partitionBy("token", part)
-    return (entries.withColumn("least", F.min("set").over(same)).withColumn("most", F.max("set").over(same))
+    same = Window.partitionBy("token", "part")
+    return (entries.withColumn("part", F.when(F.col("often"), F.pmod("set", F.lit(1024))).otherwise(0))
+            .select("*", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
             .where("often OR least < most").select("token", "set", "n").distinct())
 
 
-def _members(docs: DataFrame, sets: DataFrame, wanted: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """Shingles of the wanted sets, and a sketch of them: how many fall in each of so many bins."""
-    one = written(sets.where("key IS NOT NULL").join(wanted.select("set").distinct(), "set", "left_semi")
-                  .groupBy("set").agg(F.min("key").alias(key)), "wanted-sets")
+def _shingles_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Ids and shingles of the wanted sets, each from one of its texts."""
+    one = written(sets.where("key IS NOT NULL").join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key")),
+                  "wanted-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 found = [s for s in _text_sets(batch.column(1).slice(start, 1000), words) if len(s)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary()),
-                     pa.array([_sketch(s).tobytes() for s in found], pa.binary())], ["set", "tokens", "sketch"])
+                yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in found], pa.int64()),
+                                                  pa.array([s.tobytes() for s in found], pa.binary())], ["set", "value"])
 
-    return written(with_keys(docs.select(key, text), one, key).mapInArrow(run, "set long, tokens binary, sketch binary")
-                   .dropDuplicates(["set"]), "set-members")
+    return written(with_keys(docs, one, "key").mapInArrow(run, "set long, value binary"), "set-shingles")
 
 
 def _sketch(tokens: np.ndarray) -> np.ndarray:
@@ -203,20 +202,27 @@ def _are_similar(a: bytes, b: bytes, m: int, n: int, percent: int) -> bool:
     return np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(m, n, percent)
 
 
-def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b, m, n: ids and sizes) that are similar."""
-    for column, test in (("sketch", _may_be_similar), ("tokens", _are_similar)):
-        def run(batches: Iterator[pa.RecordBatch], test=test) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                m, n = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-                same = [test(memoryview(x.as_buffer()), memoryview(y.as_buffer()), i, j, percent)
-                        for x, y, i, j in zip(batch.column(4), batch.column(5), m, n)]
-                yield batch.select([0, 1, 2, 3]).filter(pa.array(same, pa.bool_()))
+def _tested(pairs: DataFrame, values: DataFrame, percent: int, test: Callable[..., bool]) -> DataFrame:
+    """Those of the pairs (a, b, m, n: ids and sizes) whose values (set, value) pass a test."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            m, n = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            same = [test(memoryview(x.as_buffer()), memoryview(y.as_buffer()), i, j, percent)
+                    for x, y, i, j in zip(batch.column(4), batch.column(5), m, n)]
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(same, pa.bool_()))
+
+    sides = [values.select(F.col("set").alias(s), F.col("value").alias(f"of_{s}")) for s in "ab"]
+    return written(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "m", "n", "of_a", "of_b")
+                   .mapInArrow(run, "a long, b long, m int, n int"), "similar-sets")
+
 
-        sides = [members.select(F.col("set").alias(s), F.col(column).alias(f"of_{s}")) for s in "ab"]
-        pairs = written(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "m", "n", "of_a", "of_b")
-                        .mapInArrow(run, "a long, b long, m int, n int"), "similar-sets")
-    return pairs.select("a", "b")
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The similar ones of the pairs: first by their sketches, then by their shingles."""
+    sketches = sets.where("set IS NOT NULL").groupBy("set").agg(F.first("sketch").alias("value"))
+    likely = _tested(pairs, sketches, percent, _may_be_similar)
+    wanted = likely.select(F.col("a").alias("set")).union(likely.select("b"))
+    return _tested(likely, _shingles_of(docs, sets, wanted, words), percent, _are_similar).select("a", "b").distinct()
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +235,7 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
         F.when(first, F.col("other_n")).otherwise(F.col("n")).alias("n")).distinct()
 
 
-def _list_links(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _list_links(lists: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the sets of the inverted lists, enough of them to connect all that similarity connects."""
     # First each set against the leader of its list among sets of about its size.
     scale = F.floor(F.log("n") / float(np.log(100 / percent)))
@@ -238,7 +244,7 @@ def _list_links(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame
     led = sized.join(leaders, ["token", "scale"]).select(
         "set", "n", F.col("leader.set").alias("other"), F.col("leader.n").alias("other_n"))
     tried = written(_pairs(led, percent), "led-pairs")
-    links = _links(tried, members, percent)
+    links = _links(tried, docs, sets, words, percent)
 
     # Then, in lists that hold several groups still, every set outside of the largest group against all others.
     groups = connected_components(links)
@@ -251,7 +257,8 @@ def _list_links(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame
         "token", "set", "n", F.col("component").alias("own"))
     others = placed.select("token", F.col("set").alias("other"), F.col("n").alias("other_n"), "component")
     apart = _pairs(outside.join(others, "token").where("own <> component"), percent)
-    return links.union(_links(apart.join(tried.select("a", "b"), ["a", "b"], "left_anti"), members, percent))
+    apart = apart.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    return links.union(_links(apart, docs, sets, words, percent))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -276,8 +283,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
 
     lists = written(_list_entries(docs.where(F.col(key).isNotNull()), key, text, words, limit, percent, frequent), "lists")
-    members = _members(docs, sets, lists, key, text, words)
-    links = _list_links(lists, members, percent).union(_subset_links(sets, limit, percent))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    links = _list_links(lists, texts, sets, words, percent).union(_subset_links(sets, limit, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "set")
     named = (sets.where("set IS NOT NULL AND key IS NOT NULL").groupBy("set").agg(F.min("key").alias("least"))
