@@ -129,14 +129,18 @@ def _subset_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
 def _list_entries(docs: DataFrame, key: str, text: str, words: int, limit: int, percent: int,
                   frequent: np.ndarray) -> DataFrame:
-    """List entries (token, set, n) of the sets too large for subsets, in lists with more than one set."""
+    """List entries of the sets too large for subsets, in lists with more than one set.
+
+    ``place`` is where the token stands among those of its set, in an order that all sets share: rare ones come first.
+    ``rare`` counts the tokens of the whole set that are not frequent.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual = shared.value
         for batch in batches:
             seen: set[int] = set()
-            tokens, sizes, ids, often = [], [], [], []
+            tokens, sizes, ids, often, places, rare = [], [], [], [], [], []
             for s in _text_sets(batch.column(1), words):
                 if 100 * len(s) <= percent * limit or not len(s) or (one := _set_id(s)) in seen:
                     continue
@@ -147,21 +151,24 @@ def _list_entries(docs: DataFrame, key: str, text: str, words: int, limit: int,
                 first = np.argsort(is_usual, kind="stable")[:_prefix(len(s), percent)]  # the rest stays in hash order
                 tokens.append(s[first])
                 often.append(is_usual[first])
+                places.append(np.arange(len(first), dtype=np.int32))
+                rare.append(len(s) - np.count_nonzero(is_usual))
                 sizes.append(len(s))
                 ids.append(one)
             if ids:
                 count = [len(t) for t in tokens]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(ids, count)),
-                     pa.array(np.repeat(sizes, count), pa.int32()), pa.array(np.concatenate(often))],
-                    ["token", "set", "n", "often"])
+                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(places)),
+                     pa.array(np.repeat(ids, count)), pa.array(np.repeat(sizes, count), pa.int32()),
+                     pa.array(np.repeat(rare, count), pa.int32()), pa.array(np.concatenate(often))],
+                    ["token", "place", "set", "n", "rare", "often"])
 
-    entries = docs.select(key, text).mapInArrow(run, "token long, set long, n int, often boolean")
+    entries = docs.select(key, text).mapInArrow(run, "token long, place int, set long, n int, rare int, often boolean")
     # Lists of frequent shingles are known to be shared: they are spread over many tasks.
     same = Window.partitionBy("token", "part")
     return (entries.withColumn("part", F.when(F.col("often"), F.pmod("set", F.lit(1024))).otherwise(0))
             .select("*", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
-            .where("often OR least < most").select("token", "set", "n").distinct())
+            .where("often OR least < most").select("token", "place", "set", "n", "rare").distinct())
 
 
 def _shingles_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -235,12 +242,33 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
         F.when(first, F.col("other_n")).otherwise(F.col("n")).alias("n")).distinct()
 
 
+def _meetings(smaller: DataFrame, larger: DataFrame, percent: int) -> DataFrame:
+    """Sets of different groups that meet in a list early enough to share as much as similar sets of their sizes do.
+
+    If the shared tokens of two sets must number ``o``, the first of them is among the first ``n - o + 1`` of either.
+    For the smaller set that is a short part, which edits fill with rare tokens: so copies with different edits
+    seldom meet.
+    """
+
+    def reach(size: Column, other: Column) -> Column:
+        return size - F.ceil(F.lit(percent) * (size + other) / F.lit(100 + percent)) + 1
+
+    n, other_n = F.col("n"), F.col("other_n")
+    other = larger.select("token", F.col("place").alias("other_place"), F.col("set").alias("other"), n.alias("other_n"),
+                          F.col("component").alias("other_component"))
+    return smaller.where(F.col("place") < reach(n, n)).join(other, "token").where(
+        (n <= other_n) & (F.col("component") != F.col("other_component"))
+        & (F.col("place") < reach(n, other_n)) & (F.col("other_place") < reach(other_n, n))
+    ).select("set", "n", "other", "other_n")
+
+
 def _list_links(lists: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the sets of the inverted lists, enough of them to connect all that similarity connects."""
-    # First each set against the leader of its list among sets of about its size.
+    # First each set against the leader of its list among sets of about its size.  Edits bring in rare shingles, so
+    # the set with the fewest is the likely original of a group of edited copies, and the nearest to all of them.
     scale = F.floor(F.log("n") / float(np.log(100 / percent)))
     sized = lists.withColumn("scale", scale)
-    leaders = sized.groupBy("token", "scale").agg(F.min(F.struct("set", "n")).alias("leader"))
+    leaders = sized.groupBy("token", "scale").agg(F.min(F.struct("rare", "set", "n")).alias("leader"))
     led = sized.join(leaders, ["token", "scale"]).select(
         "set", "n", F.col("leader.set").alias("other"), F.col("leader.n").alias("other_n"))
     tried = written(_pairs(led, percent), "led-pairs")
@@ -249,14 +277,15 @@ def _list_links(lists: DataFrame, docs: DataFrame, sets: DataFrame, words: int,
     # Then, in lists that hold several groups still, every set outside of the largest group against all others.
     groups = connected_components(links)
     placed = written(lists.join(groups.withColumnRenamed("id", "set"), "set", "left").select(
-        "token", "set", "n", F.coalesce("component", "set").alias("component")), "placed-sets")
+        "token", "place", "set", "n", F.coalesce("component", "set").alias("component")), "placed-sets")
     largest = placed.groupBy("token", "component").count().groupBy("token").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")
     ).where("groups > 1")
-    outside = placed.join(largest, "token").where("component <> largest").select(
-        "token", "set", "n", F.col("component").alias("own"))
-    others = placed.select("token", F.col("set").alias("other"), F.col("n").alias("other_n"), "component")
-    apart = _pairs(outside.join(others, "token").where("own <> component"), percent)
+    mixed_lists = written(placed.join(largest, "token").select(
+        "token", "place", "set", "n", "component", (F.col("component") != F.col("largest")).alias("outside")), "mixed-lists")
+    outside = mixed_lists.where("outside")
+    apart = _pairs(_meetings(outside, mixed_lists, percent).union(
+        _meetings(mixed_lists.where("NOT outside"), outside, percent)), percent)
     apart = apart.join(tried.select("a", "b"), ["a", "b"], "left_anti")
     return links.union(_links(apart, docs, sets, words, percent))
 
