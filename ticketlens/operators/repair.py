@@ -9,8 +9,9 @@ outcome per attempt in an append-only log, and the ledger reads the log.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,12 +80,17 @@ def read_payloads(spark, path: str) -> DataFrame:
             .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
 
 
+def payload_fault() -> Column:
+    """Why a reviewed payload cannot be sent; null for a valid one."""
+    return (F.when(F.col("_corrupt_record").isNotNull(), F.lit("malformed"))
+            .when(is_blank("ticket_id"), F.lit("missing_ticket_id"))
+            .when(F.col("update_data").isNull(), F.lit("missing_update_data"))
+            .when(F.col("update_data.extraFields").isNull(), F.lit("missing_extra_fields")))
+
+
 def payload_validation(payloads: DataFrame) -> DataFrame:
     """Each payload with ``valid`` and the first failing ``reason``."""
-    reason = (F.when(F.col("_corrupt_record").isNotNull(), F.lit("malformed"))
-              .when(is_blank("ticket_id"), F.lit("missing_ticket_id"))
-              .when(F.col("update_data").isNull(), F.lit("missing_update_data"))
-              .when(F.col("update_data.extraFields").isNull(), F.lit("missing_extra_fields")))
+    reason = payload_fault()
     return payloads.select("region_schema", "ticket_id", "determined_gender", "update_data",
                            reason.isNull().alias("valid"), reason.alias("reason"))
 
@@ -122,9 +128,9 @@ Transport = Callable[[str, str], tuple[int | None, str | None, str | None]]
 
 def repair_writeback(payloads: DataFrame, attempted_at: str, transport: Transport | None = None,
                      dry_run: bool = True, partitions: int = 8) -> DataFrame:
-    """Send each payload's form with ``transport(ticket_id, json_body)`` and return one outcome per ticket.
+    """Send each payload's form with ``transport(ticket_id, json_body)`` and return one outcome per payload.
 
-    A dry run sends nothing.  ``partitions`` caps how many tasks call the
+    A dry run sends nothing and needs no Python task.  ``partitions`` caps how many tasks call the
     service at once.  The body is the whole form, so a task that Spark reruns
     sends the same document again; persist the outcomes once (append them to
     the attempt log) before anything reads them.
@@ -133,34 +139,52 @@ def repair_writeback(payloads: DataFrame, attempted_at: str, transport: Transpor
         raise ValueError("a transport is required unless dry_run is set")
     body = F.to_json(F.struct(F.struct(F.col("updated_extra_fields").alias("extraFields")).alias("update_data")))
     rows = payloads.select("ticket_id", "ticket_name", body.alias("body"),
-                           F.xxhash64("ticket_id", F.lit(attempted_at)).alias("attempt_id"),
+                           F.xxhash64("region_schema", "ticket_id", F.lit(attempted_at)).alias("attempt_id"),
                            F.to_timestamp_ntz(F.lit(attempted_at)).alias("attempted_at"))
 
+    if dry_run:
+        nothing = [F.lit(None).cast(OUTCOME[c].dataType).alias(c)
+                   for c in ("response_status", "response_body", "error_message")]
+        return rows.select("attempt_id", "ticket_id", "ticket_name", "attempted_at", F.lit(True).alias("dry_run"),
+                           *nothing).select(OUTCOME.names)
+
     def send(batches: Iterator) -> Iterator:
         import pandas as pd
 
         for pdf in batches:
             status, resp, err = [], [], []
             for tid, b in zip(pdf["ticket_id"], pdf["body"]):
-                if dry_run:
-                    s, r, e = None, None, None
-                else:
-                    try:
-                        s, r, e = transport(tid, b)
-                    except Exception as exc:
-                        s, r, e = None, None, str(exc)
+                try:
+                    s, r, e = transport(tid, b)
+                except Exception as exc:
+                    s, r, e = None, None, str(exc)
                 status.append(s)
                 resp.append(r)
                 err.append(e)
             yield pd.DataFrame({
                 "attempt_id": pdf["attempt_id"], "ticket_id": pdf["ticket_id"], "ticket_name": pdf["ticket_name"],
-                "attempted_at": pdf["attempted_at"], "dry_run": dry_run,
+                "attempted_at": pdf["attempted_at"], "dry_run": False,
                 "response_status": pd.array(status, dtype="Int32"), "response_body": resp, "error_message": err,
             })
 
     return rows.repartition(partitions, "ticket_id").mapInPandas(send, OUTCOME)
 
 
+def next_attempt_time(attempts: DataFrame) -> str:
+    """A second after the last logged attempt; the present time (UTC) for an empty log."""
+    last = attempts.agg(F.max("attempted_at")).first()[0]
+    return str((last or datetime.now(timezone.utc).replace(tzinfo=None)) + timedelta(seconds=1))
+
+
+def log_attempts(outcomes: DataFrame, log: str) -> DataFrame:
+    """Append outcomes to the attempt log in folder ``log`` and return the stored log.
+
+    Outcomes are computed by this write alone, so a payload is not sent again when the log is read.
+    """
+    outcomes.write.mode("append").parquet(log)
+    return outcomes.sparkSession.read.schema(OUTCOME).parquet(log)
+
+
 def outcome(dry_run, response_status):
     return (F.when(dry_run, F.lit("dry_run")).when(response_status == 200, F.lit("success"))
             .otherwise(F.lit("failed")))

@@ -403,6 +403,24 @@ def repair_writeback(spark: SparkSession, folder: str, attempted_at: str = "2024
     return repair.repair_writeback(repair_payloads(spark, folder), attempted_at, dry_run=True)
 
 
+def repair_cycle(spark: SparkSession, folder: str, day: str = "Saturday") -> DataFrame:
+    """One dry round of gender repairs: valid payloads are logged as attempts, then every ticket's state is read.
+
+    ``in_round`` marks the tickets that had a payload in this round.
+    """
+    from ticketlens.sources.store import scratch_dir
+
+    logged = _in(spark, folder).raw("repair_attempts")
+    path = scratch_dir(spark, "payloads")
+    repair.write_payloads(repair_payloads(spark, folder, day), path)
+    valid = repair.read_payloads(spark, path).where(repair.payload_fault().isNull())
+    now = repair.next_attempt_time(logged)
+    log = repair.log_attempts(repair.repair_writeback(valid, now), scratch_dir(spark, "attempts"))
+    ledger = repair.repair_ledger(logged.select(log.columns).union(log))
+    return ledger.select("ticket_id", (F.col("last_attempt_at") == F.to_timestamp_ntz(F.lit(now))).alias("in_round"),
+                         "update_status", "response_status", "attempts", "last_success_at")
+
+
 # incremental refresh
 def feed_files(folder: str) -> str:
     """Glob of the raw feed files of ``folder``: the feed table and any landed feed pages."""
