@@ -47,21 +47,45 @@ def test_encoding_equals_the_vocabulary_library_and_decodes(spark, docs):
         assert (row.n_tokens, row.back, row.kept) == (len(ids), text, "x")
 
 
-def test_jaccard_groups_equal_all_pairs(spark, docs):
-    rows, df = docs
+def groups_by_all_pairs(rows):
+    """Number of shingles and least linked id of each text."""
     sets = {}
     for k, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[k] = {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    group = {k: k for k in sets}
-    for _ in range(4):
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = {k: k for k in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {k: (len(s), group[k]) for k, s in sets.items()}
+
+
+def test_jaccard_groups_equal_all_pairs(spark, docs):
+    rows, df = docs
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(df).collect()}
     assert found.pop(None)[1] is None
-    assert found == {k: (len(s), group[k]) for k, s in sets.items()}
+    assert found == groups_by_all_pairs(rows)
+
+
+@pytest.mark.parametrize("with_original", [True, False])
+def test_differently_edited_copies_group_as_all_pairs_do(spark, with_original):
+    rnd = random.Random(5)
+    original = words(rnd, 110).split()
+    texts = [" ".join(original)] * with_original
+    for k in range(250):
+        copy = original[:rnd.choice([110, 110, 100, 90])]
+        for at in rnd.sample(range(len(copy)), k % 6):
+            copy[at:at + 1] = rnd.choice([[], [words(rnd, 1)], ["often", "added"]])
+        texts.append(" ".join(copy))
+    rnd.shuffle(texts)
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = groups_by_all_pairs(rows)
+    assert len({g for _, g in expected.values()}) > 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(df).collect()} == expected
 
 
 def test_boundary_moves_with_cost():
