@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    audits, contacts, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
+    audits, backfill, contacts, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
 )
 from ticketlens.plans.inputs import Inputs
 from ticketlens.sources import settings as settings_mod
@@ -102,6 +102,15 @@ def category_rollup(spark: SparkSession, folder: str, as_of: str = "2024-05-01 0
     return sales.category_rollup(i.summary, i.events, as_of, i.rules)
 
 
+def snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals as they stood on each day on which feed rows were received."""
+    i = _in(spark, folder)
+    dates = i.feed.select(F.to_date("received_at").alias("snapshot_date")).distinct()
+    last = dates.agg(F.max("snapshot_date")).first()[0]
+    changes = backfill.type_changes(i.feed, i.settings, i.rules)
+    return backfill.snapshot_backfill(changes, i.catalog, dates, last, i.rules)
+
+
 def capacity_groups(spark: SparkSession, folder: str) -> DataFrame:
     i = _in(spark, folder)
     return sales.capacity_groups(i.summary, i.rules)
