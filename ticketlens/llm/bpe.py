@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ticketlens.llm.tables import in_slices
+
 #: How byte-level vocabularies cut text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -193,11 +194,6 @@ class TextEncoder:
             yield self.ids[shift + np.arange(len(shift))]
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> PairIndexEncoder:
-    return PairIndexEncoder(vocabulary)
-
-
 def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Add ``tokens`` (ids packed as little-endian unsigned 32-bit integers) and ``n_tokens`` to each row.
 
@@ -208,10 +204,10 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", decoded: s
     Null and empty texts have no tokens.  Rows, repeated ones too, are kept as
     they are, in any number; other columns pass through, but existing columns
     with the names of the new ones are replaced.  ``vocabulary_file`` is read on
-    the driver and sent to the tasks.
+    the driver; the tasks get the encoder made of it.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(PairIndexEncoder(f.read()))
     added = ["tokens", "n_tokens", *([decoded] if decoded else [])]
     rest = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c not in added or c == text])
     schema = T.StructType([f for f in rest.schema if f.name not in added] + [
@@ -219,17 +215,15 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", decoded: s
         + ([T.StructField(decoded, T.StringType())] if decoded else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value
         texts = TextEncoder(encoder)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                ids = list(texts.encode([t or "" for t in batch.column(text).to_pylist()]))
-                columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in added}
-                columns["tokens"] = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
-                columns["n_tokens"] = pa.array([len(x) for x in ids], pa.int64())
-                if decoded:
-                    columns[decoded] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        for batch in in_slices(batches, 500):
+            ids = list(texts.encode([t or "" for t in batch.column(text).to_pylist()]))
+            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in added}
+            columns["tokens"] = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
+            columns["n_tokens"] = pa.array([len(x) for x in ids], pa.int64())
+            if decoded:
+                columns[decoded] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return rest.mapInArrow(run, schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import row_slices, text_bytes
+from ticketlens.llm.tables import in_slices, row_slices, text_bytes
 from ticketlens.sources.store import written
 
 UNKNOWN = "und"
@@ -138,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
                        F.lower(host if host is not None else none).alias("host"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = model.score(*text_bytes(batch.column(1)))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(scores) + 1) * len(languages), pa.int32()), pa.array(scores.ravel()))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.llm.bpe import WORDS
+from ticketlens.llm.tables import in_slices
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -43,7 +43,6 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
                                   T.StructField("end", T.LongType())]))
 
 
-@lru_cache(maxsize=1)
 def _vocabulary(ranks: bytes) -> tiktoken.Encoding:
     table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
     return tiktoken.Encoding("scan", pat_str=WORDS.pattern, mergeable_ranks=table, special_tokens={})
@@ -76,8 +75,8 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding,
 
 def _scanner(df: DataFrame, ranks_file: str, max_ratio: float):
     with open(ranks_file, "rb") as f:
-        shared = df.sparkSession.sparkContext.broadcast(f.read())
-    return lambda text: find_secrets(text or "", _vocabulary(shared.value), max_ratio)
+        shared = df.sparkSession.sparkContext.broadcast(_vocabulary(f.read()))
+    return lambda text: find_secrets(text or "", shared.value, max_ratio)
 
 
 def scan(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text",
@@ -93,7 +92,7 @@ def scan(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find(t.as_py())] for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], [key, "secrets"])
 
@@ -122,7 +121,7 @@ def redact(docs: DataFrame, ranks_file: str, text: str = "text", mark: str = "[S
         return "".join([*parts, value[last:]]) if parts else value
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             at = batch.schema.get_field_index(text)
             yield batch.set_column(at, text, pa.array([clean(t.as_py()) for t in batch.column(at)], pa.string()))
 

@@ -32,6 +32,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), ends
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is made of each batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def row_slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of at most ``limit`` bytes each; a longer row stands alone."""
     first, n = 0, len(offsets) - 1

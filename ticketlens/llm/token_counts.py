@@ -119,12 +119,12 @@ def count_tokens(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
     text mean its end.  Other columns are ignored.
     """
     with open(ranks_file, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(_vocabulary(f.read()))
     docs = docs.select(F.col(key), F.col(text), F.col(edits).cast(EDITS))
     names = ["n_tokens", "n_tokens_edited", "n_chars_edited", "n_chars_encoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _vocabulary(shared.value).encode_ordinary
+        encode = shared.value.encode_ordinary
         for batch in batches:
             rows = []
             for value, changes in zip(batch.column(1), batch.column(2)):
