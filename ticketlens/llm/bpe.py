@@ -25,7 +25,7 @@ from ticketlens.llm.tables import in_slices
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Distinct words a task remembers before it starts afresh, which bounds its memory.
-MAX_WORDS = 400_000
+MAX_WORDS = 100_000
 
 
 def byte_characters() -> list[str]:
@@ -217,7 +217,7 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", decoded: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         texts = TextEncoder(encoder)
-        for batch in in_slices(batches, 500):
+        for batch in in_slices(batches, 250):
             ids = list(texts.encode([t or "" for t in batch.column(text).to_pylist()]))
             columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in added}
             columns["tokens"] = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
