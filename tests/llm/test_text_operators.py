@@ -177,3 +177,14 @@ def test_languages(spark, data_root):
     assert {r.doc_id: (r.language, r.kept) for r in marked} == {
         1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("fr", True)}
     assert language_id.fit(df.limit(0)).languages == ()
+
+
+def test_rare_languages_are_learned_from_a_large_corpus(spark):
+    rnd = random.Random(2)
+    japanese = ["これは日本語で書かれた短い文章です。", "日本語の文章はここにもあります。"]
+    rows = [(k, words(rnd, 20), "en") for k in range(4000)] + [(4000 + k, t, "ja") for k, t in enumerate(japanese)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(df, sample_rows=40)
+    assert model.languages == ("en", "ja")
+    found = {r.doc_id: (r.language, r.kept) for r in language_id.identify(df, model).where("doc_id >= 3999").collect()}
+    assert found == {3999: ("en", True), 4000: ("ja", True), 4001: ("ja", True)}

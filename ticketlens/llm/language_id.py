@@ -23,6 +23,8 @@ from ticketlens.sources.store import written
 UNKNOWN = "und"
 #: Trigrams of bytes are counted in this many buckets.
 BUCKETS = 1 << 16
+#: Rows from which a language is learned if it has as many, however many other languages there are.
+LEAST_ROWS = 200
 #: Neighbouring trigrams repeat each other's evidence: a text weighs as much as this many independent ones at most.
 MAX_EVIDENCE = 60.0
 #: Probability that a declared language, or the language of a country suffix, is the text's own.
@@ -71,13 +73,16 @@ class LanguageModel:
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = 20_000) -> LanguageModel:
     """Learn trigram frequencies from about ``sample_rows`` rows that name their language.
 
-    Rows without text or language are left out.  A language is learned under
-    the name that the rows give it.
+    Every language among the rows is learned, however rare: each gets an equal
+    share of the sample, but ``LEAST_ROWS`` at least, and one with fewer rows is
+    learned from all of them.  Rows without text or language are left out.  A
+    language is learned under the name that the rows give it.
     """
     rows = labelled.select(F.col(text).alias("text"), F.lower(F.trim(language)).alias("language")).where(
         "text IS NOT NULL AND language > ''")
-    n = rows.count()
-    rows = rows.sample(fraction=min(1.0, sample_rows / max(n, 1)), seed=7)
+    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    share = max(LEAST_ROWS, sample_rows / max(len(sizes), 1))
+    rows = rows.sampleBy("language", {name: min(1.0, share / n) for name, n in sizes.items()}, seed=7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
