@@ -111,6 +111,24 @@ def test_repeats_equal_a_scan_of_all_strings(spark, docs):
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.removed) for r in found.values())
 
 
+@pytest.mark.parametrize("bucket_runs", [0, 20, 1000])
+def test_a_phrase_in_many_contexts_may_exceed_what_a_task_holds(spark, bucket_runs):
+    rnd = random.Random(8)
+    phrase, passage = words(rnd, 40)[:60], words(rnd, 40)[:110]
+    texts = [f"{words(rnd, 30)}{phrase}{words(rnd, 30)}" for _ in range(60)]
+    texts += [f"{words(rnd, 30)}{passage}{words(rnd, 30)}" for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    covered = {(r.doc_id, at) for r in repeats.repeated_spans(df, bucket_runs=bucket_runs).collect()
+               for at in range(r.start, r.end)}
+    seen, expected = set(), set()
+    for k, text in enumerate(texts):
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                expected |= {(k, x) for x in range(at, at + 100)}
+            seen.add(text[at:at + 100])
+    assert covered == expected and len({k for k, _ in expected}) == 39
+
+
 def test_repeated_lines_go_and_offsets_stay(spark):
     df = spark.createDataFrame([(1, "A line of five words\nshort"), (2, "x\na  LINE of five words \nshort\n"), (3, None),
                                 (None, "a line of five words")], "doc_id long, text string")

@@ -10,6 +10,10 @@ Not every position is entered: of the buckets that begin inside a string, the
 one with the least identifier stands for it.  Equal strings choose equally, so
 all their places meet in one bucket.  Neighbouring strings with the same choice
 are entered together, as a run.
+
+A bucket grows with the corpus where many texts share a phrase shorter than the
+strings.  The strings of such a bucket are dealt out one by one and sorted by
+Spark, which needs no room in memory for all of them.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import sorted_groups, text_bytes, with_keys
+from ticketlens.llm.tables import in_slices, sorted_groups, text_bytes, with_keys
 from ticketlens.llm.words import mixed
 from ticketlens.sources.store import written
 
 LENGTH = 100
 GRAM = 32
+#: Kinds of runs in a bucket up to which one task compares their strings in memory.
+BUCKET_RUNS = 10_000
 #: Bytes of text handled at once.  Places within them take the low bits when identifiers are compared.
 PART = 1 << 20
 PLACE_BITS = 24
@@ -135,6 +141,18 @@ def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             ["bucket", "key", "start", "strings"])
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each string of the runs: its identifier, key and start."""
+    for batch in in_slices(batches):
+        strings = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column(3)]
+        if strings:
+            size = [len(s) for s in strings]
+            at = np.concatenate([start + np.arange(n) for start, n in zip(batch.column(2).to_pylist(), size)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(strings)), pa.array(np.repeat(batch.column(1).to_numpy(), size)), pa.array(at)],
+                ["string", "key", "start"])
+
+
 def _repeated_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Of the strings in each bucket, the stretches that those with an earlier equal cover."""
     for group in sorted_groups(batches):
@@ -154,10 +172,12 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
                                              ["key", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   bucket_runs: int = BUCKET_RUNS) -> DataFrame:
     """Return ``key``, ``start`` and ``end`` (bytes) of stretches whose every ``length`` bytes occurred before.
 
-    Stretches of one document may overlap.
+    Stretches of one document may overlap.  ``bucket_runs`` bounds what a task
+    holds in memory and has no influence on the result.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     runs = docs.mapInArrow(lambda b: _runs(b, length),
@@ -166,16 +186,25 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     before = F.lag("run").over(bucket.orderBy("run", "key", "start"))
     # Equal runs follow each other.  The first of each kind is looked at more closely if its bucket holds other kinds.
     sorted_runs = (runs.withColumn("again", F.col("known") | F.coalesce(before == F.col("run"), F.lit(False)))
-                   .withColumn("kinds", F.min("run").over(bucket) < F.max("run").over(bucket))
-                   .where("again OR kinds").select("bucket", "key", "start", "n", "again"))
+                   .withColumn("kinds", F.count_if(~F.col("again")).over(bucket))
+                   .where("again OR kinds > 1")
+                   .select("bucket", "key", "start", "n", "again", (F.col("kinds") > bucket_runs).alias("full")))
     runs = written(sorted_runs, "string-runs")
 
-    open_runs = runs.where("NOT again").groupBy("key").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("runs"))
-    open_runs = written(open_runs, "open-runs")
-    strings = (with_keys(docs, open_runs, "key").join(open_runs, "key").select("key", "text", "runs")
-               .mapInArrow(lambda b: _single_strings(b, length), "bucket long, key long, start long, strings binary"))
-    parts = (strings.repartition("bucket").sortWithinPartitions("bucket")
+    def strings(chosen: DataFrame) -> DataFrame:
+        chosen = written(chosen.groupBy("key").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("runs")),
+                         "open-runs")
+        return (with_keys(docs, chosen, "key").join(chosen, "key").select("key", "text", "runs")
+                .mapInArrow(lambda b: _single_strings(b, length), "bucket long, key long, start long, strings binary"))
+
+    parts = (strings(runs.where("NOT again AND NOT full")).repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(lambda b: _repeated_strings(b, length), "key long, start long, `end` long"))
+    full = runs.where("NOT again AND full")
+    if not full.isEmpty():
+        earlier = F.lag("key").over(Window.partitionBy("string").orderBy("key", "start"))
+        parts = parts.union(strings(full).mapInArrow(_spread, "string long, key long, start long")
+                            .withColumn("earlier", earlier).where("earlier IS NOT NULL")
+                            .select("key", "start", F.col("start") + length))
     return runs.where("again").select("key", "start", (F.col("start") + F.col("n") + length - 1).alias("end")).union(
         parts).withColumnRenamed("key", key)
 
