@@ -138,6 +138,14 @@ def test_repeated_lines_go_and_offsets_stay(spark):
     assert found[3].text is None and found[None].text == "a line of five words"
 
 
+def test_repeated_lines_of_few_words_go_if_they_are_long(spark):
+    paragraph = "この段落には空白がないので、一つの単語として数えられます。"
+    df = spark.createDataFrame([(1, f"All rights reserved.\n{paragraph}\nContents\n\n"),
+                                (2, f"x\nall rights  reserved.\n{paragraph}\nContents\n\n")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert found == {1: f"All rights reserved.\n{paragraph}\nContents\n\n", 2: "x\nContents\n\n"}
+
+
 def test_edited_counts_equal_a_new_count(spark):
     encode = secret_scan._vocabulary(open(RANKS, "rb").read()).encode_ordinary
     rnd = random.Random(5)

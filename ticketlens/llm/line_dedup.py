@@ -17,33 +17,37 @@ from pyspark.sql import types as T
 
 from ticketlens.sources.store import written
 
-#: Shorter lines are headings, greetings and the like, which texts share by chance.
-MIN_WORDS = 5
+#: Lines with fewer words and fewer characters are headings, greetings and the like, which texts share by chance.
+#: Characters count for lines of few long words and for scripts without spaces.
+MIN_WORDS, MIN_CHARS = 5, 20
 
 
-def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch], min_words: int, min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, starts, ends, digests = [], [], [], []
         for n, text in enumerate(batch.column(1)):
             at = 0
             for line in (text.as_py() or "").split("\n"):
                 words = line.lower().split()
-                if len(words) >= min_words:
+                normal = " ".join(words)
+                if words and (len(words) >= min_words or len(normal) >= min_chars):
                     rows.append(n)
                     starts.append(at)
                     ends.append(at + len(line))
-                    digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
+                    digests.append(hashlib.blake2b(normal.encode(), digest_size=16).digest())
                 at += len(line) + 1
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
              pa.array(digests, pa.binary())], ["key", "start", "end", "digest"])
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
+                   min_chars: int = MIN_CHARS) -> DataFrame:
     """Return ``key``, ``start`` and ``end`` (characters) of each line that also occurs earlier."""
     kind = docs.schema[key].dataType.simpleString()
     lines = written(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-                    .mapInArrow(lambda b: _lines(b, min_words), f"key {kind}, start long, `end` long, digest binary"),
+                    .mapInArrow(lambda b: _lines(b, min_words, min_chars),
+                                f"key {kind}, start long, `end` long, digest binary"),
                     "lines")
     place = F.struct("key", "start")
     first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
@@ -52,18 +56,19 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          min_words: int = MIN_WORDS) -> DataFrame:
+                          min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Return ``key``, the remaining ``text``, and ``removed``, the (start, end) of what went, in characters.
 
     Lines are equal if they are so in lower case and with single spaces.  A
-    removed line takes its line break along.  Lines under ``min_words`` words
-    stay, and so does every line that no earlier one equals.
+    removed line takes its line break along.  Lines with both under
+    ``min_words`` words and under ``min_chars`` characters stay, and so does
+    every line that no earlier one equals.
 
     There is one row per input row.  Rows with one key count as one document,
     of which all are kept; rows without a key are left as they are.  Null texts
     stay null.  Other columns are ignored.
     """
-    spans = repeated_lines(docs, key, text, min_words).distinct().groupBy(key).agg(
+    spans = repeated_lines(docs, key, text, min_words, min_chars).distinct().groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
     joined = docs.select(key, text).join(spans, key, "left")
 
