@@ -175,6 +175,14 @@ def test_secrets(spark):
         "[SECRET] and token: 'abc'"]
 
 
+def test_random_strings_need_no_digit(spark):
+    key = "qZtWxKjRvBnHgYpLmDcFsXkQ"  # made up, opens nothing
+    texts = [f"use {key} here", "class AbstractUserAccountSettingsManager", "some-long-name-of-words-only", "-" * 40]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.scan(df, RANKS).collect()}
+    assert found == {0: [("random", 4, 28)], 1: [], 2: [], 3: []}
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     rnd = random.Random(11)
     items = [(k, words(rnd, 40)) for k in range(5)] + [(8, None), (9, "two words")]

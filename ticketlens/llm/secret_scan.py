@@ -1,8 +1,8 @@
 """Secret scan: patterns of known credentials, and random strings shown by poor token efficiency.
 
 A vocabulary learned from text spends few tokens on words but many on random
-characters.  Long strings that mix letters and digits and yield few characters
-per token are therefore reported as ``random``, unless they are digests of a
+characters.  Long strings that yield few characters per token are therefore
+reported as ``random``, with or without digits, unless they are digests of a
 known length or identifiers made of words and numbers.
 """
 
@@ -67,7 +67,7 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding,
         base = [("access", at + m.start(), at + m.end()) for m in _ACCESS.finditer(string) if len(m[0]) >= 20]
         base += [("hex", at + m.start(), at + m.end()) for m in _HEX.finditer(string) if len(m[0]) >= 24]
         found += base
-        if (not any(a < run.end() and at < b for _, a, b in found) and re.search("[0-9]", string) and re.search("[A-Za-z]", string) and not is_identifier(string)
+        if (not any(a < run.end() and at < b for _, a, b in found) and not is_identifier(string)
                 and len(string) < max_ratio * len(vocabulary.encode_ordinary(string))):
             found.append(("random", at, run.end()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
