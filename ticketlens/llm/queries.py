@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import bpe, decontamination, embedding_dedup, jaccard_join, language_id, line_dedup, repeats
-from ticketlens.llm import secret_scan, warc
+from ticketlens.llm import bpe, conversation_tree, decontamination, embedding_dedup, jaccard_join, language_id, line_dedup, repeats
+from ticketlens.llm import quality, secret_scan, variants, warc
 from ticketlens.sources.store import scratch_dir
 
 
@@ -85,3 +85,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document, and whether it passes the rules of its language and source."""
+    return quality.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "unusual")
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Shared beginnings of conversations, with the words that they save and a digest of the conversations ending there."""
+    nodes, ends = conversation_tree.shared_beginnings(turns, conversations)
+    digests = conversation_tree.id_digests(ends)
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of the texts, with the much more frequent word that each is a variant of."""
+    return variants.group_variants(variants.count_words(docs)).select("word", "n", "n_near", "form", "form_n", "root")

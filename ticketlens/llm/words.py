@@ -7,7 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _RANDOM = np.random.default_rng(20240117)
-_BYTES = _RANDOM.integers(0, 2**64, 256, np.uint64)
+_EXACT = _RANDOM.integers(0, 2**64, 256, np.uint64)
+_BYTES = _EXACT.copy()
 _BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
 _PLACES = _RANDOM.integers(0, 2**64, 1 << 16, np.uint64) | np.uint64(1)
 _IN_SHINGLE = _RANDOM.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
@@ -34,8 +35,11 @@ class Words:
     rows: np.ndarray
 
 
-def split(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE) -> Words:
-    """Words of the rows that lie at ``offsets`` in ``data``; equal hashes mean equal words but for A-Z and a-z."""
+def split(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE, exact: bool = False) -> Words:
+    """Words of the rows that lie at ``offsets`` in ``data``.
+
+    Equal hashes mean equal words, but for A-Z and a-z unless ``exact``.
+    """
     base, data = int(offsets[0]), data[offsets[0]:offsets[-1]]
     at = np.asarray(offsets) - base
     n = len(data)
@@ -49,7 +53,7 @@ def split(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE
         return Words(np.zeros(0, np.uint64), start, end, np.zeros(len(at), np.int64))
     size = end - start
     chars = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)  # place within the word
-    values = _BYTES[data[inside[1:-1]]] * _PLACES[chars & 0xFFFF]
+    values = (_EXACT if exact else _BYTES)[data[inside[1:-1]]] * _PLACES[chars & 0xFFFF]
     total = np.add.reduceat(values, np.cumsum(size) - size)
     return Words(mixed(total + size.astype(np.uint64)), start + base, end + base, np.searchsorted(start, at))
 
