@@ -87,7 +87,7 @@ def id_digests(ends: DataFrame) -> DataFrame:
     An ``id`` occurs once in a node.  Identifiers are joined range by range, so
     the last step has few rows even for a node with very many of them.
     """
-    ranges = ends.groupBy("node", F.floor(F.col("id") / IDS_AT_ONCE).alias("range")).agg(
+    ranges = ends.groupBy("node", F.expr(f"id div {IDS_AT_ONCE}").alias("range")).agg(
         F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
