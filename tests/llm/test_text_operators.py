@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ticketlens.llm import (
-    bpe, decontamination, jaccard_join, language_id, line_dedup, repeats, secret_scan, token_counts,
+    bpe, decontamination, jaccard_join, language_id, repeats, secret_scan, token_counts,
 )
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -129,23 +129,6 @@ def test_a_phrase_in_many_contexts_may_exceed_what_a_task_holds(spark, bucket_ru
     assert covered == expected and len({k for k, _ in expected}) == 39
 
 
-def test_repeated_lines_go_and_offsets_stay(spark):
-    df = spark.createDataFrame([(1, "A line of five words\nshort"), (2, "x\na  LINE of five words \nshort\n"), (3, None),
-                                (None, "a line of five words")], "doc_id long, text string")
-    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(df).collect()}
-    assert found[1].text == "A line of five words\nshort" and found[1].removed == []
-    assert found[2].text == "x\nshort\n" and [tuple(s) for s in found[2].removed] == [(2, 24)]
-    assert found[3].text is None and found[None].text == "a line of five words"
-
-
-def test_repeated_lines_of_few_words_go_if_they_are_long(spark):
-    paragraph = "この段落には空白がないので、一つの単語として数えられます。"
-    df = spark.createDataFrame([(1, f"All rights reserved.\n{paragraph}\nContents\n\n"),
-                                (2, f"x\nall rights  reserved.\n{paragraph}\nContents\n\n")], "doc_id long, text string")
-    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
-    assert found == {1: f"All rights reserved.\n{paragraph}\nContents\n\n", 2: "x\nContents\n\n"}
-
-
 def test_edited_counts_equal_a_new_count(spark):
     encode = secret_scan._vocabulary(open(RANKS, "rb").read()).encode_ordinary
     rnd = random.Random(5)

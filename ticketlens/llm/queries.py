@@ -59,9 +59,9 @@ def deduplicated_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document or line already has."""
-    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages whose lines and sentences all occur earlier."""
+    return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
