@@ -1,6 +1,6 @@
 import json
 
-from ticketlens.sources.paged import PageRequest, read_coupon_pages, read_event_pages, read_ticket_pages
+from ticketlens.sources.paged import PageRequest, coupon_scan, read_coupon_pages, read_event_pages, read_ticket_pages
 from ticketlens.sources.tables import COUPON_FEED, EVENT_FEED, TICKET_FEED
 
 # Made-up ticket records for the test: seven in one tenant, one in another, one with a malformed form.
@@ -41,6 +41,27 @@ def test_coupon_pages(spark):
     assert [(r["_id"], r["code"], r["used"], r["region_schema"]) for r in df.collect()] == [("c1", "ABC", 2, "hk")]
 
 
+class CouponService:
+    """Made-up coupons of two events; any other request than for active ones of an event fails."""
+
+    def __call__(self, req: PageRequest):
+        if req.resource == "series":
+            return [json.dumps({"_id": f"s{k}", "name": f"Series {k}", "active": None if k else True}) for k in range(2)]
+        filters = dict(req.filters)
+        assert set(filters) == {"event_id", "active"} and filters["active"] is True and req.resource == "coupons"
+        rows = [json.dumps({"_id": f"{req.tenant}{k}", "code": "C", "used": k, "couponSeriesId": "s0" if k else "gone"})
+                for k in range(5 if (req.tenant, filters["event_id"]) == ("hk", "e1") else 0)]
+        return len(rows), rows[req.offset:req.offset + req.limit]
+
+
+def test_the_request_asks_for_active_coupons_of_one_event(spark):
+    found = sorted((r.region_schema, r.series_id, r.id or "", r.used, r.series_name, r.series_active)
+                   for r in coupon_scan(spark, CouponService(), ["hk", "sg"], "e1", page_size=2).collect())
+    assert found == [("hk", "gone", "hk0", 0, None, None), *[("hk", "s0", f"hk{k}", k, "Series 0", True) for k in range(1, 5)],
+                     ("hk", "s1", "", None, "Series 1", None), ("sg", "s0", "", None, "Series 0", True),
+                     ("sg", "s1", "", None, "Series 1", None)]
+
+
 def test_event_pages(spark):
     df = read_event_pages(spark, fake_transport, ["hk"])
     assert df.schema == EVENT_FEED

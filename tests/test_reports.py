@@ -10,18 +10,23 @@ from tests.builders import settings
 def test_nationality_top_k_tail(spark):
     enriched = spark.createDataFrame(
         [("hk", "ev1", "t", f"C{i:02d}", "X") for i in range(12)] + [("hk", "ev1", "t", None, "X")] * 5
-        + [("hk", "ev1", "t", "HK", "HK")] * 3,
+        + [("hk", "ev1", "t", "HK", None)] * 3 + [("hk", "ev1", "t", c, None) for c in ("JP", "jp", "Japan")]
+        + [("hk", "ev1", None, "JP", "JP"), ("hk", "ev1", "t", None, None), ("hk", "ev1", "towel", "JP", "JP"), ("sg", "ev1", "towel", "SG", None)],
         "region_schema string, event_id string, ticket_type_id string, country string, nationality string")
-    catalog = spark.createDataFrame([("hk", "ev1", "t", "RACE MEN | Saturday")],
+    catalog = spark.createDataFrame([("hk", "ev1", "t", "RACE MEN | Saturday"), ("hk", "ev1", "towel", "Sportograf photos"), ("sg", "ev1", "towel", "Sportograf photos")],
                                     "region_schema string, event_id string, ticket_type_id string, "
                                     "ticket_name string")
-    countries = spark.createDataFrame([("HK", "Hong Kong")], "code string, country string")
+    countries = spark.createDataFrame([("HK", "Hong Kong"), ("JP", "Japan")], "code string, country string")
     got = demographics.nationality_top_k(enriched, catalog, countries, tenant_flags(settings(spark)))
-    rows = sorted((r["rank"], r["country"], r["count"]) for r in got.collect())
-    assert rows[0] == (0, "Hong Kong", 3)
-    assert [r[1] for r in rows[1:11]] == [f"C{i:02d}" for i in range(10)]
-    assert rows[-1] == (11, "Other Countries", 7)
-    assert sum(r[2] for r in rows) == 20
+    found = sorted(tuple(r) for r in got.collect())
+    rows = [r[2:] for r in found if r[:2] == ("hk", "athletes")]
+    assert rows[:2] == [(0, "Hong Kong", 3), (1, "Japan", 3)]
+    assert [r[1] for r in rows[2:11]] == [f"C{i:02d}" for i in range(9)]
+    assert rows[-1] == (11, "Other Countries", 8)
+    assert [r for r in found if r[:2] != ("hk", "athletes")] == [
+        (t, a, 11, "Other Countries", 0) for t, a in (("hk", "spectators"), ("sg", "athletes"), ("sg", "spectators"))]
+    share = demographics.locality_share(enriched, catalog, tenant_flags(settings(spark))).collect()
+    assert [tuple(r) for r in share] == [("hk", "athletes", 3, 20, 13, 87)]
 
 
 def test_growth_and_projection(spark):
@@ -58,6 +63,33 @@ def test_capacity_fill_text_and_percent(spark):
     assert got["RACE PRO WOMEN"] == ("50", None)
 
 
+SUMMARY = ("region_schema string, event_id string, ticket_type_id string, ticket_name string, ticket_category string, "
+           "ticket_event_day string, total_count bigint")
+
+
+def test_capacity_by_day_names_groups_and_passes(spark):
+    summary = spark.createDataFrame(
+        [("hk", "ev1", "a", "Spectator 2 Days and 3 Days", "spectator", "saturday", 20), ("hk", "ev1", "b", "Spectator 2 DAYS", "spectator", "friday", 7),
+         ("hk", "ev1", "c", "RACE MEN Spectator 2 days | Saturday", "spectator", "saturday", 5), ("hk", "ev1", "d", "Towel", "extra", "sunday", 9)], SUMMARY)
+    capacity = spark.createDataFrame([("hk", "SPECTATOR | 3 DAYS", "MULTI_DAY", 80), ("hk", "SPECTATOR | 2 DAYS", "MULTI_DAY", 0)],
+                                     "region_schema string, ticket_group string, event_day string, capacity int")
+    got = sales.capacity_fill_by_day(summary, capacity, tenant_flags(settings(spark)))
+    assert sorted((r.category, r.event_day, r.capacity, r.formatted_total) for r in got.collect()) == [
+        ("RACE MEN with Adaptive | SATURDAY", "SATURDAY", 0, "5"), ("SPECTATOR | 2 DAYS | MULTI_DAY", "MULTI_DAY", 0, "7 / 0"),
+        ("SPECTATOR | 3 DAYS | MULTI_DAY", "MULTI_DAY", 80, "20 / 80")]
+
+
+def test_category_rollup_lists_all_athlete_types(spark):
+    summary = spark.createDataFrame(
+        [("hk", "ev1", "b", "B", "single", "friday", 2), ("hk", "ev1", None, "N", "double", "friday", 3), ("hk", "ev1", "a", "A", "double", "friday", 4),
+         ("hk", "ev1", "x", "X", "extra", "friday", 50), ("my", "ev9", "x", "X", "extra", "friday", 1)], SUMMARY)
+    tenants = spark.createDataFrame([("hk",), ("hk",), ("jp",)], "region_schema string")
+    got = {tuple(r[:2]): tuple(r[2:5]) for r in sales.category_rollup(summary, tenants, "2024-05-01 00:00:00").collect()}
+    none = (None, None, None)
+    assert got == {("hk", "All_singles"): (2, ["b"], ["B"]), ("hk", "All_doubles"): (7, ["a", None], ["A", "N"]),
+                   ("hk", "Total_athletes"): (9, ["a", "b", None], ["A", "B", "N"]), ("my", "Total_athletes"): none, ("jp", "Total_athletes"): none}
+
+
 def test_coupon_usage_sorts_numerically(spark):
     rows = [("hk", f"a{i}", f"c{i}", "Nine", True, 1 if i < 9 else 0, True, True, None, "s") for i in range(100)]
     rows += [("hk", f"b{i}", f"d{i}", "Eighty", True, 1 if i < 8 else 0, True, True, None, "s") for i in range(10)]

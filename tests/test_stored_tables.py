@@ -1,5 +1,7 @@
 """Stored tables, ranks and joins over rows that are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -88,6 +90,21 @@ def test_contacts_link_over_several_steps(spark):
     assert found == {"1": ("au_3", 3), "2": ("au_3", 3), "3": ("au_3", 3), "4": ("au_4", 1), "5": ("au_5", 1)}
 
 
+def test_a_refresh_empties_a_tenant_whose_tickets_were_cancelled(spark, small, tmp_path):
+    for table in Path(small).iterdir():
+        if table.name != "ticket_feed.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    feed = spark.read.parquet(f"{small}/ticket_feed.parquet")
+    cancelled = feed.withColumn("status", F.when(F.col("region_schema") == "sg", F.lit("CANCELLED")).otherwise(F.col("status")))
+    cancelled.write.parquet(f"{tmp_path}/ticket_feed.parquet")
+    root, as_of = scratch_dir(spark, "emptied"), "2024-05-01 00:00:00"
+    stored.refresh(spark, small, root, as_of)
+    stored.refresh(spark, str(tmp_path), root, as_of)
+    tables = {r.table_name for r in stored.stored_counts(spark, root).where("region_schema = 'sg'").collect()}
+    assert not tables & {"tickets", "ticket_summary", "ticket_addon_summary", "ticket_age_groups", "ticket_under_shop_summary"}
+    assert {"ticket_rejects", "events", "coupons"} <= tables
+
+
 def test_a_refresh_stores_what_the_reports_return(spark, small):
     root, as_of = scratch_dir(spark, "refresh-test"), "2024-05-01 00:00:00"
     stored.refresh(spark, small, root, as_of)

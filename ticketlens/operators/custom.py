@@ -1,4 +1,4 @@
-"""Per-tenant custom form columns and partner redemption lists."""
+"""Form columns that tenants choose themselves, and the redeemed codes of partners."""
 
 from __future__ import annotations
 
@@ -8,45 +8,31 @@ from pyspark.sql import functions as F
 from ticketlens.functions.text import strip
 
 
-def custom_fields(enriched: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add one column per mapped name with the tenant's form answer for its key.
+def custom_fields(admitted: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add a column for each name in ``mapping``, with the answer that the tenant's form has for it.
 
-    ``mapping`` has (region_schema, column, form_key).  A tenant without a
-    mapping for a column gets null.  The mapping is folded into one map per
-    tenant (a configuration-sized table), so tickets are joined once.
+    ``mapping`` has (region_schema, column, form_key), once for each tenant and
+    column.  It is null where a tenant lacks the column or the form the answer.
+    The mapping has the size of a configuration, and becomes one map per tenant,
+    so that tickets are joined once.
     """
     names = sorted(r[0] for r in mapping.select("column").distinct().collect())
-    per_tenant = (mapping.groupBy("region_schema")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("column", "form_key"))).alias("_keys")))
-    j = enriched.join(per_tenant, "region_schema", "left")
-    cols = [F.try_element_at(F.col("form"), F.try_element_at(F.col("_keys"), F.lit(n))).alias(n) for n in names]
-    return j.select("region_schema", "id", *cols)
+    keys = mapping.groupBy("region_schema").agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "form_key"))).alias("_keys"))
+    answers = [F.try_element_at("extraFields", F.try_element_at("_keys", F.lit(n))).alias(n) for n in names]
+    return admitted.join(keys, "region_schema", "left").select("region_schema", F.col("_id").alias("id"), *answers)
 
 
-def mark_redeemed(partner_rows: DataFrame, series_export: DataFrame) -> DataFrame:
-    """Append ``redeemed`` yes/no to a partner's code list from a series export.
+def mark_redeemed(partner_lines: DataFrame, series_export: DataFrame) -> DataFrame:
+    """Add ``redeemed`` to each line of a partner's code list: 'yes', 'no', or '' without a code cell.
 
-    The partner code is the trimmed fourth column; a row with fewer columns gets
-    an empty flag.  The export is ``code;used`` and only ``used == '1'`` counts
-    as redeemed.
+    ``partner_lines`` has the line's ``cells``, of which the fourth is the code.
+    ``series_export`` has each ``code`` and how often it was ``used``, as text;
+    one use makes a code redeemed, also if another line of the export says
+    otherwise.  White space around codes and numbers doesn't count, but case does.
     """
-    code_col = partner_rows.columns[3] if len(partner_rows.columns) > 3 else None
-    redeemed = (series_export.where(F.trim(F.col("used")) == "1")
-                .select(F.trim(F.col("code")).alias("_code")).distinct()
-                .withColumn("_hit", F.lit(True)))
-    if code_col is None:
-        return partner_rows.withColumn("redeemed", F.lit(""))
-    j = partner_rows.join(redeemed, strip(F.col(code_col)) == F.col("_code"), "left")
-    flag = (F.when(F.col(code_col).isNull(), F.lit(""))
-            .when(F.col("_hit"), F.lit("yes")).otherwise(F.lit("no")))
-    return j.select(*[F.col(c) for c in partner_rows.columns], flag.alias("redeemed"))
-
-
-def read_partner_codes(spark, path: str) -> DataFrame:
-    """A partner's code list: a CSV file with any header; the code is the fourth column."""
-    return spark.read.option("header", True).csv(path)
-
-
-def read_series_export(spark, path: str) -> DataFrame:
-    """A series export: ``code;used`` with a header."""
-    return spark.read.option("header", True).option("sep", ";").csv(path)
+    redeemed = series_export.where(strip("used") == "1").select(strip("code").alias("_code"), F.lit("yes").alias("_hit")).distinct()
+    code = strip(F.get("cells", 3))
+    return (partner_lines.withColumn("_code", F.when(code != "", code)).join(redeemed, "_code", "left")
+            .select(*partner_lines.columns, F.when(F.size("cells") > 3, F.coalesce("_hit", F.lit("no")))
+                    .otherwise(F.lit("")).alias("redeemed")))

@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import is_blank
 from ticketlens.operators.events import with_type
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 
-def audience_tickets(enriched: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tickets labelled 'athletes' or 'spectators' by their type's category; others drop out."""
-    aud = (F.when(F.col("ticket_category").isin(*rules.athlete_categories), F.lit("athletes"))
-           .when(F.col("ticket_category") == "spectator", F.lit("spectators")))
-    return with_type(enriched.drop("ticket_name"), catalog, rules).withColumn("audience", aud).where(F.col("audience").isNotNull())
+def audience_counts(enriched: DataFrame, catalog: DataFrame, flags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tickets per tenant, audience and country, and whether the country is the tenant's own.
 
-
-def _locality(flags: DataFrame, rules: Rules) -> DataFrame:
-    return flags.select("region_schema", F.coalesce("locality", F.lit(rules.default_locality)).alias("locality"))
+    Tickets count if they have a country or a nationality, and a type of athletes
+    or spectators.  Every tenant with tickets has a row for both audiences, if
+    need be with count 0.
+    """
+    audience = (F.when(F.col("ticket_category").isin(*rules.athlete_categories), F.lit("athletes"))
+                .when(F.col("ticket_category") == "spectator", F.lit("spectators")))
+    counts = F.col("ticket_type_id").isNotNull() & (F.col("country").isNotNull() | F.col("nationality").isNotNull())
+    per = (with_type(enriched.drop("ticket_name"), catalog, rules)
+           .groupBy("region_schema", audience.alias("audience"), "country").agg(F.count_if(counts).alias("count")))
+    none = [F.struct(F.lit(a).alias("audience"), F.lit(None).cast("string").alias("country"), F.lit(0).cast("long").alias("count"))
+            for a in ("athletes", "spectators")]
+    rows = (per.select("region_schema", F.inline(F.array(F.struct("audience", "country", "count"), *none)))
+            .where(F.col("audience").isNotNull()).groupBy("region_schema", "audience", "country").agg(F.sum("count").alias("count")))
+    locality = flags.select("region_schema", "locality")
+    return rows.join(locality, "region_schema", "left").select(
+        *rows.columns, F.coalesce(F.col("country") == F.coalesce("locality", F.lit(rules.default_locality)), F.lit(False)).alias("local"))
 
 
 def country_names_ci(countries: DataFrame) -> DataFrame:
@@ -29,43 +38,30 @@ def country_names_ci(countries: DataFrame) -> DataFrame:
 
 def nationality_top_k(enriched: DataFrame, catalog: DataFrame, countries: DataFrame, flags: DataFrame,
                       k: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Local country (rank 0), top-k foreign countries (1..k) and Other Countries (k+1) per audience."""
-    a = (audience_tickets(enriched, catalog, rules).where(~is_blank("nationality"))
-         .join(_locality(flags, rules), "region_schema", "left")
-         .withColumn("locality", F.coalesce("locality", F.lit(rules.default_locality))))
-    per = (a.groupBy("region_schema", "audience", "country", "locality").agg(F.count(F.lit(1)).alias("count")))
-    names = country_names_ci(countries)
-    per = per.join(names, F.upper(per["country"]) == names["_ucode"], "left")
-    label = F.coalesce(F.col("_cname"), F.col("country"))
-    is_local = F.coalesce(F.col("country") == F.col("locality"), F.lit(False))
-    local = per.where(is_local).select("region_schema", "audience", F.lit(0).alias("rank"),
-                                       label.alias("country"), "count")
-    foreign = per.where(~is_local & F.col("country").isNotNull()).withColumn("label", label)
-    w = Window.partitionBy("region_schema", "audience").orderBy(F.desc("count"), F.asc("label"), F.asc("country"))
-    foreign = foreign.withColumn("r", F.row_number().over(w))
-    top = foreign.where(F.col("r") <= k).select("region_schema", "audience", F.col("r").alias("rank"),
-                                                 F.col("label").alias("country"), "count")
-    tail_rows = (foreign.where(F.col("r") > k).select("region_schema", "audience", "count")
-                 .unionByName(per.where(~is_local & F.col("country").isNull())
-                              .select("region_schema", "audience", "count")))
-    pairs = per.select("region_schema", "audience").distinct()  # pairs with tickets, from the country counts
-    tail = (pairs.join(tail_rows.groupBy("region_schema", "audience").agg(F.sum("count").alias("n")),
-                       ["region_schema", "audience"], "left")
-            .select("region_schema", "audience", F.lit(k + 1).alias("rank"), F.lit("Other Countries").alias("country"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("count")))
-    return local.unionByName(top).unionByName(tail)
+    """Local country (rank 0), top-k foreign countries (1..k) and Other Countries (k+1) per audience.
+
+    A code in any case and the country's name count together.
+    """
+    counts, names = audience_counts(enriched, catalog, flags, rules), country_names_ci(countries)
+    named = (counts.join(names, F.upper("country") == F.col("_ucode"), "left")
+             .groupBy("region_schema", "audience", "local", F.coalesce("_cname", "country").alias("name"))
+             .agg(F.sum("count").alias("count")).where("count > 0 OR name IS NULL"))
+    order = Window.partitionBy("region_schema", "audience", "local").orderBy(
+        F.col("name").isNull(), F.desc("count"), "name")
+    top = F.when(F.col("local"), F.lit(0)).when(F.col("name").isNull(), F.lit(k + 1)).otherwise(
+        F.least(F.row_number().over(order), F.lit(k + 1)))
+    return (named.select("*", top.alias("rank")).groupBy("region_schema", "audience", "rank")
+            .agg(F.min("name").alias("name"), F.sum("count").alias("count"))
+            .select("region_schema", "audience", "rank",
+                    F.when(F.col("rank") > k, F.lit("Other Countries")).otherwise(F.col("name")).alias("country"), "count"))
 
 
 def locality_share(enriched: DataFrame, catalog: DataFrame, flags: DataFrame,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Local and international totals with whole-number percentages (half to even)."""
-    a = (audience_tickets(enriched, catalog, rules).where(~is_blank("nationality"))
-         .join(_locality(flags, rules), "region_schema", "left")
-         .withColumn("locality", F.coalesce("locality", F.lit(rules.default_locality))))
-    local = F.coalesce(F.col("country") == F.col("locality"), F.lit(False))
-    rows = (a.groupBy("region_schema", "audience")
-            .agg(F.count_if(local).alias("local"), F.count(F.lit(1)).alias("_total")))
-    rows = rows.withColumn("international", F.col("_total") - F.col("local"))
+    """Local and international totals with whole-number percentages (half to even), where there are tickets."""
+    rows = (audience_counts(enriched, catalog, flags, rules).groupBy("region_schema", "audience")
+            .agg(F.coalesce(F.sum(F.when(F.col("local"), F.col("count"))), F.lit(0)).alias("local"), F.sum("count").alias("_total"))
+            .where("_total > 0").withColumn("international", F.col("_total") - F.col("local")))
 
     def pct(c: Column) -> Column:
         return F.bround(c.cast("decimal(20,0)") * 100 / F.col("_total").cast("decimal(20,0)"), 0).cast("int")

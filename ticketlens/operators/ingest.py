@@ -38,7 +38,7 @@ def version_order(form: bool = True) -> Column:
     form get the same tickets without reading it.
     """
     answers = [F.coalesce(F.size("extraFields"), F.lit(-1)).alias("n_form"),
-               F.xxhash64(F.array_sort(F.map_entries("extraFields"))).alias("form")]
+               F.xxhash64(F.map_keys("extraFields"), F.map_values("extraFields")).alias("form")]
     return F.struct(
         F.coalesce(instant_micros("updatedAt"), F.lit(LONG_MIN)).alias("u"),
         F.col("received_at").alias("r"),
@@ -55,17 +55,20 @@ TIE_FIELDS = ("status", "ticketName", "eventId", "transactionId", "ticketTypeId"
               "createdAt", "customerId", "country", "city", "currency")
 
 
-def latest_versions(feed: DataFrame, form: bool = True) -> DataFrame:
+def latest_versions(feed: DataFrame, form: bool = True, answers: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (region_schema, _id): the newest version; exact repeats count once.
 
     Rows without an id cannot be told apart, so each distinct raw row stands
     for itself.  Without ``form`` the registration form is neither read nor returned.
+    With ``answers`` only the answers to these keys are returned: forms may be long, so
+    the others are left behind before tickets are shuffled.
     """
     cols = [c for c in feed.columns if form or c != "extraFields"]
     raw_key = F.when(F.col("_id").isNull(), F.to_json(F.struct(*cols)))
-    picked = (feed.groupBy("region_schema", "_id", raw_key.alias("_raw"))
-              .agg(F.max_by(F.struct(*cols), version_order(form)).alias("v")))
-    return picked.select("v.*")
+    rows = feed.select(*cols, raw_key.alias("_raw"), version_order(form).alias("_order"))
+    if form and answers is not None:
+        rows = rows.withColumn("extraFields", F.map_filter("extraFields", lambda key, _: key.isin(*answers)))
+    return rows.groupBy("region_schema", "_id", "_raw").agg(F.max_by(F.struct(*cols), "_order").alias("v")).select("v.*")
 
 
 def with_admission(latest: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,9 +86,10 @@ def with_admission(latest: DataFrame, settings: DataFrame, rules: Rules = DEFAUL
 
 
 def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES,
-                      form: bool = True) -> DataFrame:
+                      form: bool = True, answers: tuple[str, ...] | None = None) -> DataFrame:
     """Raw columns of the chosen version of every admitted ticket; rows without an id are never admitted."""
-    return with_admission(latest_versions(feed.where(F.col("_id").isNotNull()), form), settings, rules).where(F.col("reason").isNull()).drop("reason")
+    latest = latest_versions(feed.where(F.col("_id").isNotNull()), form, answers)
+    return with_admission(latest, settings, rules).where(F.col("reason").isNull()).drop("reason")
 
 
 @reusable
@@ -135,8 +139,13 @@ def ticket_load(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RUL
 
 
 def ticket_rejects(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Latest versions that fail admission, with the first failing reason."""
-    return (with_admission(latest_versions(feed), settings, rules)
+    """Latest versions that fail admission, with the first failing reason.
+
+    Forms are only read for the few rows without an id, to tell those apart.
+    """
+    named = latest_versions(feed.where(F.col("_id").isNotNull()), form=False)
+    unnamed = latest_versions(feed.where(F.col("_id").isNull())).select(*named.columns)
+    return (with_admission(named.union(unnamed), settings, rules)
             .where(F.col("reason").isNotNull())
             .select("region_schema", F.col("_id").alias("id"), "reason", "status",
                     F.col("eventId").alias("event_id"), F.col("ticketName").alias("ticket_name")))

@@ -41,30 +41,25 @@ def ticket_summary(tickets: DataFrame, catalog: DataFrame, events: DataFrame,
 
 def category_rollup(summary: DataFrame, tenants: DataFrame, as_of: str,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Category totals with aligned type id and name lists, plus Total_athletes per tenant.
+    """Category totals with aligned type id and name lists, plus Total_athletes over all athlete types.
 
-    ``tenants`` holds the tenants that always get a Total_athletes row.
+    Tenants of ``tenants`` or ``summary`` always get a Total_athletes row, with nulls if
+    they have no athlete type.
     """
     groups = F.create_map(*[x for g, c in rules.rollup_groups for x in (F.lit(c), F.lit(g))])
-    per_group = (summary.select("region_schema", groups[F.col("ticket_category")].alias("ticket_group"),
-                                "ticket_type_id", "ticket_name", "total_count")
-                 .where(F.col("ticket_group").isNotNull())
-                 .groupBy("region_schema", "ticket_group")
-                 .agg(F.sum("total_count").alias("total_count"),
-                      F.sort_array(F.collect_list(F.struct(F.col("ticket_type_id").isNull().alias("_null_id"),
-                                                           "ticket_type_id", "ticket_name"))).alias("types")))
-    per_group = per_group.select(
-        "region_schema", "ticket_group", "total_count",
-        F.transform("types", lambda t: t["ticket_type_id"]).alias("ticket_type_ids"),
-        F.transform("types", lambda t: t["ticket_name"]).alias("ticket_names"))
-    athletes = (summary.where(F.col("ticket_category").isin(*rules.athlete_categories))
-                .groupBy("region_schema").agg(F.sum("total_count").alias("total_count")))
-    empty = F.array().cast("array<string>")
-    total = (tenants.select("region_schema").distinct().join(athletes, "region_schema", "left")
-             .select("region_schema", F.lit(rules.total_group).alias("ticket_group"), "total_count",
-                     empty.alias("ticket_type_ids"), empty.alias("ticket_names")))
-    return (per_group.unionByName(total)
-            .withColumn("created_at", F.to_timestamp_ntz(F.lit(as_of))))
+    athlete = F.coalesce(F.col("ticket_category").isin(*rules.athlete_categories), F.lit(False))
+    places = F.array(F.struct(groups[F.col("ticket_category")].alias("ticket_group"), F.lit(True).alias("member")),
+                     F.struct(F.lit(rules.total_group).alias("ticket_group"), athlete.alias("member")))
+    type_ = F.struct(F.col("ticket_type_id").isNull().alias("_null_id"), "ticket_type_id", "ticket_name")
+    rows = summary.select("region_schema", F.inline(places), type_.alias("type"), "total_count").unionByName(
+        tenants.select("region_schema", F.lit(rules.total_group).alias("ticket_group"), F.lit(False).alias("member")),
+        allowMissingColumns=True)
+    types = F.sort_array(F.collect_list(F.when(F.col("member"), F.col("type"))))
+    return (rows.where(F.col("ticket_group").isNotNull()).groupBy("region_schema", "ticket_group")
+            .agg(F.sum(F.when(F.col("member"), F.col("total_count"))).alias("total_count"), types.alias("types"))
+            .withColumn("types", F.when(F.size("types") > 0, F.col("types")))
+            .select("region_schema", "ticket_group", "total_count", F.col("types.ticket_type_id").alias("ticket_type_ids"),
+                    F.col("types.ticket_name").alias("ticket_names"), F.to_timestamp_ntz(F.lit(as_of)).alias("created_at")))
 
 
 def with_capacity_group(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -108,21 +103,18 @@ def _sunday_relabel(group, day, exclude_flag, rules: Rules):
 
 def capacity_fill_by_day(summary: DataFrame, capacity: DataFrame, flags: DataFrame,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tickets sold against capacity per sales group and race day."""
-    g = (with_capacity_group(summary, rules).where(F.col("ticket_category") != "extra")
+    """Tickets sold against capacity per sales group and race day; passes for several days have a day of their own."""
+    g = (with_capacity_group(summary, rules)
          .join(flags.select("region_schema", "exclude_adaptive_sunday"), "region_schema", "left"))
     lname = F.lower("ticket_name")
     day = F.upper("ticket_event_day")
-    spectator = F.col("ticket_category") == "spectator"
-    multi = (F.when(lname.contains("2 days"), F.lit("SPECTATOR | 2 DAYS"))
-             .when(lname.contains("3 days"), F.lit("SPECTATOR | 3 DAYS")))
-    group = (F.when(spectator & multi.isNotNull(), multi).when(spectator, F.lit("SPECTATOR"))
-             .otherwise(_sunday_relabel(F.col("capacity_group"), day,
-                                        F.coalesce("exclude_adaptive_sunday", F.lit(False)), rules)))
-    lookup_day = F.when(spectator & multi.isNotNull(), F.lit("MULTI_DAY")).otherwise(day)
-    label = F.when(spectator & multi.isNotNull(), multi).otherwise(F.concat_ws(" | ", group, day))
-    rows = (g.select("region_schema", group.alias("grp"), lookup_day.alias("event_day"),
-                     label.alias("category"), "total_count")
+    multi = F.when(F.col("capacity_group") == "SPECTATOR", F.when(lname.contains("3 days"), F.lit("SPECTATOR | 3 DAYS"))
+                   .when(lname.contains("2 days"), F.lit("SPECTATOR | 2 DAYS")))
+    group = F.coalesce(multi, _sunday_relabel(F.col("capacity_group"), day,
+                                              F.coalesce("exclude_adaptive_sunday", F.lit(False)), rules))
+    race_day = F.when(multi.isNotNull(), F.lit("MULTI_DAY")).otherwise(day)
+    rows = (g.select("region_schema", group.alias("grp"), race_day.alias("event_day"),
+                     F.concat_ws(" | ", group, race_day).alias("category"), "total_count")
             .where(F.col("grp").isNotNull())
             .groupBy("region_schema", "category", "grp", "event_day")
             .agg(F.sum("total_count").alias("total")))
@@ -132,7 +124,7 @@ def capacity_fill_by_day(summary: DataFrame, capacity: DataFrame, flags: DataFra
     capacity_col = F.coalesce(F.col("cap"), F.lit(0))
     return j.select(
         "region_schema", "category", "event_day", "total", capacity_col.alias("capacity"),
-        F.concat_ws(" / ", F.col("total").cast("string"), capacity_col.cast("string")).alias("formatted_total"),
+        F.concat_ws(" / ", F.col("total").cast("string"), F.col("cap").cast("string")).alias("formatted_total"),
         _percent(F.col("total"), capacity_col).alias("percentage_total"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.operators import coupons, dimensions, events, ingest, sales, teams
 from ticketlens.rules import DEFAULT_RULES, Rules
@@ -16,15 +17,17 @@ class Inputs:
     """Raw tables of ``folder`` and the clean tables every report shares.
 
     Every property is a lazy DataFrame; nothing is computed until a report is
-    collected or written.
+    collected or written.  ``answers`` names the answers of the registration
+    form that a report needs, and so keeps the rest of it out of the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
-                 as_of: str = "2024-05-01"):
+                 as_of: str = "2024-05-01", answers: tuple[str, ...] | None = None):
         self.spark = spark
         self.folder = folder
         self.rules = rules
         self.as_of = as_of
+        self.answers = answers
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -49,7 +52,10 @@ class Inputs:
 
     @cached_property
     def admitted(self) -> DataFrame:
-        return ingest.admitted_versions(self.feed, self.settings, self.rules)
+        if self.answers == ():
+            return ingest.admitted_versions(self.feed, self.settings, self.rules, form=False).withColumn(
+                "extraFields", F.lit(None).cast("map<string,string>"))
+        return ingest.admitted_versions(self.feed, self.settings, self.rules, answers=self.answers)
 
     @cached_property
     def tickets(self) -> DataFrame:

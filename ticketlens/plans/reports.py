@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    audits, backfill, contacts, coupons, demographics, events, history, ingest, repair, sales, shops, teams,
+    audits, backfill, contacts, coupons, custom, demographics, events, history, ingest, repair, sales, shops, teams,
 )
 from ticketlens.plans.inputs import Inputs
+from ticketlens.rules import DEFAULT_RULES
 from ticketlens.sources import settings as settings_mod
 
 
-def _in(spark: SparkSession, folder: str) -> Inputs:
-    return Inputs(spark, folder)
+def _in(spark: SparkSession, folder: str, *answers: str) -> Inputs:
+    """Inputs with these form answers, or with the whole form if none is named."""
+    return Inputs(spark, folder, answers=answers or None)
+
+
+#: Form answers about gyms and clubs.
+GYM_ANSWERS = (DEFAULT_RULES.gym_answer_key,
+               *[key for _, _, *keys in DEFAULT_RULES.gym_answers for key in keys if key])
 
 
 # ingest
@@ -46,13 +53,20 @@ def ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def gym_affiliation(spark: SparkSession, folder: str) -> DataFrame:
     """Gym membership status, gym and location of each admitted ticket."""
-    i = _in(spark, folder)
+    i = _in(spark, folder, *GYM_ANSWERS)
     return ingest.gym_affiliation(i.admitted, i.rules)
 
 
+def custom_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of each admitted ticket in the extra columns that its tenant's settings name."""
+    mapping = settings_mod.form_columns(_in(spark, folder).raw("field_settings"))
+    keys = [r[0] for r in mapping.select("form_key").where("form_key IS NOT NULL").distinct().collect()]
+    return custom.custom_fields(Inputs(spark, folder, answers=tuple(keys)).admitted, mapping)
+
+
 def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets grouped by shared buyers, e-mail addresses and phone numbers."""
-    return contacts.contact_groups(_in(spark, folder).admitted)
+    return contacts.contact_groups(_in(spark, folder, "email", "phone").admitted)
 
 
 # events, shops and dimensions
@@ -144,7 +158,7 @@ def addon_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def addon_products(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.addon_products(_in(spark, folder).admitted)
+    return ingest.addon_products(Inputs(spark, folder, answers=()).admitted)
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +228,7 @@ def _athletes(i: Inputs) -> DataFrame:
 
 
 def athlete_divisions(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.athlete_divisions(_athletes(_in(spark, folder)))
+    return teams.athlete_divisions(_athletes(_in(spark, folder, "birth_date")))
 
 
 def _entries(i: Inputs) -> DataFrame:
@@ -222,15 +236,15 @@ def _entries(i: Inputs) -> DataFrame:
 
 
 def doubles_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.doubles_pairs(_entries(_in(spark, folder)))
+    return teams.doubles_pairs(_entries(_in(spark, folder, "birth_date")))
 
 
 def relay_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.relay_teams(_entries(_in(spark, folder)))
+    return teams.relay_teams(_entries(_in(spark, folder, "birth_date")))
 
 
 def race_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.race_entries(_entries(_in(spark, folder)))
+    return teams.race_entries(_entries(_in(spark, folder, "birth_date")))
 
 
 def _age_groups(i: Inputs) -> DataFrame:
@@ -238,28 +252,28 @@ def _age_groups(i: Inputs) -> DataFrame:
 
 
 def age_group_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _age_groups(_in(spark, folder))
+    return _age_groups(_in(spark, folder, "birth_date"))
 
 
 def age_groups_combined(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.age_groups_combined(_age_groups(_in(spark, folder)))
+    return teams.age_groups_combined(_age_groups(_in(spark, folder, "birth_date")))
 
 
 def age_group_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "birth_date")
     return teams.age_group_matrix(_age_groups(i), i.flags)
 
 
 def average_age(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.average_age(_athletes(_in(spark, folder)))
+    return teams.average_age(_athletes(_in(spark, folder, "birth_date")))
 
 
 def division_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return teams.division_catalog(_athletes(_in(spark, folder)))
+    return teams.division_catalog(_athletes(Inputs(spark, folder, answers=())))
 
 
 def ordered_age_report(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "birth_date")
     return teams.ordered_age_report(_age_groups(i), i.capacity, i.flags, i.rules)
 
 
@@ -270,45 +284,45 @@ def team_headcount_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gender_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.gender_mismatch_audit(_athletes(_in(spark, folder)))
+    return audits.gender_mismatch_audit(_athletes(_in(spark, folder, "gender")))
 
 
 def mixed_team_audit(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "gender")
     return audits.mixed_team_audit(_athletes(i), i.rules)
 
 
 def underage_athletes(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.underage_athletes(_athletes(_in(spark, folder)))
+    return audits.underage_athletes(_athletes(_in(spark, folder, "birth_date")))
 
 
 # demographics
 def nationality_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "nationality")
     return demographics.nationality_top_k(_enriched(i), i.catalog, i.countries, i.flags, k, i.rules)
 
 
 def locality_share(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "nationality")
     return demographics.locality_share(_enriched(i), i.catalog, i.flags, i.rules)
 
 
 def residence_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, "region_of_residence")
     return demographics.residence_distribution(i.profile, i.countries)
 
 
 def gym_details(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+    i = _in(spark, folder, *GYM_ANSWERS)
     return demographics.gym_details(_enriched(i), i.countries)
 
 
 def gym_membership_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return demographics.gym_membership_totals(_in(spark, folder).profile)
+    return demographics.gym_membership_totals(_in(spark, folder, DEFAULT_RULES.gym_answer_key).profile)
 
 
 def returning_athletes(spark: SparkSession, folder: str) -> DataFrame:
-    return demographics.returning_athletes(_in(spark, folder).profile)
+    return demographics.returning_athletes(_in(spark, folder, "returning_athlete", "returning_athlete_city").profile)
 
 
 # partner shops
@@ -354,6 +368,12 @@ def coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
     return coupons.coupon_usage(_in(spark, folder).coupons)
 
 
+def mark_redeemed(spark: SparkSession, folder: str) -> DataFrame:
+    """The code list given to partners, with a flag for the codes that were redeemed."""
+    i = _in(spark, folder)
+    return custom.mark_redeemed(i.raw("partner_code_lines"), i.raw("series_export_lines"))
+
+
 def untracked_used_codes(spark: SparkSession, folder: str) -> DataFrame:
     i = _in(spark, folder)
     return coupons.untracked_used_codes(i.coupons, i.tracked)
@@ -374,7 +394,7 @@ def distributed_code_status(spark: SparkSession, folder: str) -> DataFrame:
 def registrant_search(spark: SparkSession, folder: str, term: str = "7", limit: int = 5) -> DataFrame:
     from ticketlens.operators.search import registrant_search as search
 
-    i = _in(spark, folder)
+    i = _in(spark, folder, "email")
     return search(_enriched(i), term, limit)
 
 

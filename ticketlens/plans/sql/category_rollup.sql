@@ -8,8 +8,11 @@ SELECT region_schema,
 FROM summary WHERE ticket_category IN ('single', 'double', 'relay', 'spectator')
 GROUP BY ALL
 UNION ALL
-SELECT e.region_schema, 'Total_athletes' AS ticket_group,
-       (SELECT sum(total_count) FROM summary s
-        WHERE s.region_schema = e.region_schema AND s.ticket_category IN ('single', 'double', 'relay'))::BIGINT,
-       []::VARCHAR[], []::VARCHAR[], TIMESTAMP '2024-05-01 00:00:00'
-FROM (SELECT DISTINCT region_schema FROM ev) e
+SELECT e.region_schema, 'Total_athletes' AS ticket_group, sum(total_count)::BIGINT,
+       list(ticket_type_id ORDER BY ticket_type_id, ticket_name) FILTER (WHERE ticket_category IS NOT NULL),
+       list(ticket_name ORDER BY ticket_type_id, ticket_name) FILTER (WHERE ticket_category IS NOT NULL),
+       TIMESTAMP '2024-05-01 00:00:00'
+FROM (SELECT region_schema FROM ev UNION SELECT region_schema FROM summary) e
+LEFT JOIN (SELECT * FROM summary WHERE ticket_category IN ('single', 'double', 'relay')) s
+       ON s.region_schema = e.region_schema
+GROUP BY e.region_schema

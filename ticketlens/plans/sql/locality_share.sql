@@ -8,7 +8,7 @@ WITH aud AS (
                    AND s.ticket_type_id = p.ticket_type_id
     LEFT JOIN flags f ON f.region_schema = p.region_schema
     WHERE s.ticket_category IN ('single', 'double', 'relay', 'spectator')
-      AND p.nationality IS NOT NULL AND NOT regexp_matches(p.nationality, '^\s*$')
+      AND (p.nationality IS NOT NULL OR p.country IS NOT NULL)
 ),
 g AS (SELECT region_schema, audience, (count(*) FILTER (WHERE is_local))::BIGINT AS local, count(*)::BIGINT AS total FROM aud GROUP BY ALL)
 SELECT region_schema, audience, local, total - local AS international,

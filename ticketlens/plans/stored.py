@@ -21,13 +21,19 @@ TABLES = ("events", "tickets", "ticket_rejects", "ticket_summary", "summary_repo
           "coupons", "coupon_usage_summary", "ticket_capacity_configs", "event_capacity_configs", "country_configs")
 
 
+def _rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    table = TenantTable(spark, path).read()
+    return spark.createDataFrame([], like.schema) if table is None else table
+
+
 class StoredInputs(Inputs):
     """Inputs whose tickets come from the tables that a refresh stored under ``root``, not from the feed."""
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
         super().__init__(spark, folder)
-        self.admitted = TenantTable(spark, f"{root}/{VERSIONS}").read()
-        self.tickets = TenantTable(spark, f"{root}/tickets").read()
+        fresh = Inputs(spark, folder)  # for the columns of a table without rows
+        self.admitted = _rows(spark, f"{root}/{VERSIONS}", fresh.admitted)
+        self.tickets = _rows(spark, f"{root}/tickets", fresh.tickets)
 
 
 def _loads(i: Inputs) -> dict[str, DataFrame]:
@@ -61,16 +67,16 @@ def refresh(spark: SparkSession, folder: str, root: str, as_of: str, read_feed:
 
     With ``read_feed`` off, only the summaries are built, from the stored
     tickets.  ``keep_history`` adds the category totals to the snapshot history
-    instead of replacing them.  A table keeps its contents if its write fails.
+    instead of replacing them.  A table keeps its contents if its write fails,
+    and a tenant without rows in this run has none afterwards.
     """
     def store(name: str, table: DataFrame) -> None:
-        TenantTable(spark, f"{root}/{name}").replace_tenants(table)
+        TenantTable(spark, f"{root}/{name}").replace_all(table)
 
     if read_feed:
         for name, table in _loads(Inputs(spark, folder)).items():
             store(name, table)
-        versions = TenantTable(spark, f"{root}/{VERSIONS}").read()
-        store("tickets", ingest.ticket_table(versions))
+        store("tickets", ingest.ticket_table(_rows(spark, f"{root}/{VERSIONS}", Inputs(spark, folder).admitted)))
     i = StoredInputs(spark, folder, root)
     for name, table in _summaries(i).items():
         store(name, table)

@@ -8,23 +8,28 @@ its page again.  Records stay JSON text until Spark parses them with the
 declared schema, so the parsing runs JVM-side.
 
 The HTTP call is injected: a ``transport`` takes a :class:`PageRequest` and
-returns ``(total, records)`` with each record as JSON text.  It must be
-picklable, since it runs on the executors.
+returns ``(total, records)`` with each record as JSON text, or only the records
+where the service lists all of them at once.  It must be picklable, since it
+runs on the executors.
+
+Conditions on ``event_id`` and ``active`` become part of the request, so the
+service sends no other records.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, InputPartition
 
-from ticketlens.sources.tables import COUPON_FEED, EVENT_FEED, TICKET_FEED
+from ticketlens.sources.tables import COUPON_FEED, COUPON_SERIES_FEED, EVENT_FEED, TICKET_FEED
 
 # Ticket statuses the ticket listing asks for.
 LISTED_STATUSES = ("VALID", "DETAILSREQUIRED")
@@ -37,11 +42,15 @@ class PageRequest:
     offset: int
     limit: int
     statuses: tuple[str, ...] = ()
+    filters: tuple[tuple[str, object], ...] = ()  # such as ("event_id", "e1") and ("active", True)
 
 
-Transport = Callable[[PageRequest], tuple[int, list[str]]]
+Transport = Callable[[PageRequest], tuple[int, list[str]] | list[str]]
 
-PAGE_ROWS = "region_schema string, page_no int, received_at timestamp_ntz, record string"
+PAGE_ROWS = ("region_schema string, page_no int, received_at timestamp_ntz, event_id string, active boolean, "
+             "record string")
+#: Columns that the service can filter by, with their names in a record.
+FILTERED = {"event_id": "eventId", "active": "active"}
 
 
 @dataclass(frozen=True)
@@ -58,23 +67,35 @@ class _PageReader(DataSourceReader):
         self.tenants = tenants
         self.page_size = page_size
         self.statuses = statuses
+        self.filters: dict[str, object] = {}
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Take the equality conditions that the service knows; Spark applies the others."""
+        for f in filters:
+            if isinstance(f, EqualTo) and f.attribute[0] in FILTERED and f.attribute[0] not in self.filters:
+                self.filters[f.attribute[0]] = f.value
+            else:
+                yield f
 
-    def _request(self, tenant: str, offset: int, limit: int) -> PageRequest:
-        return PageRequest(self.resource, tenant, offset, limit, self.statuses)
+    def _ask(self, tenant: str, offset: int, limit: int) -> tuple[int | None, list[str]]:
+        """Number of records and those of a page; no number if the service lists all at once."""
+        answer = self.transport(PageRequest(self.resource, tenant, offset, limit, self.statuses, tuple(self.filters.items())))
+        return answer if isinstance(answer, tuple) else (None, answer)
 
     def partitions(self) -> list[_Page]:
         pages = []
         for tenant in self.tenants:
-            total, _ = self.transport(self._request(tenant, 0, 1))
-            pages += [_Page(tenant, p) for p in range(math.ceil(total / self.page_size))]
+            total, _ = self._ask(tenant, 0, 1)
+            pages += [_Page(tenant, p) for p in range(1 if total is None else math.ceil(total / self.page_size))]
         return pages
 
     def read(self, partition: _Page) -> Iterator[tuple]:
-        _, records = self.transport(self._request(partition.tenant, partition.page_no * self.page_size,
-                                                  self.page_size))
+        _, records = self._ask(partition.tenant, partition.page_no * self.page_size, self.page_size)
         received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         for r in records:
-            yield partition.tenant, partition.page_no, received, r
+            own = {} if len(self.filters) == len(FILTERED) else json.loads(r)
+            event, active = [self.filters.get(c, own.get(name)) for c, name in FILTERED.items()]
+            yield partition.tenant, partition.page_no, received, event, active, r
 
 
 def register_page_source(spark: SparkSession, transport: Transport, name: str = "ticketing_pages") -> str:
@@ -82,8 +103,10 @@ def register_page_source(spark: SparkSession, transport: Transport, name: str =
 
     Options: ``resource`` (tickets, coupons or events), ``tenants`` (comma-separated),
     ``page_size`` (default 1000) and ``statuses`` (comma-separated, tickets
-    default to VALID and DETAILSREQUIRED).
+    default to VALID and DETAILSREQUIRED).  Turns on the session's setting for
+    conditions that Python data sources take over.
     """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
     class PageSource(DataSource):
         @classmethod
@@ -115,16 +138,17 @@ def _records(pages: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, transport: Transport, resource: str, schema: T.StructType,
-               tenants: list[str], page_size: int = 1000) -> DataFrame:
+               tenants: list[str], page_size: int = 1000, where: Column | None = None) -> DataFrame:
     """Records of ``resource`` for ``tenants``, read page by page and parsed into ``schema``.
 
     ``schema`` may hold region_schema, received_at and page_no; they are
-    filled from the fetch, every other field from the record.
+    filled from the fetch, every other field from the record.  ``where`` is a
+    condition on ``event_id`` and ``active``.
     """
     name = register_page_source(spark, transport)
     pages = (spark.read.format(name).option("resource", resource).option("tenants", ",".join(tenants))
              .option("page_size", str(page_size)).load())
-    return _records(pages, schema)
+    return _records(pages if where is None else pages.where(where), schema)
 
 
 def read_ticket_pages(spark: SparkSession, transport: Transport, tenants: list[str],
@@ -134,9 +158,32 @@ def read_ticket_pages(spark: SparkSession, transport: Transport, tenants: list[s
 
 
 def read_coupon_pages(spark: SparkSession, transport: Transport, tenants: list[str],
-                      page_size: int = 1000) -> DataFrame:
-    """Coupons of ``tenants`` as the listing returns them, page by page, in the coupon feed's schema."""
-    return read_pages(spark, transport, "coupons", COUPON_FEED, tenants, page_size)
+                      page_size: int = 1000, event_id: str | None = None) -> DataFrame:
+    """Coupons of ``tenants`` as the listing returns them, page by page, in the coupon feed's schema.
+
+    With ``event_id``, only the active coupons of that event are asked for.
+    """
+    where = None if event_id is None else (F.col("event_id") == event_id) & (F.col("active") == F.lit(True))
+    return read_pages(spark, transport, "coupons", COUPON_FEED, tenants, page_size, where)
+
+
+def read_coupon_series(spark: SparkSession, transport: Transport, tenants: list[str]) -> DataFrame:
+    """Coupon series of ``tenants``, which the service lists all at once, in the schema of the series feed."""
+    return read_pages(spark, transport, "series", COUPON_SERIES_FEED, tenants)
+
+
+def coupon_scan(spark: SparkSession, transport: Transport, tenants: list[str], event_id: str,
+                page_size: int = 1000) -> DataFrame:
+    """The active coupons of one event with their series, and the series without such coupons.
+
+    A coupon of an unknown series has no ``series_name``; a series without coupons has a row
+    with null coupon columns.
+    """
+    coupons = read_coupon_pages(spark, transport, tenants, page_size, event_id).select(
+        "region_schema", F.col("couponSeriesId").alias("series_id"), F.col("_id").alias("id"), "code", "name", "used")
+    series = read_coupon_series(spark, transport, tenants).select(
+        "region_schema", F.col("_id").alias("series_id"), F.col("name").alias("series_name"), F.col("active").alias("series_active"))
+    return coupons.join(series, ["region_schema", "series_id"], "full")
 
 
 def read_event_pages(spark: SparkSession, transport: Transport, tenants: list[str],

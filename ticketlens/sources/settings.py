@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.functions.text import is_blank
 from ticketlens.rules import DEFAULT_RULES, Rules
 
 KEY_PATTERN = r"^EVENT_CONFIGS__(.+?)__(.+)$"
@@ -47,6 +48,19 @@ def tenant_flags(settings: DataFrame) -> DataFrame:
     )
 
 
+def form_columns(lines: DataFrame) -> DataFrame:
+    """(region_schema, column, form_key) from lines ``EVENT_CONFIGS__<region>__field_<column>`` and their values.
+
+    Columns are named in any case, and the last line of a column counts.  A blank
+    value leaves the column without a form key.
+    """
+    named = settings_long(lines.select("key", F.struct("position", "value").alias("value"))).where(F.col("param").startswith("field_"))
+    key = F.col("last.value")
+    return (named.groupBy(F.col("region").alias("region_schema"), F.lower(F.substring("param", 7, 1000)).alias("column"))
+            .agg(F.max("value").alias("last")).where("column <> ''")
+            .select("region_schema", "column", F.when(~is_blank(key), key).alias("form_key")))
+
+
 def event_settings_pivot(settings: DataFrame) -> DataFrame:
     """One settings row per tenant that has a non-empty schema name."""
     longf = settings_long(settings)

@@ -157,19 +157,39 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols)
 
-    def _versions(self) -> list[str]:
-        return [d for d in _list_dirs(self.spark, self.root)
-                if d.startswith("v") and _exists(self.spark, f"{self.root}/{d}/_partitions.json")]
+    def _newest(self) -> str | None:
+        """The newest version that was written to its end."""
+        return next((d for d in reversed(_list_dirs(self.spark, self.root))
+                     if d.startswith("v") and _exists(self.spark, f"{self.root}/{d}/_partitions.json")), None)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._newest() is not None
 
     def _latest(self) -> dict[tuple, str]:
-        versions = self._versions()
-        if not versions:
+        newest = self._newest()
+        if newest is None:
             return {}
         return {tuple(part): v for part, v in
-                json.loads(_read_text(self.spark, f"{self.root}/{versions[-1]}/_partitions.json"))}
+                json.loads(_read_text(self.spark, f"{self.root}/{newest}/_partitions.json"))}
+
+    def _new_version(self) -> str:
+        newest = self._newest()
+        return f"v{int(newest[1:9]) + 1 if newest else 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(self, version: str, held: dict[tuple, str]) -> str:
+        path = f"{self.root}/{version}"
+        _write_text(self.spark, f"{path}/_partitions.json", json.dumps([[list(p), v] for p, v in sorted(held.items())]))
+        return path
+
+    def replace_all(self, df: DataFrame) -> str:
+        """Write ``df`` as the whole table: partitions that it has no rows for become empty."""
+        version = self._new_version()
+        df.write.mode("errorifexists").partitionBy(*self.partition_cols).parquet(f"{self.root}/{version}")
+        found = [()]
+        for column in self.partition_cols:
+            found = [(*part, d.partition("=")[2]) for part in found
+                     for d in _list_dirs(self.spark, self._path(version, part)) if d.startswith(f"{column}=")]
+        return self._commit(version, {part: version for part in found})
 
     def _path(self, version: str, part: tuple) -> str:
         return "/".join([f"{self.root}/{version}"] + [f"{c}={v}" for c, v in zip(self.partition_cols, part)])
@@ -180,16 +200,11 @@ class VersionedTable:
         if partitions is None:
             partitions = [tuple(r) for r in df.select(*cols).distinct().collect()]
         partitions = sorted({tuple(str(x) for x in p) for p in partitions})
-        versions = self._versions()
-        n = int(versions[-1][1:9]) + 1 if versions else 1
-        version = f"v{n:08d}-{uuid.uuid4().hex[:12]}"
-        vdir = f"{self.root}/{version}"
+        version = self._new_version()
         key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
         wanted = ["\u0001".join(p) for p in partitions]
-        df.where(key.isin(wanted)).write.mode("errorifexists").partitionBy(*cols).parquet(vdir)
-        held = self._latest() | {p: version for p in partitions}
-        _write_text(self.spark, f"{vdir}/_partitions.json", json.dumps([[list(p), v] for p, v in sorted(held.items())]))
-        return vdir
+        df.where(key.isin(wanted)).write.mode("errorifexists").partitionBy(*cols).parquet(f"{self.root}/{version}")
+        return self._commit(version, self._latest() | {p: version for p in partitions})
 
     def read(self, partitions: list[tuple] | None = None) -> DataFrame | None:
         """Rows of every partition (or of the given ones) from their newest versions; None when empty."""

@@ -89,6 +89,12 @@ GROUP_SNAPSHOTS = T.StructType([
     T.StructField("ticket_type_ids", T.ArrayType(S)), T.StructField("ticket_names", T.ArrayType(S)),
 ])
 
+FIELD_SETTINGS = T.StructType([T.StructField("key", S), T.StructField("value", S), T.StructField("position", T.IntegerType())])
+
+PARTNER_CODE_LINES = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("cells", T.ArrayType(S))])
+
+SERIES_EXPORT_LINES = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("code", S), T.StructField("used", S)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "ticket_feed": TICKET_FEED,
     "event_feed": EVENT_FEED,
@@ -101,6 +107,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "distributed_codes": DISTRIBUTED_CODES,
     "repair_attempts": REPAIR_ATTEMPTS,
     "group_snapshots": GROUP_SNAPSHOTS,
+    "field_settings": FIELD_SETTINGS,
+    "partner_code_lines": PARTNER_CODE_LINES,
+    "series_export_lines": SERIES_EXPORT_LINES,
 }
 
 
