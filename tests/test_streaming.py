@@ -1,34 +1,58 @@
+"""Streams over feed rows that are made up for the tests."""
+
 import datetime as dt
 
-from ticketlens.operators import ingest
-from ticketlens.sources.store import scratch_dir
-from ticketlens.streaming.refresh import current_tickets, start_ticket_refresh
-from tests.builders import feed, settings
-
-
-def land(spark, rows, folder, name):
-    feed(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}")
-
-
-def test_stream_equals_full_reload_after_restart(spark):
-    root = scratch_dir(spark, "stream")
-    src, state, chk = f"{root}/landing", f"{root}/state", f"{root}/checkpoint"
-    s = settings(spark)
-    b1 = [{"_id": "a", "status": "DETAILSREQUIRED"}, {"_id": "b", "updatedAt": "2024-03-01T00:00:00Z"},
-          {"_id": None, "barcode": "x"}]
-    b2 = [{"_id": "a", "status": "VALID", "updatedAt": "2024-02-02T00:00:00Z"},
-          {"_id": "b", "status": "CANCELLED", "updatedAt": "2024-03-05T00:00:00Z"}]
-    # an older valid version of the cancelled ticket arrives late
-    b3 = [{"_id": "b", "status": "VALID", "updatedAt": "2024-03-02T00:00:00Z",
-           "received_at": dt.datetime(2024, 4, 1)}, {"_id": "c"}]
-    land(spark, b1, src, "p1")
-    q = start_ticket_refresh(spark, f"{src}/*", s, state, chk, buckets=4, max_files_per_trigger=1)
-    q.awaitTermination()
-    land(spark, b2, src, "p2")
-    land(spark, b3, src, "p3")
-    q = start_ticket_refresh(spark, f"{src}/*", s, state, chk, buckets=4, max_files_per_trigger=1)
-    q.awaitTermination()
-    got = sorted(current_tickets(spark, state, s).collect())
-    want = sorted(ingest.ticket_load(feed(spark, b1 + b2 + b3), s).collect())
-    assert got == want
-    assert sorted(r["id"] for r in got) == ["a", "c"]
+import pytest
+
+from ticketlens.operators import ingest, sales
+from ticketlens.operators.events import event_load, ticket_type_catalog
+from ticketlens.sources.store import read_snapshots, scratch_dir
+from ticketlens.streaming.refresh import current_tickets, start_snapshot_stream, start_ticket_refresh
+from tests.builders import events, feed, settings
+
+BATCHES = [
+    [{"_id": "a", "status": "DETAILSREQUIRED"}, {"_id": "b", "updatedAt": "2024-03-01T00:00:00Z", "ticketTypeId": "type2"},
+     {"_id": None, "barcode": "x"}, *[{"_id": f"t{k}"} for k in range(200)]],
+    [{"_id": "a", "status": "VALID", "updatedAt": "2024-02-02T00:00:00Z", "ticketTypeId": "type2"},
+     {"_id": "b", "status": "CANCELLED", "updatedAt": "2024-03-05T00:00:00Z"}],
+    # an older valid version of the cancelled ticket arrives late, and two versions differ only in their names
+    [{"_id": "b", "status": "VALID", "updatedAt": "2024-03-02T00:00:00Z", "received_at": dt.datetime(2024, 4, 1)}, {"_id": "c"},
+     {"_id": "t1", "ticketTypeId": None, "page_no": None}, {"_id": "t2", "ticketTypeId": "type3", "ticketName": "RACE Z"}, {"_id": None, "barcode": "x"}],
+]
+
+
+@pytest.fixture
+def run(spark):
+    """Land the batches one by one and run a stream over them, which is stopped in between."""
+    def run(start):
+        source = scratch_dir(spark, "landing")
+        for part in (BATCHES[:1], BATCHES[1:]):
+            for rows in part:
+                feed(spark, rows).coalesce(1).write.parquet(f"{source}/p{BATCHES.index(rows)}")
+            start(f"{source}/*").awaitTermination()
+    return run
+
+
+@pytest.mark.parametrize("batches_per_base", [2, 96])
+def test_stream_equals_full_reload_after_restart(spark, run, batches_per_base):
+    root, s = scratch_dir(spark, "stream"), settings(spark)
+    run(lambda source: start_ticket_refresh(spark, source, f"{root}/state", f"{root}/checkpoint", 1, batches_per_base=batches_per_base))
+    got = sorted(current_tickets(spark, f"{root}/state", s).collect(), key=str)
+    assert got == sorted(ingest.ticket_load(feed(spark, sum(BATCHES, [])), s).collect(), key=str)
+    assert {r["id"] for r in got} == {"a", "c", *[f"t{k}" for k in range(200)]}
+    second = read_snapshots(spark, f"{root}/state/changes", labels=["0000000001"])
+    assert sorted(r["_id"] for r in second.collect()) == ["a", "b"]  # and none of the tickets that did not change
+
+
+def test_totals_of_each_batch_equal_a_new_count(spark, run):
+    root, s = scratch_dir(spark, "totals"), settings(spark)
+    event_feed = events(spark, [("type1", "RACE MEN | Saturday"), ("type2", "RACE DOUBLES MEN | Sunday")])
+    run(lambda source: start_snapshot_stream(spark, source, s, event_feed, root, f"{root}/checkpoint", 1))
+    for k in range(3):
+        tickets = ingest.ticket_load(feed(spark, sum(BATCHES[:k + 1], [])), s)
+        evs = event_load(event_feed, s)
+        summary = sales.ticket_summary(tickets, ticket_type_catalog(event_feed, s), evs)
+        as_of = "2024-04-01 00:00:00" if k == 2 else "2024-02-01 00:01:00"
+        found = read_snapshots(spark, f"{root}/totals", labels=[f"{k:010d}"])
+        assert {r.batch_id for r in found.collect()} == {k}
+        assert sorted(found.drop("batch_id").collect(), key=str) == sorted(sales.category_rollup(summary, evs, as_of).collect(), key=str)

@@ -23,7 +23,12 @@ KEY = ["region_schema", "event_id", "ticket_type_id"]
 def ticket_summary(tickets: DataFrame, catalog: DataFrame, events: DataFrame,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tickets per event and type, named from the event catalogue ('' when absent)."""
-    counts = tickets.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total_count"))
+    return summary_of_counts(tickets.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total_count")), catalog, events, rules)
+
+
+def summary_of_counts(counts: DataFrame, catalog: DataFrame, events: DataFrame,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same from the number of tickets, ``total_count``, of each event and type."""
     names = catalog.select(*KEY, F.col("ticket_name").alias("catalog_name"))
     ev = events.select("region_schema", F.col("id").alias("event_id"), F.col("name").alias("event_name"))
     j = counts.join(names, KEY, "left").join(ev, ["region_schema", "event_id"], "left")

@@ -456,32 +456,27 @@ def feed_files(folder: str) -> str:
     return f"{folder.rstrip('/')}/ticket_feed*.parquet"
 
 
-def ticket_incremental_refresh(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def ticket_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket table maintained by the refresh stream over the whole feed, then read back."""
     from ticketlens.sources.store import scratch_dir
     from ticketlens.streaming.refresh import current_tickets, start_ticket_refresh
 
     i = _in(spark, folder)
     root = scratch_dir(spark, "ticket-refresh")
-    q = start_ticket_refresh(spark, feed_files(folder), i.settings, f"{root}/state",
-                             f"{root}/checkpoint", buckets=buckets)
-    q.awaitTermination()
+    start_ticket_refresh(spark, feed_files(folder), f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return current_tickets(spark, f"{root}/state", i.settings, i.rules).select(
         "region_schema", "id", "status", "ticket_type_id", "ticket_name", "updated_at")
 
 
-def snapshot_stream(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
-    """Category totals recorded by the refresh stream after each batch."""
+def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals recorded after each batch of the feed."""
     from ticketlens.sources.store import read_snapshots, scratch_dir
-    from ticketlens.streaming.refresh import start_ticket_refresh
+    from ticketlens.streaming.refresh import start_snapshot_stream
 
     i = _in(spark, folder)
     root = scratch_dir(spark, "snapshot-stream")
-    q = start_ticket_refresh(spark, feed_files(folder), i.settings, f"{root}/state",
-                             f"{root}/checkpoint", buckets=buckets, event_feed=i.event_feed,
-                             snapshot_root=f"{root}/snapshots")
-    q.awaitTermination()
-    return read_snapshots(spark, f"{root}/snapshots")
+    start_snapshot_stream(spark, feed_files(folder), i.settings, i.event_feed, root, f"{root}/checkpoint").awaitTermination()
+    return read_snapshots(spark, f"{root}/totals")
 
 
 # files and tables

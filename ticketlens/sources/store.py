@@ -263,14 +263,19 @@ def append_snapshot(snapshot: DataFrame, root: str, label: str) -> str:
     return path
 
 
-def read_snapshots(spark: SparkSession, root: str, keep_history: bool = True) -> DataFrame:
-    """All snapshots, or only the latest run when history is off."""
-    runs = [d for d in _list_dirs(spark, root) if d.startswith("run=")
+def snapshot_labels(spark: SparkSession, root: str) -> list[str]:
+    """Labels of the snapshots that were written to their end, in order."""
+    return [d.removeprefix("run=") for d in _list_dirs(spark, root) if d.startswith("run=")
             and _exists(spark, f"{root.rstrip('/')}/{d}/_SUCCESS")]
+
+
+def read_snapshots(spark: SparkSession, root: str, keep_history: bool = True, labels: list[str] | None = None) -> DataFrame:
+    """All snapshots, those with the given ``labels``, or only the latest run when history is off."""
+    runs = snapshot_labels(spark, root) if labels is None else labels
     if not runs:
         raise FileNotFoundError(f"no snapshot under {root}")
     chosen = runs if keep_history else runs[-1:]
-    return spark.read.parquet(*[f"{root.rstrip('/')}/{r}" for r in chosen])
+    return spark.read.parquet(*[f"{root.rstrip('/')}/run={r}" for r in chosen])
 
 
 # ----------------------------------------------------------------------------------------------

@@ -1,60 +1,56 @@
-"""Keep the ticket table current from the change feed, one micro-batch at a time.
+"""Keep the ticket table and its category totals current from the change feed, one micro-batch at a time.
 
-The state is the newest raw version of every ticket, admitted or not, in a
-:class:`~ticketlens.sources.store.VersionedTable` partitioned by tenant and a
-hash bucket of the ticket id.  Each batch merges its rows into the partitions
-it touches (newest ``updatedAt`` wins, ties by ``received_at``), so:
+The newest raw version of every ticket, admitted or not, is held in Spark's
+state store.  A batch passes on only the tickets that it touched, and these are
+added to a log of changes.  The ticket table is the newest change of each
+ticket, so:
 
 * a ticket whose newest version is cancelled leaves the ticket table even if
   an older valid version arrives later: no change is too late;
-* replaying a batch merges the same rows again and changes nothing;
+* replaying a batch changes nothing, as its part of the log is already there;
 * after any stop, the checkpointed stream resumes where it was and the final
   table equals a full reload of the feed.
 
-Optionally each batch appends the category totals (ticket summary rolled up)
-as one snapshot partition named by batch id, feeding the growth reports.
+From time to time the log is summed up in a base, which readers take instead of
+the changes before it.
+
+Category totals have a stream of their own.  Its state says for each ticket
+which product it counts for, and a batch passes on what this adds to or takes
+from each product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketlens.operators import events as events_op
 from ticketlens.operators import ingest, sales
 from ticketlens.rules import DEFAULT_RULES, Rules
-from ticketlens.sources.store import VersionedTable, append_snapshot, checkpoint_root
+from ticketlens.sources.store import append_snapshot, read_snapshots, snapshot_labels
 from ticketlens.sources.tables import TICKET_FEED
 
-STATE_PARTITIONS = ["region_schema", "bucket"]
-
-
-def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
-    key = F.coalesce(F.col("_id"), F.to_json(F.struct(*[c for c in rows.columns if c != "bucket"])))
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, state_root: str, buckets: int = 64) -> None:
-    """Merge one batch of raw feed rows into the newest-version state."""
-    state = VersionedTable(spark, state_root, STATE_PARTITIONS)
-    rows = _bucketed(batch.select(*TICKET_FEED.fieldNames()), buckets)
-    touched = [tuple(r) for r in rows.select(*STATE_PARTITIONS).distinct().collect()]
-    if not touched:
-        return
-    existing = state.read(touched)
-    merged_input = rows if existing is None else rows.unionByName(existing.select(*rows.columns))
-    merged = ingest.latest_versions(merged_input)
-    checkpoint_root(spark)
-    state.replace(merged.checkpoint(eager=True), touched)
+#: Batches after which the log of changes is summed up: once a day at four an hour.
+BATCHES_PER_BASE = 96
 
 
 def read_state(spark: SparkSession, state_root: str) -> DataFrame:
     """Newest raw version of every ticket seen so far (feed columns)."""
-    df = VersionedTable(spark, state_root, STATE_PARTITIONS).read()
-    if df is None:
-        return spark.createDataFrame([], TICKET_FEED)
-    return df.select(*TICKET_FEED.fieldNames())
+    bases, changes = snapshot_labels(spark, f"{state_root}/base"), snapshot_labels(spark, f"{state_root}/changes")
+    parts = [read_snapshots(spark, f"{state_root}/base", labels=bases[-1:])] if bases else []
+    later = [x for x in changes if not bases or x > bases[-1]]
+    if later:
+        parts.append(read_snapshots(spark, f"{state_root}/changes", labels=later))
+    rows = spark.createDataFrame([], TICKET_FEED)
+    for part in parts:
+        rows = rows.union(part.select(*TICKET_FEED.fieldNames()))
+    return ingest.latest_versions(rows)
 
 
 def current_tickets(spark: SparkSession, state_root: str, settings: DataFrame,
@@ -65,35 +61,108 @@ def current_tickets(spark: SparkSession, state_root: str, settings: DataFrame,
     return ingest.ticket_table(admitted, rules)
 
 
-def start_ticket_refresh(spark: SparkSession, source: str, settings: DataFrame, state_root: str,
-                         checkpoint_location: str, buckets: int = 64, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, event_feed: DataFrame | None = None,
-                         snapshot_root: str | None = None, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Start the refresh stream over raw feed files under ``source`` (Parquet, feed schema).
-
-    With ``event_feed`` and ``snapshot_root`` every batch also appends the
-    category totals; the snapshot time is the newest ``received_at`` seen, so
-    a replayed batch writes the same snapshot (and an existing one is kept).
-    """
+def _feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(TICKET_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    return reader.parquet(source)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, state_root, buckets)
-        if event_feed is not None and snapshot_root is not None:
-            latest = read_state(spark, state_root)
-            as_of = latest.agg(F.max("received_at")).first()[0]
-            admitted = ingest.with_admission(latest, settings, rules).where(F.col("reason").isNull())
-            tickets = ingest.ticket_table(admitted.drop("reason"), rules)
-            evs = events_op.event_load(event_feed, settings)
-            catalog = events_op.ticket_type_catalog(event_feed, settings, rules)
-            summary = sales.ticket_summary(tickets, catalog, evs, rules)
-            rollup = sales.category_rollup(summary, evs, str(as_of), rules).withColumn(
-                "batch_id", F.lit(batch_id).cast("long"))
-            append_snapshot(rollup, snapshot_root, f"{batch_id:010d}")
-
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
+
+def _start(changes: DataFrame, each_batch, checkpoint_location: str, available_now: bool) -> StreamingQuery:
+    writer = changes.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
     return writer.start()
+
+
+def start_ticket_refresh(spark: SparkSession, source: str, state_root: str, checkpoint_location: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         batches_per_base: int = BATCHES_PER_BASE) -> StreamingQuery:
+    """Start the refresh stream over raw feed files under ``source`` (Parquet, feed schema).
+
+    A large state fits in RocksDB, which the session's setting
+    ``spark.sql.streaming.stateStore.providerClass`` chooses.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_snapshot(batch, f"{state_root}/changes", f"{batch_id:010d}")
+        if batch_id % batches_per_base == batches_per_base - 1:
+            append_snapshot(read_state(spark, state_root), f"{state_root}/base", f"{batch_id:010d}")
+
+    newest = ingest.latest_versions(_feed_stream(spark, source, max_files_per_trigger))
+    return _start(newest, each_batch, checkpoint_location, available_now)
+
+
+# ----------------------------------------------------------------------------------------------
+# category totals
+
+def _sortable(order: DataFrame) -> Column:
+    """The struct ``_order`` as text that sorts like it: nulls first, whole numbers by value."""
+    parts = []
+    for field in order.schema["_order"].dataType.fields:
+        value = F.col(f"_order.{field.name}")
+        if isinstance(field.dataType, T.TimestampNTZType):
+            value = F.unix_micros(value.cast("timestamp"))
+        if not isinstance(field.dataType, T.StringType):
+            value = F.lpad((value.cast("decimal(20,0)") + F.lit(str(2 ** 63)).cast("decimal(20,0)")).cast("string"), 20, "0")
+        parts.append(F.coalesce(F.concat(F.lit("\x02"), value), F.lit("\x01")))
+    return F.concat_ws("\x01", *parts)
+
+
+CHANGE = "region_schema string, event_id string, ticket_type_id string, change long, received_at timestamp_ntz"
+
+
+def _signed_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a ticket's new versions take from its old product and add to the new one."""
+    before = state.get if state.exists else ("", False, None, None)
+    now, received = before, None
+    for rows in batches:
+        for order, admitted, event, type_, at in rows[["order", "admitted", "eventId", "ticketTypeId", "received_at"]].itertuples(index=False):
+            now = max(now, (order, bool(admitted), event, type_), key=lambda version: version[0])
+            received = at if received is None or at > received else received
+    state.update(now)
+    changes = [(key[0], *now[2:], 0, received)]
+    if now[1:] != before[1:]:
+        changes += [(key[0], *version[2:], sign, received) for version, sign in ((before, -1), (now, 1)) if version[1]]
+    yield pd.DataFrame(changes, columns=["region_schema", "event_id", "ticket_type_id", "change", "received_at"])
+
+
+def product_changes(versions: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Signed changes of the number of tickets per product, from a stream of raw feed rows.
+
+    Each touched ticket also has a row with change 0, which tells when it was received.
+    """
+    rows = ingest.with_admission(versions.where(F.col("_id").isNotNull()), settings, rules)
+    rows = rows.withColumn("_order", ingest.version_order(False))
+    rows = rows.select("region_schema", "_id", _sortable(rows).alias("order"), F.col("reason").isNull().alias("admitted"),
+                       "eventId", "ticketTypeId", "received_at")
+    return rows.groupBy("region_schema", "_id").applyInPandasWithState(
+        _signed_changes, CHANGE, "`order` string, admitted boolean, event_id string, ticket_type_id string", "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def start_snapshot_stream(spark: SparkSession, source: str, settings: DataFrame, event_feed: DataFrame,
+                          snapshot_root: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
+                          available_now: bool = True, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+    """Record the category totals after every batch of the feed under ``snapshot_root/totals``.
+
+    A snapshot's time is the newest ``received_at`` seen, so a replayed batch
+    has the same snapshot, and an existing one is kept.  A batch reads its own
+    rows and the sums of earlier changes, which are as many as products.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        label, product = f"{batch_id:010d}", ["region_schema", "event_id", "ticket_type_id"]
+        done = [x for x in snapshot_labels(spark, f"{snapshot_root}/products") if x < label]
+        changes = batch.select(*product, F.col("change").alias("total_count"), "received_at")
+        if done:
+            changes = changes.unionByName(read_snapshots(spark, f"{snapshot_root}/products", labels=done[-1:]).select(*changes.columns))
+        append_snapshot(changes.groupBy(*product).agg(F.sum("total_count").alias("total_count"), F.max("received_at").alias("received_at")),
+                        f"{snapshot_root}/products", label)
+        products = read_snapshots(spark, f"{snapshot_root}/products", labels=[label])
+        as_of = products.agg(F.max("received_at")).first()[0]
+        evs = events_op.event_load(event_feed, settings)
+        summary = sales.summary_of_counts(products.where("total_count > 0").select(*product, "total_count"),
+                                          events_op.ticket_type_catalog(event_feed, settings, rules), evs, rules)
+        append_snapshot(sales.category_rollup(summary, evs, str(as_of), rules).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                        f"{snapshot_root}/totals", label)
+
+    changes = product_changes(_feed_stream(spark, source, max_files_per_trigger), settings, rules)
+    return _start(changes, each_batch, checkpoint_location, available_now)
