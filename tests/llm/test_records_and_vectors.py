@@ -2,7 +2,6 @@
 
 import gzip
 import hashlib
-import math
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,10 +49,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[500 + k] == (0, 500 + k, True) for k in range(len(odd)))
 
 
-def test_full_buckets_are_split_without_losing_pairs(spark, monkeypatch):
+def test_full_buckets_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 10)
     rnd = np.random.default_rng(4)
     rows = [(k, (1 + 0.01 * rnd.standard_normal(8)).tolist()) for k in range(70)]
-    df = spark.createDataFrame(rows, "id long, embedding array<double>")
-    assert embedding_dedup.similar_pairs(df).count() == math.comb(70, 2)
-    assert df.select(F.max("id")).first()[0] == 69
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r)[1:3] for r in embedding_dedup.near_duplicates(df).collect()} == {(69, 0)}
+
+
+def test_a_large_group_of_near_copies_has_exact_counts_without_its_pairs(spark):
+    rnd = np.random.default_rng(5)
+    x = rnd.standard_normal(16) + 0.12 * rnd.standard_normal((5000, 16))
+    df = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(x)], "id long, n long, embedding array<double>").repartition(8)
+    linked = embedding_dedup.linked_vectors(df).cache()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.95).sum(axis=1) - 1
+    found = np.zeros(5000, int)
+    for r in linked.groupBy("id").agg(F.sum("links").alias("n")).collect():
+        found[r.id] = r.n
+    assert (found <= want).all() and found.sum() >= 0.9995 * want.sum() > 1e6
+    assert linked.count() < 60 * 5000

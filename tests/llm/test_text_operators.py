@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -158,6 +159,16 @@ def test_secrets(spark):
         "[SECRET] and token: 'abc'"]
 
 
+def test_time_grows_in_proportion_to_the_finds():
+    vocabulary = secret_scan._vocabulary(open(RANKS, "rb").read())
+    rnd = random.Random(7)  # the strings are made up and open nothing
+    text = " ".join(rnd.choice(["%032x" % rnd.getrandbits(128), "token=abcdef12", f"key {rnd.getrandbits(160):X}q"]) for _ in range(150_000))
+    began = time.process_time()
+    found = secret_scan.find_secrets(text, vocabulary)
+    assert time.process_time() - began < 60 and len(found) > 140_000
+    assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+
+
 def test_random_strings_need_no_digit(spark):
     key = "qZtWxKjRvBnHgYpLmDcFsXkQ"  # made up, opens nothing
     texts = [f"use {key} here", "class AbstractUserAccountSettingsManager", "some-long-name-of-words-only", "-" * 40]

@@ -33,50 +33,76 @@ def plan_tables(rows: int, min_cosine: float, miss: float = MISS) -> tuple[int,
     return planes, max(1, math.ceil(math.log(miss) / math.log(1 - together)))
 
 
-def _buckets(vectors: DataFrame, planes: int, tables: int) -> DataFrame:
-    """A row per vector and table: bucket, id, embedding."""
+def _coded(vectors: DataFrame, planes: int, tables: int) -> DataFrame:
+    """Add ``dim`` and ``codes``, the bucket of each vector in every table."""
     kind = vectors.schema["embedding"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            size = np.diff(lists.offsets.to_numpy())
+            size = np.diff(batch.column(2).offsets.to_numpy())
             for dim in np.unique(size).tolist():  # vectors of other lengths are not compared
-                rows = np.flatnonzero(size == dim)
-                own = batch.take(pa.array(rows))
-                x = own.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+                own = batch.take(pa.array(np.flatnonzero(size == dim)))
+                x = own.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
                 normals = np.random.default_rng(dim).standard_normal((tables, dim, planes))
-                for k in range(tables):
-                    code = (x @ normals[k] > 0) @ (1 << np.arange(planes, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), k, np.int32)), pa.array(np.full(len(rows), dim, np.int32)),
-                         pa.array(code), own.column(0), own.column(1)], ["table", "dim", "code", "id", "embedding"])
+                codes = np.stack([(x @ normal > 0) @ (1 << np.arange(planes, dtype=np.int64)) for normal in normals], axis=1)
+                ends = pa.array(np.arange(0, codes.size + 1, tables, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(np.full(len(x), dim, np.int32)), pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))],
+                    ["id", "n", "embedding", "dim", "codes"])
 
-    return vectors.select("id", "embedding").mapInArrow(
-        run, f"table int, dim int, code long, id long, embedding {kind}")
+    return vectors.select("id", "n", "embedding").mapInArrow(
+        run, f"id long, n long, embedding {kind}, dim int, codes array<long>")
 
 
-def _similar(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of each group whose cosine is large enough; between two blocks, only those across."""
+def _least_linked(ids: np.ndarray, near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least identifier that each vector reaches by the links in ``near``, which has a row for each of ``left``."""
+    least, none = ids.copy(), np.iinfo(np.int64).max
+    while True:
+        before = least.copy()
+        least[left] = np.minimum(least[left], np.where(near, least[right], none).min(axis=1))
+        least[right] = np.minimum(least[right], np.where(near, least[left][:, None], none).min(axis=0))
+        if (least == before).all():
+            return least
+
+
+def _linked(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each vector of a group, the vectors that it is linked with and the least one reached; between two blocks, only across.
+
+    A link counts in the first table where both vectors share a bucket.
+    """
     for group in sorted_groups(batches):
-        ids, side = group.column(1).to_numpy(), group.column(2).to_numpy()
-        x = group.column(3).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+        side, table, ids, n = [group.column(c).to_numpy() for c in ("side", "table", "id", "n")]
+        x = group.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
         x /= np.abs(x).max(axis=1, keepdims=True)  # squares of the largest or least values would leave the range
         x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
         across = side.any() and not side.all()
         left = np.flatnonzero(side == 0) if across else np.arange(len(ids))
         right = np.flatnonzero(side == 1) if across else left
-        a, b = np.nonzero(x[left] @ x[right].T >= min_cosine)
-        first, second = ids[left[a]], ids[right[b]]
-        once = first != second if across else first < second
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(first, second)[once]),
-                                          pa.array(np.maximum(first, second)[once])], ["a", "b"])
-
-
-def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different ``id`` in ``vectors`` (id, embedding) with a cosine of at least ``min_cosine``."""
+        near = x[left] @ x[right].T >= min_cosine
+        near &= ids[left][:, None] != ids[right]
+        if not near.any():
+            continue
+        least = _least_linked(ids, near, left, right)
+        codes = group.column("codes").flatten().to_numpy().reshape(len(ids), -1)
+        for k in range(table[0]):
+            near &= codes[left, k][:, None] != codes[right, k]
+        links = np.zeros(len(ids), np.int64)
+        links[left] = near @ n[right]
+        if across:
+            links[right] = n[left] @ near
+        some = (links > 0) | (least != ids)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(least[some])], ["id", "links", "least"])
+
+
+def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Return ``id``, ``links`` and ``least`` for the ``vectors`` (id, n, embedding) with a cosine of at least ``min_cosine``.
+
+    A vector has several rows.  Its ``links`` add up to the sum of ``n`` over the
+    vectors that it is linked with.  The pairs of ``id`` and ``least`` connect
+    what links connect, without listing them all.
+    """
     planes, tables = plan_tables(vectors.count(), min_cosine)
-    rows = _buckets(vectors, planes, tables)
+    rows = _coded(vectors, planes, tables).select("*", F.posexplode("codes").alias("table", "code"))
     place = ["table", "dim", "code"]
     full = (rows.groupBy(*place).count().where(F.col("count") > BLOCK)
             .select(*place, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
@@ -85,9 +111,9 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     dealt = (rows.join(full, place, "left").withColumn("i", i)
              .withColumn("j", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
              .select(F.xxhash64(*place, F.least("i", j), F.greatest("i", j)).alias("group"), "id",
-                     (F.col("i") > j).cast("int").alias("side"), "embedding"))
+                     (F.col("i") > j).cast("int").alias("side"), "table", "n", "embedding", "codes"))
     return (dealt.repartition("group").sortWithinPartitions("group")
-            .mapInArrow(lambda b: _similar(b, min_cosine), "a long, b long").distinct())
+            .mapInArrow(lambda b: _linked(b, min_cosine), "id long, links long, least long"))
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding",
@@ -111,10 +137,10 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     rows = rows.withColumn("embedding", F.when(F.coalesce(sound, F.lit(False)), x))
     groups = written(rows.where("embedding IS NOT NULL").groupBy("embedding").agg(
         F.min("key").cast("long").alias("id"), F.count("*").alias("n")), "distinct-vectors")
-    pairs = written(similar_pairs(groups, min_cosine), "similar-vectors")
-    links = (pairs.union(pairs.select("b", "a")).toDF("id", "other")
-             .join(groups.select(F.col("id").alias("other"), "n"), "other").groupBy("id").agg(F.sum("n").alias("links")))
-    found = (groups.join(links, "id", "left").join(connected_components(pairs), "id", "left")
+    linked = written(linked_vectors(groups, min_cosine), "linked-vectors")
+    links = linked.groupBy("id").agg(F.sum("links").alias("links"))
+    joined = connected_components(linked.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    found = (groups.join(links, "id", "left").join(joined, "id", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
     return rows.join(found, "embedding", "left").select(

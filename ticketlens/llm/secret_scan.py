@@ -58,16 +58,20 @@ def is_identifier(string: str) -> bool:
 def find_secrets(text: str, vocabulary: tiktoken.Encoding,
                  max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of a text in characters, by start and then by kind."""
-    found = []
+    assigned = []
     lowered = text.lower()
     if any(w in lowered for w in _ASSIGN_WORDS):
-        found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found, n = [*assigned], 0
     for run in _LONG.finditer(text):  # holds every access key and long hex string as well
         at, string = run.start(), run[0]
         base = [("access", at + m.start(), at + m.end()) for m in _ACCESS.finditer(string) if len(m[0]) >= 20]
         base += [("hex", at + m.start(), at + m.end()) for m in _HEX.finditer(string) if len(m[0]) >= 24]
         found += base
-        if (not any(a < run.end() and at < b for _, a, b in found) and not is_identifier(string)
+        while n < len(assigned) and assigned[n][2] <= at:
+            n += 1
+        covered = base or n < len(assigned) and assigned[n][1] < run.end()
+        if (not covered and not is_identifier(string)
                 and len(string) < max_ratio * len(vocabulary.encode_ordinary(string))):
             found.append(("random", at, run.end()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
