@@ -34,6 +34,14 @@ def test_pair_and_lone_main(spark):
     assert c[("RACE DOUBLES MEN", "30-39")] == 0
 
 
+def test_ages_below_zero_are_in_the_youngest_band_and_orders_count_once(spark):
+    rows = pair_rows("o1", (-1, 30)) + pair_rows("o2", (0, 30)) + pair_rows("o3", (30, 32)) + [
+        ("hk", f"o3-{k}", "o3", "RACE DOUBLES MEN", "RACE DOUBLES MEN", "double", "SATURDAY", "MAIN", 40) for k in range(2)]
+    got = {r.age_range: r for r in teams.age_group_counts(teams.team_entries(athletes(spark, rows))).collect()}
+    assert (got["U29"]["count"], got["30-39"]["count"], got["Incomplete"]["count"]) == (2, 2, 6)
+    assert (got["Total"].complete_orders, got["Total"].incomplete_orders) == (2, 2)
+
+
 def test_relay_with_missing_ages_is_incomplete(spark):
     div = "RACE MENS RELAY"
     rows = [("hk", "m", "o", div, div, "relay", "SUNDAY", "MAIN", 30)]

@@ -183,8 +183,9 @@ def athlete_types(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def status_counts(tickets: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Athlete tickets per status."""
-    return (athlete_types(with_type(tickets.drop("ticket_name"), catalog, rules), rules)
+    """Athlete tickets per status; tickets without a type count nowhere."""
+    typed = tickets.where(F.col("ticket_type_id").isNotNull()).drop("ticket_name")
+    return (athlete_types(with_type(typed, catalog, rules), rules)
             .groupBy("region_schema", "status").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -21,8 +21,8 @@ from ticketlens.rules import DEFAULT_RULES, Rules
 
 
 def athlete_rows(enriched: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Athlete tickets with catalogue name and category, division, day, role and answers."""
-    rows = with_type(enriched.drop("ticket_name"), catalog, rules,
+    """Athlete tickets with catalogue name and category, division, day, role and answers; those without a type drop out."""
+    rows = with_type(enriched.where(F.col("ticket_type_id").isNotNull()).drop("ticket_name"), catalog, rules,
                      division=lambda name: division(name, rules),
                      division_category=lambda name: division_category(division(name, rules)),
                      role=lambda name: team_role(name, rules))
@@ -71,7 +71,7 @@ def team_entries(athletes: DataFrame) -> DataFrame:
     ).where(F.col("head").isNotNull())
     ms = F.col("ms")
     head_ok = _usable(F.col("head.age")) & ~is_blank(F.col("head.transaction_id"))
-    members_ok = F.forall(ms, lambda m: F.coalesce(m["m_age"] > 0, F.lit(False)))
+    members_ok = F.forall(ms, lambda m: _usable(m["m_age"]))
     cat = F.col("division_category")
     size = F.when(cat == "single", 1).when(cat == "double", 2).otherwise(4)
     complete = head_ok & members_ok & (F.size(ms) == F.when(cat == "single", 0).when(cat == "double", 1)
@@ -86,7 +86,8 @@ def team_entries(athletes: DataFrame) -> DataFrame:
 
 
 def _usable(age: Column) -> Column:
-    return F.coalesce(age > 0, F.lit(False))
+    """Whether an age is given; one below zero, of a birth date to come, belongs to the youngest band."""
+    return F.coalesce(age != 0, F.lit(False))
 
 
 def doubles_pairs(entries: DataFrame) -> DataFrame:
@@ -169,25 +170,26 @@ def band_cells(rules: Rules = DEFAULT_RULES) -> Column:
 def age_group_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """People per age band per division and day, with Incomplete, Total and order counts.
 
-    Each entry weighs its size.  One grouped aggregation computes every band
-    as a conditional sum; the bands of the division's category are then
-    unpacked into rows, so empty bands show 0 and bands plus Incomplete equal
-    Total by construction.
+    Each entry weighs its size.  Entries are summed per order first and then per
+    division, so that orders are counted without a second pass.  Every band is a
+    conditional sum; the bands of the division's category are then unpacked into
+    rows, so empty bands show 0 and bands plus Incomplete equal Total by
+    construction.
     """
     labels = band_labels(rules)
     inc = F.col("is_incomplete")
     band = F.when(~inc, age_band("division_category", "age", rules))
-    has_order = ~is_blank("transaction_id")
-    e = entries.select("region_schema", "division", "day", "division_category", "transaction_id", "size",
-                       inc.alias("inc"), band.alias("band"), has_order.alias("has_order"))
-    sums = [F.sum(F.when(F.col("band") == lab, F.col("size")).otherwise(0)).cast("long").alias(f"b{i}")
-            for i, lab in enumerate(labels)]
-    agg = e.groupBy("region_schema", "division", "day", F.col("division_category").alias("ticket_category")).agg(
-        F.sum(F.when(F.col("inc"), F.col("size")).otherwise(0)).cast("long").alias("inc_n"),
-        F.sum("size").cast("long").alias("tot_n"),
-        F.count_distinct(F.when(~F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("complete_orders"),
-        F.count_distinct(F.when(F.col("inc") & F.col("has_order"), F.col("transaction_id"))).alias("incomplete_orders"),
-        *sums)
+    order = F.when(~is_blank("transaction_id"), F.col("transaction_id"))
+    e = entries.select("region_schema", "division", "day", F.col("division_category").alias("ticket_category"),
+                       order.alias("order"), "size", inc.alias("inc"), band.alias("band"))
+    sums = {f"b{i}": F.when(F.col("band") == lab, F.col("size")).otherwise(0) for i, lab in enumerate(labels)}
+    sums |= {"inc_n": F.when(F.col("inc"), F.col("size")).otherwise(0), "tot_n": F.col("size")}
+    keys, named = ["region_schema", "division", "day", "ticket_category"], F.col("order").isNotNull()
+    per_order = e.groupBy(*keys, "order").agg(
+        F.count_if(~F.col("inc")).alias("whole"), F.count_if("inc").alias("parts"), *[F.sum(v).alias(c) for c, v in sums.items()])
+    agg = per_order.groupBy(*keys).agg(
+        F.count_if(named & (F.col("whole") > 0)).alias("complete_orders"),
+        F.count_if(named & (F.col("parts") > 0)).alias("incomplete_orders"), *[F.sum(c).alias(c) for c in sums])
     return agg.select("region_schema", "division", "day", F.explode(band_cells(rules)).alias("c"), "ticket_category",
                       "complete_orders", "incomplete_orders").select(
         "region_schema", "division", "day", "c.age_range", "c.count", "ticket_category",

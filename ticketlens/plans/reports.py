@@ -500,7 +500,7 @@ def payload_validation(spark: SparkSession, folder: str, day: str = "Saturday")
 
 
 REPORT_SETS = {
-    "sales": ("capacity_fill", "capacity_fill_by_day", "adaptive_summary", "addon_summary", "current_summary",
+    "sales": ("summary_with_event", "capacity_fill", "capacity_fill_by_day", "adaptive_summary", "addon_summary", "current_summary",
               "shop_breakdown", "shop_breakdown_by_day", "sales_growth", "sales_projection"),
     "spectators": ("spectator_breakdown", "spectator_total", "nationality_top_k", "locality_share"),
     "registration": ("ordered_age_report", "age_group_matrix", "average_age", "gym_details",
@@ -510,21 +510,38 @@ REPORT_SETS = {
 }
 
 
-def report_export(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write every report of the named sets as its own dataset; returns what was written."""
+#: Tables that the reports of these sets read besides the ticket feed.
+EXPORT_TABLES = ("event_feed", "event_settings", "capacity_settings", "country_codes", "country_tree", "coupon_series_feed",
+                 "coupon_feed", "distributed_codes", "group_snapshots")
+
+
+def report_export(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet",
+                  at_once: int = 4) -> DataFrame:
+    """Write every report of the named sets as its own dataset; returns what was written.
+
+    ``csv`` gives files that spreadsheets open.  The ticket feed is read once:
+    the reports read the newest version of each ticket, stored beforehand.
+    ``at_once`` reports run at the same time, so that small ones don't leave the
+    cluster idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from ticketlens.sources.store import export_report, scratch_dir
 
-    out = out or scratch_dir(spark, "reports")
-    written = []
-    for set_name, names in REPORT_SETS.items():
-        for name in names:
-            path = export_report(globals()[name](spark, folder), f"{out}/{set_name}/{name}", fmt)
-            written.append((set_name, name, path, fmt))
-    rows = []
-    for set_name, name, path, f in written:
-        df = spark.read.option("header", True).csv(path) if f == "csv" else spark.read.format(f).load(path)
-        rows.append((set_name, name, path, f, df.count()))
-    return spark.createDataFrame(rows, "report_set string, report string, path string, format string, rows long")
+    out, tables = out or scratch_dir(spark, "reports"), scratch_dir(spark, "newest")
+    i = _in(spark, folder)
+    ingest.latest_versions(i.feed).write.parquet(f"{tables}/ticket_feed.parquet")
+    for name in EXPORT_TABLES:
+        i.raw(name).write.parquet(f"{tables}/{name}.parquet")
+
+    def export(report: tuple[str, str]) -> tuple:
+        path = export_report(globals()[report[1]](spark, tables), f"{out}/{report[0]}/{report[1]}", fmt)
+        rows = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.format(fmt).load(path)
+        return *report, path, fmt, rows.count()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        done = list(pool.map(export, [(s, name) for s, names in REPORT_SETS.items() for name in names]))
+    return spark.createDataFrame(done, "report_set string, report string, path string, format string, rows long")
 
 
 def tenant_sql(spark: SparkSession, folder: str, tenant: str = "hk",

@@ -294,9 +294,9 @@ team_mains AS (
 ),
 pairs AS (
     SELECT m.region_schema, m.transaction_id, m.division, m.day, m.id AS main_id, x.id AS member_id,
-           CASE WHEN x.id IS NOT NULL AND m.age > 0 AND x.age > 0 AND m.seat IS NOT NULL
+           CASE WHEN x.id IS NOT NULL AND m.age <> 0 AND x.age <> 0 AND m.seat IS NOT NULL
                 THEN floor((m.age + x.age) / 2)::INT END AS avg_age,
-           NOT (x.id IS NOT NULL AND coalesce(m.age > 0, false) AND coalesce(x.age > 0, false)
+           NOT (x.id IS NOT NULL AND coalesce(m.age <> 0, false) AND coalesce(x.age <> 0, false)
                 AND m.seat IS NOT NULL) AS is_incomplete
     FROM team_mains m
     LEFT JOIN seats x ON x.role = 'MEMBER' AND x.region_schema = m.region_schema
@@ -307,7 +307,7 @@ pairs AS (
 teams AS (
     SELECT m.region_schema, m.transaction_id, m.division, m.division_category, m.day, m.id AS main_id,
            list(x.id ORDER BY x.seat) FILTER (WHERE x.id IS NOT NULL) AS member_ids,
-           count(x.id) AS n, bool_and(coalesce(x.age > 0, false)) AS ages_ok, sum(x.age) AS ages, m.age, m.seat
+           count(x.id) AS n, bool_and(coalesce(x.age <> 0, false)) AS ages_ok, sum(x.age) AS ages, m.age, m.seat
     FROM team_mains m
     LEFT JOIN seats x ON x.role = 'MEMBER' AND x.region_schema = m.region_schema
                      AND x.transaction_id = m.transaction_id AND x.division = m.division AND x.day = m.day
@@ -318,17 +318,17 @@ teams AS (
 relays AS (
     SELECT region_schema, transaction_id, division, division_category, day, main_id,
            coalesce(member_ids, []) AS member_ids,
-           CASE WHEN n = 3 AND ages_ok AND age > 0 AND seat IS NOT NULL THEN floor((age + ages) / 4)::INT END
+           CASE WHEN n = 3 AND ages_ok AND age <> 0 AND seat IS NOT NULL THEN floor((age + ages) / 4)::INT END
                AS avg_age,
-           NOT (n = 3 AND coalesce(ages_ok, false) AND coalesce(age > 0, false) AND seat IS NOT NULL)
+           NOT (n = 3 AND coalesce(ages_ok, false) AND coalesce(age <> 0, false) AND seat IS NOT NULL)
                AS is_incomplete
     FROM teams
 ),
 entries AS (
     SELECT region_schema, id AS entry_id, transaction_id, division, division_category, day, 1 AS size,
-           CASE WHEN age > 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$')
+           CASE WHEN age <> 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$')
                 THEN age END AS age,
-           NOT coalesce(age > 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$'), false)
+           NOT coalesce(age <> 0 AND transaction_id IS NOT NULL AND NOT regexp_matches(transaction_id, '^\s*$'), false)
                AS is_incomplete
     FROM athletes WHERE division_category = 'single'
     UNION ALL
