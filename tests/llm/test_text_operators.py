@@ -207,6 +207,16 @@ def test_languages(spark, data_root):
     assert language_id.fit(df.limit(0)).languages == ()
 
 
+def test_an_address_suffix_decides_between_close_languages(spark):
+    both = "la de un"  # words of two languages
+    docs = spark.createDataFrame([(k, f"{both} {own}", lang) for k in range(300) for lang, own in (("fr", "eau"), ("es", "agua"))],
+                                 "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    pages = spark.createDataFrame([(1, both, "news.example.fr"), (2, both, "news.example.es")], "doc_id long, text string, host string")
+    from pyspark.sql import functions as F
+    assert {r.doc_id: r.language for r in language_id.identify(pages, model, host=F.col("host")).collect()} == {1: "fr", 2: "es"}
+
+
 def test_rare_languages_are_learned_from_a_large_corpus(spark):
     rnd = random.Random(2)
     japanese = ["これは日本語で書かれた短い文章です。", "日本語の文章はここにもあります。"]

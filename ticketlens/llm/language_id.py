@@ -172,8 +172,9 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
         n = [F.col(f"{level}{k}") for k in range(len(languages))]
         return [(x + SMOOTHING * up) / (sum(n, F.lit(SMOOTHING))) for x, up in zip(n, above)]
 
-    prior = hosts.join(domains, "domain").select(
-        "host", F.array(*[F.log(x) for x in smoothed("n", smoothed("d", [F.lit(w) for w in world]))]).alias("prior"))
+    # written, so that the rows of a host with very many of them can be split in the join
+    prior = written(hosts.join(domains, "domain").select(
+        "host", F.array(*[F.log(x) for x in smoothed("n", smoothed("d", [F.lit(w) for w in world]))]).alias("prior")), "hosts")
 
     country = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     suffix = F.try_element_at(country, F.coalesce(F.regexp_extract("host", r"\.([a-z]+)$", 1), F.lit("")))

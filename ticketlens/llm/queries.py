@@ -54,6 +54,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, language_id.fit(docs), declared=F.col("lang"), host=F.col("source"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each web page, from its text, the language that its markup names, and its address."""
+    pages = _table(spark, folder, "pages").withColumn("text", F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " "))
+    return language_id.identify(
+        pages, language_id.fit(_table(spark, folder, "documents")), key="page_id",
+        declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z-]+)", 1),
+        host=F.regexp_extract("url", r"(?i)^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
+
+
 def deduplicated_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the embeddings, with the number of links of each vector."""
     return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
