@@ -10,7 +10,8 @@ import os
 import duckdb
 
 RAW_TABLES = ("ticket_feed", "event_feed", "event_settings", "capacity_settings", "country_codes", "country_tree",
-              "coupon_series_feed", "coupon_feed", "distributed_codes", "repair_attempts", "group_snapshots")
+              "coupon_series_feed", "coupon_feed", "distributed_codes", "repair_attempts", "group_snapshots",
+              "field_settings")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -62,12 +62,18 @@ def instant_micros(c: Column | str) -> Column:
 
 @reusable
 def iso_utc(c: Column | str) -> Column:
-    """ISO-8601 text with Z or an offset as a UTC wall-clock TIMESTAMP_NTZ; null if unparseable.
+    """ISO-8601 text with Z or an offset as a UTC wall-clock TIMESTAMP_NTZ; null if unparseable."""
+    return utc_time(instant_micros(c))
+
+
+@reusable
+def utc_time(c: Column | str) -> Column:
+    """Microseconds since the epoch as a UTC wall-clock TIMESTAMP_NTZ.
 
     Independent of the session time zone, whose repeated or missing hours a
     cast through local time would shift: the instant is counted from 1970.
     """
-    micros = instant_micros(c)
+    micros = _col(c)
     seconds = F.pmod(micros, F.lit(_DAY_MICROS)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(20,0)")
     days = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
@@ -96,6 +102,13 @@ def clean_free_text(c: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(~junk, collapsed)
 
 
+@reusable
+def email_address(c: Column | str) -> Column:
+    """Lower-cased address without surrounding whitespace; null for text without '@'."""
+    address = F.lower(strip(c))
+    return F.when(F.contains(address, F.lit("@")), address)
+
+
 @reusable
 def category_slug(c: Column | str) -> Column:
     """Slashes and whitespace become hyphens, runs collapse, edge hyphens go."""

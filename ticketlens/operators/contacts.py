@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import is_blank
+from ticketlens.functions.text import email_address, is_blank
 from ticketlens.operators.components import connected_components
 from ticketlens.sources.store import written
 
@@ -20,10 +20,9 @@ def contact_groups(admitted: DataFrame) -> DataFrame:
     def form(key: str):
         return F.try_element_at("extraFields", F.lit(key))
 
-    email = F.lower(F.regexp_replace(form("email"), r"^\s+|\s+$", ""))
     digits = F.regexp_replace(form("phone"), "[^0-9]", "")
     contacts = F.array(F.when(~is_blank("customerId"), F.concat(F.lit("c"), "customerId")),
-                       F.when(F.contains(email, F.lit("@")), F.concat(F.lit("e"), email)),
+                       F.concat(F.lit("e"), email_address(form("email"))),
                        F.when(F.length(digits) >= 7, F.concat(F.lit("p"), digits)))
     tickets = written(admitted.select("region_schema", F.col("_id").alias("id"),
                                       F.concat_ws("_", "region_schema", "_id").alias("ticket"),

@@ -1,8 +1,8 @@
-"""Form columns that tenants choose themselves, and the redeemed codes of partners."""
+"""Form columns that tenants choose themselves, what forms hold, and the redeemed codes of partners."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import strip
@@ -23,6 +23,37 @@ def custom_fields(admitted: DataFrame, mapping: DataFrame) -> DataFrame:
     return admitted.join(keys, "region_schema", "left").select("region_schema", F.col("_id").alias("id"), *answers)
 
 
+def form_profile(admitted: DataFrame, mapping: DataFrame) -> DataFrame:
+    """How the tickets of each tenant answer every question of its form, and the columns that read it.
+
+    Questions that only ``mapping`` names are listed too, with no answers: a
+    column that reads one is probably mapped wrongly.  An answer is the text
+    without surrounding white space, if any is left.  Answers are counted before
+    questions, so one that nearly all tickets give is summed up before it is shuffled.
+    """
+    # One entry without a key stands for the ticket itself, so that tickets are counted in the same pass.
+    ticket = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    entries = F.coalesce(F.concat(ticket, F.map_entries("extraFields")), ticket)
+    answer = strip("e.value")
+    answers = (admitted.select("region_schema", F.explode(entries).alias("e"))
+               .groupBy("region_schema", F.col("e.key").alias("form_key"), F.when(answer != "", answer).alias("answer"))
+               .agg(F.count("*").alias("n")))
+    given = F.col("answer").isNotNull()
+    questions = answers.groupBy("region_schema", "form_key").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(given, F.col("n"))).alias("answered"), F.count("answer").alias("distinct_answers"),
+        F.min(F.when(given, F.struct((-F.col("n")).alias("less"), "answer"))).alias("top"))
+    columns = mapping.where("form_key IS NOT NULL").groupBy("region_schema", "form_key").agg(
+        F.sort_array(F.collect_set("column")).alias("mapped_columns"))
+    tickets = F.max(F.when(F.col("form_key").isNull(), F.col("rows"))).over(Window.partitionBy("region_schema"))
+    none = F.lit(0).cast("long")
+    return (questions.join(columns, ["region_schema", "form_key"], "full").withColumn("tickets", tickets)
+            .where("form_key IS NOT NULL AND tickets IS NOT NULL")
+            .select("region_schema", "form_key", "tickets", F.coalesce("answered", none).alias("answered"),
+                    F.coalesce("distinct_answers", none).alias("distinct_answers"), F.col("top.answer").alias("top_answer"),
+                    F.coalesce(-F.col("top.less"), none).alias("top_count"),
+                    F.coalesce("mapped_columns", F.array().cast("array<string>")).alias("mapped_columns")))
+
+
 def mark_redeemed(partner_lines: DataFrame, series_export: DataFrame) -> DataFrame:
     """Add ``redeemed`` to each line of a partner's code list: 'yes', 'no', or '' without a code cell.
 

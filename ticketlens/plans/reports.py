@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    audits, backfill, contacts, coupons, custom, demographics, events, history, ingest, repair, sales, shops, teams,
+    audits, backfill, contacts, coupons, custom, demographics, events, history, ingest, orders, repair, sales, shops, teams,
+    versions,
 )
 from ticketlens.plans.inputs import Inputs
 from ticketlens.rules import DEFAULT_RULES
@@ -64,6 +65,22 @@ def custom_fields(spark: SparkSession, folder: str) -> DataFrame:
     return custom.custom_fields(Inputs(spark, folder, answers=tuple(keys)).admitted, mapping)
 
 
+def form_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions of each tenant's form, how they are answered, and which extra columns read them."""
+    i = _in(spark, folder)
+    return custom.form_profile(i.admitted, settings_mod.form_columns(i.raw("field_settings")))
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated periods of each ticket's status and type."""
+    return versions.ticket_history(_in(spark, folder).feed)
+
+
+def undated_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket versions that no history can hold: without an id or a readable time."""
+    return versions.undated_versions(_in(spark, folder).feed)
+
+
 def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets grouped by shared buyers, e-mail addresses and phone numbers."""
     return contacts.contact_groups(_in(spark, folder, "email", "phone").admitted)
@@ -235,6 +252,16 @@ def _entries(i: Inputs) -> DataFrame:
     return teams.team_entries(_athletes(i))
 
 
+def incomplete_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose athletes aren't ready to race, with what is missing and whom to write to."""
+    return orders.incomplete_orders(_athletes(_in(spark, folder, "birth_date", "email")))
+
+
+def athletes_without_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Athletes that belong to no order, so that no order's list can name them."""
+    return orders.athletes_without_order(_athletes(_in(spark, folder, "birth_date", "email")))
+
+
 def doubles_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return teams.doubles_pairs(_entries(_in(spark, folder, "birth_date")))
 
