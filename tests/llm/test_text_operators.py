@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from ticketlens.llm import (
     bpe, decontamination, jaccard_join, language_id, repeats, secret_scan, token_counts,
 )
+from ticketlens.sources.store import written
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -147,6 +148,31 @@ def test_edited_counts_equal_a_new_count(spark):
     assert sorted(tuple(r)[:4] for r in token_counts.count_tokens(df, RANKS).collect()) == [(1, 0, 0, 0), (2, 2, 3, 5)]
 
 
+def test_a_second_round_of_edits_encodes_only_what_it_changes(spark):
+    encode = secret_scan._vocabulary(open(RANKS, "rb").read()).encode_ordinary
+    rnd = random.Random(6)
+    texts = {1: words(rnd, 5000), 2: None, 3: "", 4: "一" * 3000, 5: words(rnd, 60)}
+    # The first round puts long texts in, the second changes one word of each.
+    rounds = [[(10, 12, " " + words(rnd, 900))], [(3000, 3004, "word"), None, (None, 0, None)]]
+    df = spark.createDataFrame([(k, t, "x") for k, t in texts.items() for _ in range(2)], "doc_id long, text string, leaves string")
+    state = written(token_counts.token_trees(df, RANKS), "trees")
+    for number, changes in enumerate(rounds):
+        edits = spark.createDataFrame([(k, changes) for k in texts if k != 5],
+                                      "doc_id long, edits array<struct<start: long, end: long, text: string>>")
+        state = written(token_counts.edit_trees(state.join(edits, "doc_id", "left"), RANKS), "trees")
+        assert state.count() == 2 * len(texts)
+        for r in state.collect():
+            text = before = texts[r.doc_id] or ""
+            for start, end, new in [e for e in changes if e and r.doc_id != 5]:
+                text = text[:start or 0] + (new or "") + text[max(start or 0, end):]
+            assert ("".join(r.leaves), r.n_tokens, r.n_tokens_edited) == (text, len(encode(before)), len(encode(text)))
+            assert r.n_tokens_edited == sum(r.leaf_tokens) and r.n_chars_edited == len(text)
+            if number and r.doc_id != 4:  # text without spaces has a single leaf
+                assert r.n_chars_encoded < 5 * token_counts.LEAF_CHARS
+        texts = {r.doc_id: "".join(r.leaves) for r in state.collect()}
+    assert token_counts.token_trees(df.where("false"), RANKS).count() == 0
+
+
 def test_secrets(spark):
     random_part = hashlib.sha256(b"1").hexdigest()[:18]  # made up, opens nothing
     texts = ["password=abcdef12 and token: 'abc'", f"x AKIA{'A1' * 8} {'ab12' * 7}", f"key Zq{random_part.upper()}xV9w7",
