@@ -1,6 +1,8 @@
 import json
 
-from ticketlens.sources.paged import PageRequest, coupon_scan, read_coupon_pages, read_event_pages, read_ticket_pages
+from ticketlens.sources.paged import (
+    PageRequest, coupon_scan, read_coupon_pages, read_event_pages, read_ticket_pages, stream_ticket_pages,
+)
 from ticketlens.sources.tables import COUPON_FEED, EVENT_FEED, TICKET_FEED
 
 # Made-up ticket records for the test: seven in one tenant, one in another, one with a malformed form.
@@ -67,3 +69,43 @@ def test_event_pages(spark):
     assert df.schema == EVENT_FEED
     got = sorted((r["_id"], r["region_schema"], [t["_id"] for t in r["tickets"] or []]) for r in df.collect())
     assert got == [("e1", "hk", ["tt1"]), ("e2", "hk", [])]
+
+
+class GrowingService:
+    """Made-up tickets listed from a folder, one file for each tenant; remembers every request for records."""
+
+    def __init__(self, root):
+        self.root = str(root)
+
+    def __call__(self, req: PageRequest):
+        with open(f"{self.root}/{req.tenant}") as f:
+            rows = f.read().splitlines()
+        if req.limit > 1 or req.offset:
+            with open(f"{self.root}/requests", "a") as f:
+                f.write(f"{req.tenant} {req.offset} {req.limit}\n")
+        return len(rows), rows[req.offset:req.offset + req.limit]
+
+
+def test_a_restarted_stream_neither_repeats_nor_skips_records(spark, tmp_path):
+    def add(tenant, numbers):
+        with open(tmp_path / tenant, "a") as f:
+            f.writelines(json.dumps({"_id": f"{tenant}{k}", "status": "VALID"}) + "\n" for k in numbers)
+
+    def run():
+        feed = stream_ticket_pages(spark, GrowingService(tmp_path), ["hk", "sg"], page_size=4)
+        assert feed.isStreaming and feed.schema == TICKET_FEED
+        (feed.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint")
+         .trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination())
+        return sorted((r._id, r.page_no) for r in spark.read.schema(TICKET_FEED).parquet(f"{tmp_path}/out").collect())
+
+    add("hk", range(6))
+    add("sg", [])
+    expected = [(f"hk{k}", k // 4) for k in range(6)]
+    assert run() == expected
+    add("hk", range(6, 9))
+    add("sg", range(2))
+    expected += [(f"hk{k}", k // 4) for k in range(6, 9)] + [("sg0", 0), ("sg1", 0)]
+    assert run() == expected
+    assert run() == expected
+    requests = (tmp_path / "requests").read_text().splitlines()
+    assert sorted(requests) == ["hk 0 4", "hk 4 2", "hk 6 2", "hk 8 1", "sg 0 2"]

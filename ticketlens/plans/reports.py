@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    audits, backfill, contacts, coupons, custom, demographics, events, history, ingest, orders, repair, sales, shops, teams,
+    audits, backfill, contacts, coupons, custom, demographics, events, history, ingest, orders, repair, sales, search, shops, teams,
     versions,
 )
 from ticketlens.plans.inputs import Inputs
 from ticketlens.rules import DEFAULT_RULES
 from ticketlens.sources import settings as settings_mod
+from ticketlens.sources.store import written
 
 
 def _in(spark: SparkSession, folder: str, *answers: str) -> Inputs:
@@ -419,10 +420,13 @@ def distributed_code_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # registrant search
 def registrant_search(spark: SparkSession, folder: str, term: str = "7", limit: int = 5) -> DataFrame:
-    from ticketlens.operators.search import registrant_search as search
+    return search.registrant_search(_enriched(_in(spark, folder, "email")), term, limit)
 
-    i = _in(spark, folder, "email")
-    return search(_enriched(i), term, limit)
+
+def registrant_lookup(spark: SparkSession, folder: str, term: str = "mail.example", limit: int = 5) -> DataFrame:
+    """Write the search index of all tickets and find a term with it."""
+    tickets = written(search.with_email(_enriched(_in(spark, folder, "email"))), "searched-tickets")
+    return search.indexed_search(written(search.search_index(tickets), "search-index"), tickets, term, limit)
 
 
 # repairs

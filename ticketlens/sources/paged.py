@@ -14,6 +14,9 @@ runs on the executors.
 
 Conditions on ``event_id`` and ``active`` become part of the request, so the
 service sends no other records.
+
+The same source can be read as a stream.  Its offsets are the numbers of records
+read of each tenant, which Spark keeps in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, InputPartition
 
 from ticketlens.sources.tables import COUPON_FEED, COUPON_SERIES_FEED, EVENT_FEED, TICKET_FEED
 
@@ -57,9 +60,13 @@ FILTERED = {"event_id": "eventId", "active": "active"}
 class _Page(InputPartition):
     tenant: str
     page_no: int
+    offset: int
+    limit: int
 
 
-class _PageReader(DataSourceReader):
+class _Pages:
+    """Asks for records and hands out pages; shared by the reader of all pages and that of new ones."""
+
     def __init__(self, transport: Transport, resource: str, tenants: list[str], page_size: int,
                  statuses: tuple[str, ...]):
         self.transport = transport
@@ -69,6 +76,21 @@ class _PageReader(DataSourceReader):
         self.statuses = statuses
         self.filters: dict[str, object] = {}
 
+    def _ask(self, tenant: str, offset: int, limit: int) -> tuple[int | None, list[str]]:
+        """Number of records and those of a page; no number if the service lists all at once."""
+        answer = self.transport(PageRequest(self.resource, tenant, offset, limit, self.statuses, tuple(self.filters.items())))
+        return answer if isinstance(answer, tuple) else (None, answer)
+
+    def read(self, partition: _Page) -> Iterator[tuple]:
+        _, records = self._ask(partition.tenant, partition.offset, partition.limit)
+        received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        for r in records:
+            own = {} if len(self.filters) == len(FILTERED) else json.loads(r)
+            event, active = [self.filters.get(c, own.get(name)) for c, name in FILTERED.items()]
+            yield partition.tenant, partition.page_no, received, event, active, r
+
+
+class _PageReader(_Pages, DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         """Take the equality conditions that the service knows; Spark applies the others."""
         for f in filters:
@@ -77,25 +99,36 @@ class _PageReader(DataSourceReader):
             else:
                 yield f
 
-    def _ask(self, tenant: str, offset: int, limit: int) -> tuple[int | None, list[str]]:
-        """Number of records and those of a page; no number if the service lists all at once."""
-        answer = self.transport(PageRequest(self.resource, tenant, offset, limit, self.statuses, tuple(self.filters.items())))
-        return answer if isinstance(answer, tuple) else (None, answer)
-
     def partitions(self) -> list[_Page]:
         pages = []
         for tenant in self.tenants:
             total, _ = self._ask(tenant, 0, 1)
-            pages += [_Page(tenant, p) for p in range(1 if total is None else math.ceil(total / self.page_size))]
+            pages += [_Page(tenant, p, p * self.page_size, self.page_size)
+                      for p in range(1 if total is None else math.ceil(total / self.page_size))]
         return pages
 
-    def read(self, partition: _Page) -> Iterator[tuple]:
-        _, records = self._ask(partition.tenant, partition.page_no * self.page_size, self.page_size)
-        received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        for r in records:
-            own = {} if len(self.filters) == len(FILTERED) else json.loads(r)
-            event, active = [self.filters.get(c, own.get(name)) for c, name in FILTERED.items()]
-            yield partition.tenant, partition.page_no, received, event, active, r
+
+class _NewPageReader(_Pages, DataSourceStreamReader):
+    """Pages that were added since the last batch, for listings that only grow at their end."""
+
+    def initialOffset(self) -> dict[str, int]:
+        return {}
+
+    def latestOffset(self) -> dict[str, int]:
+        return {tenant: self._ask(tenant, 0, 1)[0] or 0 for tenant in self.tenants}
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Page]:
+        pages = []
+        for tenant, last in end.items():
+            at = start.get(tenant, 0)
+            if last < at:
+                raise ValueError(f"the {self.resource} of {tenant} shrank from {at} to {last} records, so new ones can't be told from old ones")
+            while at < last:
+                page = at // self.page_size
+                upto = min((page + 1) * self.page_size, last)
+                pages.append(_Page(tenant, page, at, upto - at))
+                at = upto
+        return pages
 
 
 def register_page_source(spark: SparkSession, transport: Transport, name: str = "ticketing_pages") -> str:
@@ -117,12 +150,18 @@ def register_page_source(spark: SparkSession, transport: Transport, name: str =
             return PAGE_ROWS
 
         def reader(self, schema: T.StructType) -> _PageReader:
+            return self._pages(_PageReader)
+
+        def streamReader(self, schema: T.StructType) -> _NewPageReader:
+            return self._pages(_NewPageReader)
+
+        def _pages(self, kind: type[_Pages]) -> _Pages:
             o = self.options
             resource = o.get("resource", "tickets")
             default = ",".join(LISTED_STATUSES) if resource == "tickets" else ""
             statuses = tuple(s for s in o.get("statuses", default).split(",") if s)
             tenants = [t for t in o.get("tenants", "").split(",") if t]
-            return _PageReader(transport, resource, tenants, int(o.get("page_size", "1000")), statuses)
+            return kind(transport, resource, tenants, int(o.get("page_size", "1000")), statuses)
 
     spark.dataSource.register(PageSource)
     return name
@@ -157,6 +196,18 @@ def read_ticket_pages(spark: SparkSession, transport: Transport, tenants: list[s
     return read_pages(spark, transport, "tickets", TICKET_FEED, tenants, page_size)
 
 
+def stream_ticket_pages(spark: SparkSession, transport: Transport, tenants: list[str], page_size: int = 1000) -> DataFrame:
+    """The ticket feed of ``tenants`` as a stream: each batch reads the records that were added since the last one.
+
+    The service must list changes in the order in which they happened.  A page that
+    was not full is continued where it ended, and a stream that is restarted from its
+    checkpoint goes on after the last record of its last batch.
+    """
+    name = register_page_source(spark, transport)
+    pages = spark.readStream.format(name).option("tenants", ",".join(tenants)).option("page_size", str(page_size)).load()
+    return _records(pages, TICKET_FEED)
+
+
 def read_coupon_pages(spark: SparkSession, transport: Transport, tenants: list[str],
                       page_size: int = 1000, event_id: str | None = None) -> DataFrame:
     """Coupons of ``tenants`` as the listing returns them, page by page, in the coupon feed's schema.

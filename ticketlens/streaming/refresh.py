@@ -61,7 +61,9 @@ def current_tickets(spark: SparkSession, state_root: str, settings: DataFrame,
     return ingest.ticket_table(admitted, rules)
 
 
-def _feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+def _feed_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(TICKET_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -74,10 +76,10 @@ def _start(changes: DataFrame, each_batch, checkpoint_location: str, available_n
     return writer.start()
 
 
-def start_ticket_refresh(spark: SparkSession, source: str, state_root: str, checkpoint_location: str,
+def start_ticket_refresh(spark: SparkSession, source: str | DataFrame, state_root: str, checkpoint_location: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          batches_per_base: int = BATCHES_PER_BASE) -> StreamingQuery:
-    """Start the refresh stream over raw feed files under ``source`` (Parquet, feed schema).
+    """Start the refresh stream over raw feed files under ``source`` (Parquet, feed schema), or over a stream of feed rows.
 
     A large state fits in RocksDB, which the session's setting
     ``spark.sql.streaming.stateStore.providerClass`` chooses.
@@ -139,7 +141,7 @@ def product_changes(versions: DataFrame, settings: DataFrame, rules: Rules = DEF
         GroupStateTimeout.NoTimeout)
 
 
-def start_snapshot_stream(spark: SparkSession, source: str, settings: DataFrame, event_feed: DataFrame,
+def start_snapshot_stream(spark: SparkSession, source: str | DataFrame, settings: DataFrame, event_feed: DataFrame,
                           snapshot_root: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Record the category totals after every batch of the feed under ``snapshot_root/totals``.
