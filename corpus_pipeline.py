@@ -2,6 +2,11 @@
 
 Every stage takes (spark, docs, folder), works on all that the stage before it
 kept, and returns a DataFrame that is written as Parquet and read again.
+
+Documents without text or letters are in no language and go in the first stage,
+unless they have no ``doc_id``: what can't be named isn't dropped.  Rows with the
+same ``doc_id`` stay or go together.  Other columns are kept as they are, but for
+one named like a column of token ids, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
