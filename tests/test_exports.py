@@ -16,6 +16,12 @@ def test_exported_reports_equal_single_ones(spark, small):
         assert found[name].rows == stored.count()
 
 
+def test_exported_reports_do_not_read_the_feed_again(spark, small):
+    shared = reports.shared_inputs(spark, small)
+    for name in [name for names in reports.REPORT_SETS.values() for name in names]:
+        assert not [f for f in getattr(reports, name)(spark, shared).inputFiles() if "ticket_feed" in f], name
+
+
 def test_tenant_sql_sees_one_tenant_and_binds_parameters(spark):
     # the parameter is made up to look like an attempt to change the statement
     tickets = spark.createDataFrame([("hk", "a", 1), ("hk", "b", 2), ("sg", "a", 4)], "region_schema string, status string, n int")
