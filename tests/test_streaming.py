@@ -1,13 +1,15 @@
 """Streams over feed rows that are made up for the tests."""
 
 import datetime as dt
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from ticketlens.operators import ingest, sales
 from ticketlens.operators.events import event_load, ticket_type_catalog
 from ticketlens.sources.store import read_snapshots, scratch_dir
-from ticketlens.streaming.refresh import current_tickets, start_snapshot_stream, start_ticket_refresh
+from ticketlens.streaming.refresh import _signed_changes, current_tickets, start_snapshot_stream, start_ticket_refresh
 from tests.builders import events, feed, settings
 
 BATCHES = [
@@ -56,3 +58,16 @@ def test_totals_of_each_batch_equal_a_new_count(spark, run):
         found = read_snapshots(spark, f"{root}/totals", labels=[f"{k:010d}"])
         assert {r.batch_id for r in found.collect()} == {k}
         assert sorted(found.drop("batch_id").collect(), key=str) == sorted(sales.category_rollup(summary, evs, as_of).collect(), key=str)
+
+
+def test_tickets_are_counted_in_groups():
+    state = SimpleNamespace(exists=False)
+    state.update = lambda kept: vars(state).update(get=kept, exists=True)
+    columns, at = ["_id", "order", "admitted", "eventId", "ticketTypeId", "received_at"], pd.Timestamp("2024-02-01")
+
+    def changes(*rows):
+        found = pd.concat(_signed_changes(("hk", 0), iter([pd.DataFrame([(*r, at) for r in rows], columns=columns)]), state))
+        return {r.ticket_type_id: r.change for r in found.itertuples() if r.change}
+
+    assert changes(("a", "1", True, "e", "x"), ("b", "1", True, "e", "x"), ("c", "1", False, "e", "x")) == {"x": 2}
+    assert changes(("a", "2", True, "e", "y"), ("b", "0", True, "e", "y"), ("c", "1", False, "e", "x")) == {"x": -1, "y": 1}

@@ -21,6 +21,7 @@ from each product.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -111,34 +112,43 @@ def _sortable(order: DataFrame) -> Column:
 
 CHANGE = "region_schema string, event_id string, ticket_type_id string, change long, received_at timestamp_ntz"
 
+#: What is kept of each ticket: its id, then its newest version.
+COUNTED = "ids array<string>, orders array<string>, admitted array<boolean>, events array<string>, types array<string>"
+
+#: Groups into which a tenant's tickets are dealt.  A Python call for each ticket would take far longer than its work.
+TICKET_GROUPS = 1 << 10
+
 
 def _signed_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a ticket's new versions take from its old product and add to the new one."""
-    before = state.get if state.exists else ("", False, None, None)
-    now, received = before, None
+    """What new versions of a group of tickets take from their old products and add to the new ones."""
+    newest = {ticket: version for ticket, *version in zip(*state.get)} if state.exists else {}
+    changes, received = Counter({(None, None): 0}), []
     for rows in batches:
-        for order, admitted, event, type_, at in rows[["order", "admitted", "eventId", "ticketTypeId", "received_at"]].itertuples(index=False):
-            now = max(now, (order, bool(admitted), event, type_), key=lambda version: version[0])
-            received = at if received is None or at > received else received
-    state.update(now)
-    changes = [(key[0], *now[2:], 0, received)]
-    if now[1:] != before[1:]:
-        changes += [(key[0], *version[2:], sign, received) for version, sign in ((before, -1), (now, 1)) if version[1]]
-    yield pd.DataFrame(changes, columns=["region_schema", "event_id", "ticket_type_id", "change", "received_at"])
+        received.append(rows["received_at"].max())
+        columns = [rows[c].tolist() for c in ("_id", "order", "admitted", "eventId", "ticketTypeId")]
+        for ticket, *version in zip(*columns):
+            before = newest.get(ticket, ("", False, None, None))
+            if version[0] > before[0]:
+                newest[ticket] = version
+                changes[tuple(before[2:])] -= before[1]
+                changes[tuple(version[2:])] += version[1]
+    state.update(tuple(map(list, zip(*[(ticket, *version) for ticket, version in newest.items()]))))
+    yield pd.DataFrame([(key[0], *product, change, max(received)) for product, change in changes.items()],
+                       columns=["region_schema", "event_id", "ticket_type_id", "change", "received_at"])
 
 
 def product_changes(versions: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Signed changes of the number of tickets per product, from a stream of raw feed rows.
 
-    Each touched ticket also has a row with change 0, which tells when it was received.
+    Each touched group of tickets also has a row without a product, which tells when it was received.
     """
     rows = ingest.with_admission(versions.where(F.col("_id").isNotNull()), settings, rules)
     rows = rows.withColumn("_order", ingest.version_order(False))
-    rows = rows.select("region_schema", "_id", _sortable(rows).alias("order"), F.col("reason").isNull().alias("admitted"),
+    rows = rows.select("region_schema", F.pmod(F.xxhash64("_id"), F.lit(TICKET_GROUPS)).alias("part"), "_id",
+                       _sortable(rows).alias("order"), F.col("reason").isNull().alias("admitted"),
                        "eventId", "ticketTypeId", "received_at")
-    return rows.groupBy("region_schema", "_id").applyInPandasWithState(
-        _signed_changes, CHANGE, "`order` string, admitted boolean, event_id string, ticket_type_id string", "update",
-        GroupStateTimeout.NoTimeout)
+    return rows.groupBy("region_schema", "part").applyInPandasWithState(
+        _signed_changes, CHANGE, COUNTED, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_snapshot_stream(spark: SparkSession, source: str | DataFrame, settings: DataFrame, event_feed: DataFrame,
