@@ -88,3 +88,11 @@ def test_profile_answers(spark):
     assert (p["gym_affiliate"], p["gym_affiliate_location"]) == ("IronGym 1", "NL")
     status = ingest.gym_affiliation(ingest.admitted_versions(rows, settings(spark))).select("status").first()[0]
     assert status == "MEMBER_OTHER"
+
+
+def test_rows_that_are_grouped_hold_each_field_once(spark, capsys):
+    for form, answers in ((True, None), (True, ("gender",)), (False, None)):
+        ingest.latest_versions(feed(spark, [{"_id": "a"}]), form, answers).explain("extended")
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        grouping, grouped = plan.split("Aggregate [")[1].split("\n", 1)
+        assert "struct(u, " in grouping and "struct(u, " not in grouped
