@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from ticketlens.operators import repair
+from ticketlens.plans import reports
 
 PAYLOADS = "region_schema string, ticket_id string, ticket_name string, updated_extra_fields map<string,string>"
 
@@ -33,3 +34,9 @@ def test_ledger_shows_success_failure_and_dry_run(spark, tmp_path):
         "broken": ("failed", None, "no connection", 1, None),
         "new": ("dry_run", None, None, 1, None),
     }
+
+
+def test_reports_on_genders_leave_other_answers_behind(spark, small, capsys):
+    for report in (reports.gender_repair_candidates,):
+        report(spark, small).explain("extended")
+        assert "map_filter(extraFields" in capsys.readouterr().out
