@@ -37,6 +37,6 @@ def test_ledger_shows_success_failure_and_dry_run(spark, tmp_path):
 
 
 def test_reports_on_genders_leave_other_answers_behind(spark, small, capsys):
-    for report in (reports.gender_repair_candidates,):
+    for report in (reports.gender_repair_candidates, reports.repair_summary):
         report(spark, small).explain("extended")
         assert "map_filter(extraFields" in capsys.readouterr().out
