@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -252,3 +253,9 @@ def test_rare_languages_are_learned_from_a_large_corpus(spark):
     assert model.languages == ("en", "ja")
     found = {r.doc_id: (r.language, r.kept) for r in language_id.identify(df, model).where("doc_id >= 3999").collect()}
     assert found == {3999: ("en", True), 4000: ("ja", True), 4001: ("ja", True)}
+
+
+def test_list_entries_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    jaccard_join._list_entries(docs, "doc_id", "text", 5, 0, 75, np.array([], np.uint64)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
