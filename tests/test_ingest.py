@@ -96,3 +96,10 @@ def test_rows_that_are_grouped_hold_each_field_once(spark, capsys):
         plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
         grouping, grouped = plan.split("Aggregate [")[1].split("\n", 1)
         assert "struct(u, " in grouping and "struct(u, " not in grouped
+
+
+def test_versions_are_dealt_out_by_ticket_before_a_task_sorts_them(spark, capsys):
+    for form in (True, False):
+        ingest.latest_versions(feed(spark, [{"_id": "a"}]), form).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange hashpartitioning") == 1 and "Sort [" not in plan.split("Exchange hashpartitioning")[1]
