@@ -90,6 +90,16 @@ def test_contacts_link_over_several_steps(spark):
     assert found == {"1": ("au_3", 3), "2": ("au_3", 3), "3": ("au_3", 3), "4": ("au_4", 1), "5": ("au_5", 1)}
 
 
+def test_tickets_of_a_frequent_contact_are_not_brought_together(spark, capsys):
+    rows = [("hk", f"{k:02d}", "c1" if k < 20 else f"c{k // 2}", None) for k in range(30)]
+    df = spark.createDataFrame(rows, "region_schema string, _id string, customerId string, extraFields map<string,string>")
+    groups = contact_groups(df, many=5)
+    assert {r.id: (r.group_id, r.group_size) for r in groups.collect()} == {
+        f"{k:02d}": ("hk_00", 20) if k < 20 else (f"hk_{k // 2 * 2:02d}", 2) for k in range(30)}
+    groups.explain("extended")
+    assert "group_size#" in (plan := capsys.readouterr().out) and "strategy=broadcast" in plan
+
+
 def test_a_refresh_empties_a_tenant_whose_tickets_were_cancelled(spark, small, tmp_path):
     for table in Path(small).iterdir():
         if table.name != "ticket_feed.parquet":
