@@ -1,9 +1,8 @@
 """Keep the ticket table and its category totals current from the change feed, one micro-batch at a time.
 
-The newest raw version of every ticket, admitted or not, is held in Spark's
-state store.  A batch passes on only the tickets that it touched, and these are
-added to a log of changes.  The ticket table is the newest change of each
-ticket, so:
+A batch chooses the newest raw version of each ticket that it touched, admitted
+or not, and adds these to a log of changes.  The ticket table is the newest
+change of each ticket, so:
 
 * a ticket whose newest version is cancelled leaves the ticket table even if
   an older valid version arrives later: no change is too late;
@@ -82,16 +81,14 @@ def start_ticket_refresh(spark: SparkSession, source: str | DataFrame, state_roo
                          batches_per_base: int = BATCHES_PER_BASE) -> StreamingQuery:
     """Start the refresh stream over raw feed files under ``source`` (Parquet, feed schema), or over a stream of feed rows.
 
-    A large state fits in RocksDB, which the session's setting
-    ``spark.sql.streaming.stateStore.providerClass`` chooses.
+    The log of changes holds all that later batches need, so executors keep no tickets in memory between batches.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_snapshot(batch, f"{state_root}/changes", f"{batch_id:010d}")
+        append_snapshot(ingest.latest_versions(batch), f"{state_root}/changes", f"{batch_id:010d}")
         if batch_id % batches_per_base == batches_per_base - 1:
             append_snapshot(read_state(spark, state_root), f"{state_root}/base", f"{batch_id:010d}")
 
-    newest = ingest.latest_versions(_feed_stream(spark, source, max_files_per_trigger))
-    return _start(newest, each_batch, checkpoint_location, available_now)
+    return _start(_feed_stream(spark, source, max_files_per_trigger), each_batch, checkpoint_location, available_now)
 
 
 # ----------------------------------------------------------------------------------------------
