@@ -36,3 +36,14 @@ def test_a_search_reads_only_the_lists_of_its_term(spark, capsys):
     assert "In(piece, [" in plan and "007" in plan and "919" in plan
     indexed_search(index, tickets, "u7").explain("formatted")
     assert "StringStartsWith(piece,u7)" in capsys.readouterr().out
+
+
+def test_the_index_deals_out_tickets_and_not_their_pieces(spark, capsys):
+    tickets = spark.createDataFrame([("hk", f"{k:03d}", "RACE MEN", f"b{k}", None, "VALID", None) for k in range(100)],
+                                    "region_schema string, id string, ticket_name string, barcode string, transaction_id string, "
+                                    "status string, email string")
+    index = search_index(tickets, part=30)
+    index.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Generate" not in plan.split("Exchange")[1]
+    assert index.rdd.getNumPartitions() == 4

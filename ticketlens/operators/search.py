@@ -7,6 +7,7 @@ pieces of the term, and finds the same tickets.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,9 @@ FOUND = ("region_schema", "id", "ticket_name", "barcode", "transaction_id", "sta
 #: Characters per piece of the index.
 PIECE = 3
 
+#: Tickets per part of the index. Parquet writes so many ids once per file, and refers to them by short numbers.
+PART = 30_000
+
 
 def with_email(enriched: DataFrame) -> DataFrame:
     """The columns that a search shows and looks at; ``email`` is read from the registration form."""
@@ -39,19 +43,23 @@ def registrant_search(enriched: DataFrame, term: str, limit: int = 5, fields: tu
     return _first(with_email(enriched).where(hit).select(*FOUND), limit)
 
 
-def search_index(tickets: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
+def search_index(tickets: DataFrame, fields: tuple[str, ...] = FIELDS, part: int = PART) -> DataFrame:
     """Every piece of three characters of the fields, with the ticket, field and position it is from.
 
     The last pieces of a field are shorter, down to the empty one, so that short
-    terms find them.  Rows are ordered by piece over all files, and by ticket within
-    a piece, so a frequent piece fills several files instead of one large one.
+    terms find them.  There are dozens of pieces per ticket, so tickets are dealt out and
+    not their pieces: every part of the index has ``part`` tickets or so, and its rows are
+    ordered by piece.  A search reads the places of its pieces in each part.  Tickets are
+    counted first and should be stored.
     """
+    parts = max(1, math.ceil(tickets.count() / part))
     values = F.array(*[F.struct(F.lit(k).cast("byte").alias("field"), F.lower(f).alias("value")) for k, f in enumerate(fields)])
-    rows = tickets.select("region_schema", "id", F.explode(values).alias("v")).where("v.value IS NOT NULL")
+    dealt = tickets.select("region_schema", "id", *fields).repartition(parts, "region_schema", "id")
+    rows = dealt.select("region_schema", "id", F.explode(values).alias("v")).where("v.value IS NOT NULL")
     at = F.explode(F.sequence(F.lit(1), F.char_length("v.value") + 1)).alias("at")
     piece = F.substring(F.col("v.value"), F.col("at"), F.lit(PIECE))
     pieces = rows.select("region_schema", "id", "v", at).select(piece.alias("piece"), "region_schema", "id", "v.field", "at")
-    return pieces.repartitionByRange("piece", "region_schema", "id").sortWithinPartitions("piece", "region_schema", "id")
+    return pieces.sortWithinPartitions("piece", "region_schema", "id")
 
 
 def _pieces(term: str) -> dict[str, list[int]]:
