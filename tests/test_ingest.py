@@ -47,6 +47,18 @@ def test_rejects_reasons_and_conservation(spark):
     assert ingest.ticket_load(rows, s).count() == 1
 
 
+def test_tickets_and_rejects_can_share_their_checked_versions(spark):
+    rows = feed(spark, [{"_id": "ok"}, {"_id": "ok"}, {"_id": "ok", "extraFields": {"gender": "x"}}, {"_id": ""}, {"_id": "cancel", "status": "CANCELLED"},
+                        {"_id": "late", "status": None}, {"_id": None}, {"_id": None}, {"_id": None, "extraFields": {"gender": "x"}},
+                        {"_id": "a", "region_schema": None}, {"_id": "other", "eventId": None}])
+    s = settings(spark)
+    checked = ingest.checked_versions(rows, s)
+    for made in (ingest.admitted_versions, ingest.ticket_rejects):
+        alone, shared = made(rows, s), made(rows.limit(0), s, checked=checked)
+        assert alone.columns == shared.columns
+        assert sorted(alone.collect(), key=str) == sorted(shared.collect(), key=str) != []
+
+
 def test_ticket_columns(spark):
     rows = feed(spark, [
         {"_id": "s1", "underShopId": "shop", "addOns": [(" ", "p"), (" Shirt ", "q")], "personalized": None},

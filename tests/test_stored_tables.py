@@ -13,6 +13,7 @@ from ticketlens.operators.contacts import contact_groups
 from ticketlens.operators.demographics import gym_details
 from ticketlens.operators.ranking import rank_within
 from ticketlens.plans import reports, stored
+from ticketlens.plans.inputs import Inputs
 from ticketlens.sources.store import TenantTable, scratch_dir
 
 
@@ -119,7 +120,7 @@ def test_a_refresh_stores_what_the_reports_return(spark, small):
     root, as_of = scratch_dir(spark, "refresh-test"), "2024-05-01 00:00:00"
     stored.refresh(spark, small, root, as_of)
     counts = {(r.region_schema, r.table_name): r.row_count for r in stored.stored_counts(spark, root).collect()}
-    for name, report in {"tickets": reports.ticket_load, "ticket_summary": reports.ticket_summary_build,
+    for name, report in {"tickets": reports.ticket_load, "ticket_rejects": reports.ticket_rejects, "ticket_summary": reports.ticket_summary_build,
                          "ticket_capacity_configs": reports.capacity_dimension, "coupons": reports.coupon_load,
                          "summary_report": reports.category_rollup, "ticket_age_groups": reports.age_group_counts}.items():
         want = {(r.region_schema, name): r["count"] for r in report(spark, small).groupBy("region_schema").count().collect()}
@@ -128,3 +129,22 @@ def test_a_refresh_stores_what_the_reports_return(spark, small):
     assert tickets == sum(n for (_, name), n in counts.items() if name == "tickets")
     stored.refresh(spark, small, root, as_of, read_feed=False)
     assert {(r.region_schema, r.table_name): r.row_count for r in stored.stored_counts(spark, root).collect()} == counts
+
+
+def test_a_refresh_reads_the_feed_and_its_summary_once(spark, small, monkeypatch):
+    read, write = {}, TenantTable.replace_all
+
+    def replace_all(table, df):
+        read[table.root.rsplit("/", 1)[1]] = " ".join(df.inputFiles())
+        return write(table, df)
+
+    monkeypatch.setattr(TenantTable, "replace_all", replace_all)
+    stored.refresh(spark, small, scratch_dir(spark, "read-once"), "2024-05-01 00:00:00")
+    assert [name for name, files in read.items() if "ticket_feed" in files] == [stored.VERSIONS]
+    assert "/ticket_summary/" in read["summary_report"] and "/tickets/" not in read["summary_report"]
+
+
+def test_versions_stored_without_a_reason_are_admitted(spark, small):
+    root, i = scratch_dir(spark, "earlier"), Inputs(spark, small)
+    TenantTable(spark, f"{root}/{stored.VERSIONS}").replace_all(i.admitted)
+    assert stored.StoredInputs(spark, small, root).admitted.count() == i.tickets.count()

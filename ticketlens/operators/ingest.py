@@ -98,11 +98,20 @@ def with_admission(latest: DataFrame, settings: DataFrame, rules: Rules = DEFAUL
     return j.withColumn("reason", reason).drop("configured_event_id")
 
 
-def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES,
-                      form: bool = True, answers: tuple[str, ...] | None = None) -> DataFrame:
+def checked_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The newest version of every ticket with its form and ``reason``: all that tickets and rejects are made of.
+
+    Whoever needs both stores this and hands it to the functions below, which then don't read the feed.
+    """
+    return with_admission(latest_versions(feed), settings, rules)
+
+
+def admitted_versions(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES, form: bool = True,
+                      answers: tuple[str, ...] | None = None, checked: DataFrame | None = None) -> DataFrame:
     """Raw columns of the chosen version of every admitted ticket; rows without an id are never admitted."""
-    latest = latest_versions(feed.where(F.col("_id").isNotNull()), form, answers)
-    return with_admission(latest, settings, rules).where(F.col("reason").isNull()).drop("reason")
+    if checked is None:
+        checked = with_admission(latest_versions(feed.where(F.col("_id").isNotNull()), form, answers), settings, rules)
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 @reusable
@@ -151,15 +160,17 @@ def ticket_load(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RUL
     return ticket_table(admitted_versions(feed, settings, rules, form=False), rules)
 
 
-def ticket_rejects(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ticket_rejects(feed: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES,
+                   checked: DataFrame | None = None) -> DataFrame:
     """Latest versions that fail admission, with the first failing reason.
 
     Forms are only read for the few rows without an id, to tell those apart.
     """
-    named = latest_versions(feed.where(F.col("_id").isNotNull()), form=False)
-    unnamed = latest_versions(feed.where(F.col("_id").isNull())).select(*named.columns)
-    return (with_admission(named.union(unnamed), settings, rules)
-            .where(F.col("reason").isNotNull())
+    if checked is None:
+        named = latest_versions(feed.where(F.col("_id").isNotNull()), form=False)
+        unnamed = latest_versions(feed.where(F.col("_id").isNull())).select(*named.columns)
+        checked = with_admission(named.union(unnamed), settings, rules)
+    return (checked.where(F.col("reason").isNotNull())
             .select("region_schema", F.col("_id").alias("id"), "reason", "status",
                     F.col("eventId").alias("event_id"), F.col("ticketName").alias("ticket_name")))
 

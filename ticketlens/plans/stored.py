@@ -12,7 +12,7 @@ from ticketlens.plans.inputs import Inputs
 from ticketlens.sources.settings import event_settings_pivot
 from ticketlens.sources.store import TenantTable, append_snapshot, scratch_dir
 
-#: Admitted ticket versions with their forms, from which tickets and answers are read.
+#: The newest version of every ticket with its form, from which tickets, answers and rejects are read.
 VERSIONS = "ticket_versions"
 SHARED = ("country_configs",)
 #: The tables whose rows are counted after a refresh.
@@ -26,20 +26,26 @@ def _rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema) if table is None else table
 
 
+def _checked(i: Inputs, root: str) -> DataFrame:
+    """The stored versions with their ``reason``.  Tables of earlier releases lack it and hold admitted versions only."""
+    versions = _rows(i.spark, f"{root}/{VERSIONS}", ingest.checked_versions(i.feed, i.settings, i.rules))
+    return versions if "reason" in versions.columns else versions.withColumn("reason", F.lit(None).cast("string"))
+
+
 class StoredInputs(Inputs):
     """Inputs whose tickets come from the tables that a refresh stored under ``root``, not from the feed."""
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
         super().__init__(spark, folder)
         fresh = Inputs(spark, folder)  # for the columns of a table without rows
-        self.admitted = _rows(spark, f"{root}/{VERSIONS}", fresh.admitted)
+        self.admitted = ingest.admitted_versions(fresh.feed, fresh.settings, fresh.rules, checked=_checked(fresh, root))
         self.tickets = _rows(spark, f"{root}/tickets", fresh.tickets)
 
 
-def _loads(i: Inputs) -> dict[str, DataFrame]:
+def _loads(i: Inputs, checked: DataFrame) -> dict[str, DataFrame]:
     return {
-        VERSIONS: i.admitted,
-        "ticket_rejects": ingest.ticket_rejects(i.feed, i.settings, i.rules),
+        "tickets": ingest.ticket_table(ingest.admitted_versions(i.feed, i.settings, i.rules, checked=checked)),
+        "ticket_rejects": ingest.ticket_rejects(i.feed, i.settings, i.rules, checked=checked),
         "events": i.events,
         "ticket_under_shops": i.shops,
         "ticket_volumes": i.allocations,
@@ -74,13 +80,14 @@ def refresh(spark: SparkSession, folder: str, root: str, as_of: str, read_feed:
         TenantTable(spark, f"{root}/{name}").replace_all(table)
 
     if read_feed:
-        for name, table in _loads(Inputs(spark, folder)).items():
+        raw = Inputs(spark, folder)
+        store(VERSIONS, ingest.checked_versions(raw.feed, raw.settings, raw.rules))
+        for name, table in _loads(raw, _checked(raw, root)).items():
             store(name, table)
-        store("tickets", ingest.ticket_table(_rows(spark, f"{root}/{VERSIONS}", Inputs(spark, folder).admitted)))
     i = StoredInputs(spark, folder, root)
     for name, table in _summaries(i).items():
         store(name, table)
-    totals = sales.category_rollup(i.summary, i.events, as_of, i.rules)
+    totals = sales.category_rollup(_rows(spark, f"{root}/ticket_summary", i.summary), i.events, as_of, i.rules)
     store("summary_report", totals)
     if keep_history:
         append_snapshot(totals, f"{root}/summary_history", as_of.replace(":", "").replace(" ", "T"))
