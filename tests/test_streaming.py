@@ -1,6 +1,7 @@
 """Streams over feed rows that are made up for the tests."""
 
 import datetime as dt
+import re
 from types import SimpleNamespace
 
 import pandas as pd
@@ -46,6 +47,23 @@ def test_stream_equals_full_reload_after_restart(spark, run, batches_per_base):
     assert sorted(r["_id"] for r in second.collect()) == ["a", "b"]  # and none of the tickets that did not change
 
 
+def test_reading_the_ticket_table_shuffles_no_more_than_it_must(spark, capsys):
+    root, s = scratch_dir(spark, "one-batch"), settings(spark)
+    source, seen = scratch_dir(spark, "landing"), []
+    first = [{"_id": "a", "extraFields": {"gender": "x"}}, {"_id": "a"}, {"_id": "a", "region_schema": None}, {"_id": ""}, {"_id": None}, {"_id": None},
+             {"_id": "b", "status": "CANCELLED", "updatedAt": "2024-03-05T00:00:00Z"}, {"_id": "b"}]
+    for rows, shuffles in ((first, 0), ([{"_id": "c"}, {"_id": "b", "updatedAt": "2024-03-06T00:00:00Z"}], 1)):
+        seen += rows
+        feed(spark, rows).write.mode("append").parquet(source)
+        start_ticket_refresh(spark, source, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+        tickets = current_tickets(spark, f"{root}/state", s)
+        tickets.explain()
+        plan = capsys.readouterr().out
+        assert len(re.findall(r"Exchange hashpartitioning\(region_schema#\d+, _id#", plan)) == shuffles
+        assert plan.count("FileScan") > 0 and not re.search("FileScan.*extraFields", plan)
+        assert sorted(tickets.collect(), key=str) == sorted(ingest.ticket_load(feed(spark, seen), s).collect(), key=str)
+
+
 def test_totals_of_each_batch_equal_a_new_count(spark, run):
     root, s = scratch_dir(spark, "totals"), settings(spark)
     event_feed = events(spark, [("type1", "RACE MEN | Saturday"), ("type2", "RACE DOUBLES MEN | Sunday")])

ticket_incremental_refresh: compare stored versions only where it is needed

Symptom: Reading the ticket table of the stream shuffled every stored version with its whole registration form, though a clean ticket shows nothing of the form.
Evidence: Over 0.10 GB of feed the refresh shuffled 842 MB, 323 MB of them while reading back changes that already held each ticket once.
Fix: The ticket table is read without forms. Versions are compared only if there are several sets of changes, or a base and later changes, as each of these holds a ticket once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 684 s, shuffle 8.50 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.25 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 3708 -> 2877 s, shuffle 51.11 -> 28.78 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 7.40 GB, longest task 52 -> 41 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 864 -> 726 s, shuffle 8.47 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.24 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -40,8 +40,11 @@ from ticketlens.sources.tables import TICKET_FEED
 BATCHES_PER_BASE = 96
 
 
-def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """Newest raw version of every ticket seen so far (feed columns)."""
+def read_state(spark: SparkSession, state_root: str, form: bool = True) -> DataFrame:
+    """Newest raw version of every ticket seen so far (feed columns), with or without its registration form.
+
+    A base or a batch's changes hold a ticket once, so versions are only compared where there are several of these.
+    """
     bases, changes = snapshot_labels(spark, f"{state_root}/base"), snapshot_labels(spark, f"{state_root}/changes")
     parts = [read_snapshots(spark, f"{state_root}/base", labels=bases[-1:])] if bases else []
     later = [x for x in changes if not bases or x > bases[-1]]
@@ -50,13 +53,15 @@ def read_state(spark: SparkSession, state_root: str) -> DataFrame:
     rows = spark.createDataFrame([], TICKET_FEED)
     for part in parts:
         rows = rows.union(part.select(*TICKET_FEED.fieldNames()))
-    return ingest.latest_versions(rows)
+    if len(bases[-1:] + later) > 1:
+        return ingest.latest_versions(rows, form)
+    return rows if form else rows.drop("extraFields")
 
 
 def current_tickets(spark: SparkSession, state_root: str, settings: DataFrame,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ticket table: admitted newest versions, as a full reload would give."""
-    latest = read_state(spark, state_root)
+    latest = read_state(spark, state_root, form=False)
     admitted = ingest.with_admission(latest, settings, rules).where(F.col("reason").isNull()).drop("reason")
     return ingest.ticket_table(admitted, rules)
 
