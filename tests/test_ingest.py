@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 
 from ticketlens.operators import ingest
@@ -115,3 +116,24 @@ def test_versions_are_dealt_out_by_ticket_before_a_task_sorts_them(spark, capsys
         ingest.latest_versions(feed(spark, [{"_id": "a"}]), form).explain()
         plan = capsys.readouterr().out
         assert plan.count("Exchange hashpartitioning") == 1 and "Sort [" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_fields_that_are_not_needed_stay_behind(spark, capsys):
+    at = {"updatedAt": "2024-02-01T00:00:00Z"}
+    rows = feed(spark, [{"_id": "a", "extraFields": {"gender": g}, **at, **more} for g, more in (
+        ("x", {}), ("y", {"addOns": [("Shirt", "q")]}), ("z", {"addOns": [("Shirt", "q")], "expired": None}))]
+        + [{"_id": "b", "extraFields": None}, {"_id": "b", "extraFields": {}}, {"_id": ""}, {"_id": None}, {"_id": None, "barcode": "n"}, {"_id": None}])
+    some = ingest.latest_versions(rows, fields=("status",))
+    assert some.columns == [c for c in rows.columns if c in ("region_schema", "_id", "extraFields", "status")]
+    some.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "extraFields#" in shuffled[0]
+    assert not re.search("addOns#|categoryName#|updatedAt#|personalized#", shuffled[0])
+    assert sorted(some.collect(), key=str) == sorted(ingest.latest_versions(rows).select(*some.columns).collect(), key=str)
+
+
+def test_hashes_of_fields_that_come_along_are_not_shuffled(spark, capsys):
+    for form, answers, hashes in ((True, None, 0), (False, None, 0), (True, ("gender",), 1)):
+        ingest.latest_versions(feed(spark, [{"_id": "a"}]), form, answers).explain("extended")
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert plan.split("RepartitionByExpression")[1].count("xxhash64(") == hashes
